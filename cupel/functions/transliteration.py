@@ -1,0 +1,70 @@
+"""Latin spellings for the letters of other scripts."""
+
+import unicodedata
+from functools import lru_cache
+
+import pyarrow as pa
+from pyspark import Broadcast, SparkContext
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from cupel.functions.expressions import Expr
+
+# Cyrillic letters that ICU tells apart only by diacritics, with their usual English spellings.
+_CYRILLIC_DIGRAPHS = {
+    "ж": "zh",
+    "х": "kh",
+    "ц": "ts",
+    "ч": "ch",
+    "ш": "sh",
+    "щ": "shch",
+    "ю": "yu",
+    "я": "ya",
+}
+
+# Non-ASCII code points up to the end of the last plane that holds letters.
+_CODE_POINTS = range(0x80, 0x40000)
+
+# Letters, their marks and digits, except those of Portuguese, which folding handles by itself.
+_NEEDS_SPELLING = r"[[^\p{ASCII}ªºÀ-ÏÑ-Ýß-ïñ-ý\u0300-\u036F]&&[\p{L}\p{M}\p{Nd}]]"
+
+
+def _is_writing(character: str) -> bool:
+    return unicodedata.category(character).startswith(("L", "M", "Nd"))
+
+
+@lru_cache(maxsize=1)
+def _spellings(context: SparkContext) -> Broadcast:
+    """A translation table made by the ICU library that ships with Spark.
+
+    It has at most one short entry per Unicode character, about half a megabyte in all.
+    """
+    characters = list(filter(_is_writing, map(chr, _CODE_POINTS)))
+    icu = context._jvm.com.ibm.icu.text.Transliterator.getInstance("Any-Latin; Latin-ASCII")
+    table = {}
+    for start in range(0, len(characters), 1000):
+        chunk = characters[start : start + 1000]
+        for character, latin in zip(chunk, icu.transliterate("\n".join(chunk)).split("\n")):
+            if spelled := "".join(c for c in latin if c.isascii() and c.isalnum()):
+                is_word = unicodedata.name(character, "").startswith("CJK")
+                table[character] = spelled + " " if is_word else spelled
+    for letter, digraph in _CYRILLIC_DIGRAPHS.items():
+        table[letter] = table[letter.upper()] = digraph
+    return context.broadcast(str.maketrans(table))
+
+
+def romanize(spark: SparkSession, text: Expr) -> Column:
+    """The text with letters of any script spelled in Latin, one character at a time.
+
+    Ideographs get their Mandarin reading and a space. Only texts that hold such letters are sent
+    to Python; the others stay in the JVM.
+    """
+    spellings = _spellings(spark.sparkContext)
+
+    @F.arrow_udf("string")
+    def spell(texts: pa.Array) -> pa.Array:
+        composed = (text and unicodedata.normalize("NFC", text) for text in texts.to_pylist())
+        return pa.array((text and text.translate(spellings.value) for text in composed), pa.string())
+
+    foreign = F.expr(f"IF({text} RLIKE r'{_NEEDS_SPELLING}', {text}, NULL)")
+    return F.coalesce(spell(foreign), F.expr(text))
