@@ -1,0 +1,26 @@
+"""Folders of Parquet files as stream sources."""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from cupel.sources.files import Folder
+
+
+def file_stream(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int
+) -> DataFrame:
+    """The files in a folder, present and future, oldest first."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # Spark would otherwise skip a file whose modification time is a week behind the newest one.
+    return reader.option("maxFileAge", "36500d").parquet(path)
+
+
+def replay_as_stream(table: DataFrame, path: str, batches: int) -> DataFrame:
+    """Write a table to the new folder `path` and stream it back in about that many batches."""
+    spark = table.sparkSession
+    rows_per_file = max(1, math.ceil(table.count() / batches))
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    files = Folder(spark, path).count("*.parquet")
+    return file_stream(spark, path, table.schema, max(1, math.ceil(files / batches)))
