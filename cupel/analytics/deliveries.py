@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cupel.functions.expressions import listed, named, struct, text_array
+from cupel.functions.expressions import all_present, listed, named, struct, text_array
 from cupel.functions.paths import app_of_path, has_segment, odate_of_path, segment_of_app
 from cupel.functions.times import parse_iso_time, parse_load_date, seconds_between
 from cupel.operators.ordered import values_at_ranks, with_sessions
@@ -74,9 +74,9 @@ def source_availability(files: DataFrame, dates: Sequence[str]) -> DataFrame:
 
 
 def _lags(raw: DataFrame) -> DataFrame:
-    """The seconds from writing to landing; null where the device's time is unreadable."""
+    """`lag`, the seconds from writing to landing if readable, and `delay`, if not negative."""
     lag = seconds_between(parse_iso_time("timestamp"), "landed_at")
-    return raw.select("app", "odate", *named(lag=lag))
+    return raw.select("app", "odate", *named(lag=lag, delay="IF(lag >= 0, lag, NULL)"))
 
 
 def delivery_lag(raw: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def delivery_lag(raw: DataFrame) -> DataFrame:
         )
     )
     middle = values_at_ranks(
-        lags.where("lag >= 0"), ["app", "odate"], "lag", lower="(n + 1) DIV 2", upper="n DIV 2 + 1"
+        lags, ["app", "odate"], "delay", lower="(n + 1) DIV 2", upper="n DIV 2 + 1"
     )
     medians = middle.select("app", "odate", *named(median_lag_seconds="double(lower + upper) / 2"))
     return classes.join(medians, ["app", "odate"], "left")
@@ -103,11 +103,11 @@ def delivery_lag(raw: DataFrame) -> DataFrame:
 def approx_lag_quantiles(raw: DataFrame, percentiles: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
     """Estimated percentiles of each app's non-negative lags, from one pass and small summaries."""
     shares = listed(f"{percentile / 100}D" for percentile in percentiles)
-    estimates = f"percentile_approx(double(lag), array({shares}), {_QUANTILE_ACCURACY})"
-    apps = _lags(raw).where("lag >= 0").groupBy("app")
+    estimates = f"percentile_approx(double(delay), array({shares}), {_QUANTILE_ACCURACY})"
+    apps = _lags(raw).groupBy("app")
     pairs = f"arrays_zip(array({listed(map(str, percentiles))}), estimates)"
     return (
-        apps.agg(*named(row_count="count(*)", estimates=estimates))
+        apps.agg(*named(row_count="count(delay)", estimates=estimates))
         .selectExpr("app", "row_count", f"inline({pairs}) AS (percentile, lag_seconds)")
         .select("app", "percentile", "row_count", "lag_seconds")
     )
@@ -116,7 +116,8 @@ def approx_lag_quantiles(raw: DataFrame, percentiles: Sequence[int] = (50, 90, 9
 def resubmitted_reviews(raw: DataFrame, max_gap_seconds: int = 600) -> DataFrame:
     """Bursts in which a person sent the same comment on an app under several ids."""
     same_review = ["cpf", "app", "comment"]
-    sent = raw.select(*same_review, "id", *named(sent_at=parse_iso_time("timestamp"))).dropna()
+    identified = raw.where(all_present((*same_review, "id")))
+    sent = identified.select(*same_review, "id", *named(sent_at=parse_iso_time("timestamp")))
     bursts = with_sessions(
         sent.distinct(), same_review, ["sent_at", "id"], max_gap_seconds, sample_from=sent
     )

@@ -18,6 +18,7 @@ from cupel.functions.text import text_bytes
 from cupel.operators.joins import hot_keys, key_sizes, lookup, salted_join
 from cupel.operators.ordered import Running, scan, slice_groups
 from cupel.operators.standardize import fold_comments
+from cupel.operators.validation import complete_rows
 from cupel.schemas import REVIEW_FIELDS, SNAPSHOT
 
 # A person's rows are paired in blocks of about this many per side.
@@ -189,7 +190,7 @@ def history_audit(silver: DataFrame) -> DataFrame:
     distinct reviews, less those that don't differ from the row. Only the embedded entries are
     looked up, so the work is linear in the size of the table.
     """
-    reviews = silver.groupBy(*REVIEW_FIELDS).agg(*named(since="min(odate)"))
+    reviews = complete_rows(silver).groupBy(*REVIEW_FIELDS).agg(*named(since="min(odate)"))
     own = _matches_per_row(silver.where("id IS NOT NULL"), reviews)
     persons = (
         reviews.groupBy("cpf", "since")

@@ -1,6 +1,6 @@
-"""Scalar functions.
+"""Scalar functions, all of which run inside the JVM.
 
-Except for the transliteration UDF, each takes and returns Spark SQL expression text, so it fits
-`selectExpr`, `where`, `spark.sql` and `functions.expr`, and nests inside SQL lambdas. A wide
-expression also reaches the JVM in one call instead of one call per operator.
+Each takes and returns Spark SQL expression text, so it fits `selectExpr`, `where`, `spark.sql` and
+`functions.expr`, and nests inside SQL lambdas. A wide expression also reaches the JVM in one call
+instead of one call per operator.
 """

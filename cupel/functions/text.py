@@ -1,6 +1,7 @@
 """Folding of comments to upper-case ASCII, and their words."""
 
 import unicodedata
+from collections.abc import Iterable, Mapping
 from functools import cache
 
 from cupel.functions.expressions import Expr, bind, literal
@@ -14,46 +15,51 @@ _SPELLINGS = str.maketrans(
 _FOLDABLE_CODE_POINTS = range(0x20000)
 
 
-def _fold_character(character: str) -> str:
+def fold_character(character: str) -> str:
+    """What `fold_ascii` makes of one character."""
     spelled = unicodedata.normalize("NFKD", character).upper().translate(_SPELLINGS)
     return spelled.encode("ascii", "ignore").decode()
 
 
 @cache
-def _folds() -> dict[str, str]:
-    """Every character that folds to some ASCII text other than itself."""
-    folds = ((char, _fold_character(char)) for char in map(chr, _FOLDABLE_CODE_POINTS))
-    return {char: folded for char, folded in folds if folded not in ("", char)}
+def _fold_tables() -> tuple[dict[str, str], dict[str, str]]:
+    """The characters that fold to one other character, and those that fold to several."""
+    folds = ((char, fold_character(char)) for char in map(chr, _FOLDABLE_CODE_POINTS))
+    changes = {char: folded for char, folded in folds if folded not in ("", char)}
+    return (
+        {char: folded for char, folded in changes.items() if len(folded) == 1},
+        {char: folded for char, folded in changes.items() if len(folded) > 1},
+    )
 
 
-def _translate(text: Expr, table: dict[str, str]) -> Expr:
+def _translate(text: Expr, table: Mapping[str, str]) -> Expr:
     return f"translate({text}, {literal(''.join(table))}, {literal(''.join(table.values()))})"
 
 
-def _expand_or_drop(text: Expr, table: dict[str, str]) -> Expr:
-    """Replace each non-ASCII character by its text in `table`, or by nothing."""
-    characters, spellings = literal("".join(table)), literal("\t".join(table.values()))
-    pieces = rf"regexp_extract_all({text}, r'\p{{ASCII}}+|\P{{ASCII}}', 0)"
-    spelling = rf"get(split({spellings}, r'\t'), instr({characters}, piece) - 1)"
-    spelled = f"transform({pieces}, piece -> IF(ascii(piece) < 128, piece, {spelling}))"
-    return f"array_join({spelled}, '')"
+def _entry(texts: Iterable[str], index: Expr) -> Expr:
+    tab_separated = literal("\t".join(texts))
+    return rf"get(split({tab_separated}, r'\t'), {index})"
 
 
-@cache
-def fold_ascii(text: Expr) -> Expr:
+def fold_ascii(text: Expr, spellings: Mapping[str, str] | None = None) -> Expr:
     """The text in upper-case ASCII: `Ótima ação — 5º` becomes `OTIMA ACAO -- 5O`.
 
-    Characters are decomposed (NFKD), upper-cased and respelled; what is still not ASCII, such as
-    accents, emoji and other scripts, is dropped. Nothing is trimmed and null stays null.
+    Characters are decomposed (NFKD), upper-cased and respelled. What is still not ASCII, such as
+    accents, emoji and other scripts, is dropped unless it has an entry in `spellings`. Nothing is
+    trimmed and null stays null.
 
-    Each character folds independently of its neighbours, so the rule is tabulated once and runs
-    inside the JVM. Most comments need only the Latin-1 part of the table.
+    Each character folds independently of its neighbours, so the rule is turned into lookup
+    tables. Most comments need only their Latin-1 part.
     """
-    one_to_one = {char: folded for char, folded in _folds().items() if len(folded) == 1}
-    one_to_many = {char: folded for char, folded in _folds().items() if len(folded) > 1}
+    one_to_one, one_to_many = _fold_tables()
     latin = {char: folded for char, folded in one_to_one.items() if char <= "\xff"}
-    remainder = _expand_or_drop(_translate("latin", one_to_one), one_to_many)
-    folded = f"IF(octet_length(latin) = length(latin), latin, {remainder})"
+    spelling = _entry(one_to_many.values(), f"instr({literal(''.join(one_to_many))}, piece) - 1")
+    if spellings:
+        by_code_point = (spellings.get(chr(point), "") for point in range(ord(max(spellings)) + 1))
+        spelling = f"coalesce({spelling}, {_entry(by_code_point, 'ascii(piece)')})"
+    pieces = rf"regexp_extract_all({_translate('latin', one_to_one)}, r'\p{{ASCII}}+|(?s).', 0)"
+    spelled = f"transform({pieces}, piece -> IF(ascii(piece) < 128, piece, {spelling}))"
+    folded = f"IF(octet_length(latin) = length(latin), latin, array_join({spelled}, ''))"
     return bind("latin", _translate(text, latin), folded)
 
 

@@ -28,7 +28,7 @@ def lookup(
     `semi` or `anti`, and the keys must have the same types on both sides.
     """
     route = named(_route=f"xxhash64({listed(keys)})")
-    joined = rows.select("*", *route).join(per_key.select("*", *route), [*keys, "_route"], how)
+    joined = rows.select("*", *route).join(per_key.select("*", *route), ["_route", *keys], how)
     return joined.drop("_route")
 
 

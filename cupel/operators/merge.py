@@ -19,8 +19,9 @@ ROWS_PER_BUCKET = 5_000
 
 MERGED_COLUMNS = ("id", *REVIEW_FIELDS, "segmento", "historical_data")
 
-# A `since` date that precedes every load date.
+# Stand-ins that sort before and after every load date.
 _ALWAYS = "''"
+_END_OF_TIME = "'99991231'"
 
 
 def latest_deliveries(batch: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def merge_with_history(
     `fill_gaps` takes each null field from the person's latest review. That can be another review,
     so a missing comment or rating is replaced by an older one.
     """
-    undated = batch.withColumn("odate", F.expr("'batch'"))
+    undated = batch.withColumn("odate", F.expr(_END_OF_TIME))
     persons = _persons(undated, match_on)
     versions = _versions(_entries(history, match_on, _ALWAYS), persons, match_on)
     merged = _enrich(latest_deliveries(undated), versions, persons, match_on, fill_gaps)
@@ -72,14 +73,19 @@ def merge_consecutive_dates(batch: DataFrame, history: DataFrame) -> DataFrame:
     """
     latest = latest_deliveries(batch)
     persons = _persons(batch, "cpf")
-    entries = _entries(history, "cpf", _ALWAYS).unionByName(_entries(latest, "cpf", "odate"))
+    # The condition always holds. It keeps Spark from pruning or filtering this use of `latest`
+    # differently from the other, so that the batch is folded and shuffled only once.
+    carried = _entries(latest, "cpf", "IF(deliveries > 0, odate, NULL)")
+    entries = _entries(history, "cpf", _ALWAYS).unionByName(carried)
     versions = _versions(entries, persons, "cpf", _as_published("entries"))
     return _enrich(latest, versions, persons, "cpf").unionByName(_unidentified(batch))
 
 
 def _persons(batch: DataFrame, key: str) -> DataFrame:
     """Each person of the batch with their number of rows and last load date."""
-    return batch.groupBy(key).agg(*named(batch_rows="count(*)", last_odate="max(odate)"))
+    # The maximum of a number, unlike that of a text, needs no sort.
+    last_odate = "lpad(max(int(odate)), 8, '0')"
+    return batch.groupBy(key).agg(*named(batch_rows="count(*)", last_odate=last_odate))
 
 
 def _entries(reviews: DataFrame, key: str, since: Expr) -> DataFrame:

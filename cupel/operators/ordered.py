@@ -101,18 +101,21 @@ def scan(
         for name, running in aggregates.items()
     }
     carried = _carried_into_slices(sliced, keys, aggregates)
-    return (
-        sliced.select("*", *named(**own))
-        .withColumn("_part", F.expr(f"IF({SLICE} IS NULL, NULL, {struct(*keys, SLICE)})"))
-        .join(F.broadcast(carried), "_part", "left")
-        .select(*sliced.columns, *named(**combined))
-    )
+    joined = _join_slices(sliced.select("*", *named(**own)), carried, keys)
+    return joined.select(*sliced.columns, *named(**combined))
+
+
+def _join_slices(sliced: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Attach one summary per slice of a large group. There are at most 2 * MAX_CUTS of them."""
+    part = F.expr(f"IF({SLICE} IS NULL, NULL, {struct(*keys, SLICE)})")
+    summaries = per_slice.withColumn("_part", part).drop(*keys, SLICE)
+    return sliced.withColumn("_part", part).join(F.broadcast(summaries), "_part", "left")
 
 
 def _carried_into_slices(
     sliced: DataFrame, keys: Sequence[str], aggregates: dict[str, Running]
 ) -> DataFrame:
-    """Per slice, the aggregates of its group's other slices: at most 2 * MAX_CUTS rows."""
+    """Per slice, the aggregates of its group's other slices."""
     totals = {name: f"{running.function}({running.value})" for name, running in aggregates.items()}
     carried = {}
     for name, running in aggregates.items():
@@ -124,7 +127,7 @@ def _carried_into_slices(
         sliced.where(f"{SLICE} IS NOT NULL")
         .groupBy(*keys, SLICE)
         .agg(*named(**totals))
-        .select(*named(_part=struct(*keys, SLICE), **carried))
+        .select(*keys, SLICE, *named(**carried))
     )
 
 
@@ -137,38 +140,57 @@ def with_sessions(
 ) -> DataFrame:
     """Add `session_start`. A session lasts while each row is within the gap of the one before.
 
-    The first column of `order` is the time.
+    The first column of `order` is the time. Rows without one belong to no session and are left out.
     """
     time = order[0]
     sliced = slice_groups(rows, keys, order, sample_from)
     spaced = scan(sliced, keys, order, _previous=Running("max", time))
     continues = f"{time} - _previous <= INTERVAL {max_gap_seconds:d} SECONDS"
     last_start = Running("max", f"IF({continues}, NULL, {time})", THROUGH)
-    return scan(spaced, keys, order, session_start=last_start).drop("_previous", SLICE)
+    sessions = scan(spaced, keys, order, session_start=last_start)
+    return sessions.where("session_start IS NOT NULL").drop("_previous", SLICE)
 
 
-def values_at_ranks(
-    rows: DataFrame, keys: Sequence[str], value: str, **ranks: Expr
-) -> DataFrame:
+def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, **ranks: Expr) -> DataFrame:
     """Per group, the exact values at some positions, from 1, among its sorted non-null values.
 
-    Each rank is an expression of `n`, the number of those values. Unlike Spark's exact
-    percentiles, no group is ever held in memory.
+    Each rank is an expression of `n`, the number of those values. Unlike Spark's exact percentiles,
+    no group is held in memory: a large group's slices are counted, and only those that contain a
+    wanted rank are shuffled and sorted.
     """
-    values = rows.select(*keys, value).where(f"{value} IS NOT NULL")
-    counted = values.groupBy(*keys, value).agg(*named(copies="count(*)"))
-    placed = scan(
-        slice_groups(counted, keys, [value], sample_from=values),
-        keys,
-        [value],
-        below=Running("sum", "copies"),
-        n=Running("sum", "copies", WHOLE),
+    group = f"PARTITION BY {listed(keys)}"
+    holds = {name: f"({rank}) BETWEEN below + 1 AND below + copies" for name, rank in ranks.items()}
+    sliced = slice_groups(rows.select(*keys, value), keys, [value])
+    wanted_slices = (
+        sliced.where(f"{SLICE} IS NOT NULL")
+        .groupBy(*keys, SLICE)
+        .agg(*named(copies=f"count({value})"))
+        .select(
+            "*",
+            *named(
+                below=f"sum(copies) OVER ({group} ORDER BY {SLICE}) - copies",
+                n=f"sum(copies) OVER ({group})",
+            ),
+        )
+        .where(" OR ".join(holds.values()))
+        .select(*keys, SLICE, *named(skipped="below", group_size="n"))
+    )
+    in_slice = f"OVER ({group}, {SLICE} ORDER BY {value}"
+    return (
+        _join_slices(sliced, wanted_slices, keys)
+        .where(f"{SLICE} IS NULL OR skipped IS NOT NULL")
+        .groupBy(*keys, SLICE, "skipped", "group_size", value)
+        .agg(*named(copies=f"count({value})"))
+        .select(
+            "*",
+            *named(
+                below=f"coalesce(skipped, 0) + sum(copies) {in_slice} {THROUGH}) - copies",
+                n=f"coalesce(group_size, sum(copies) {in_slice} {WHOLE}))",
+            ),
+        )
+        .groupBy(*keys)
+        .agg(*named(**{name: f"max(IF({test}, {value}, NULL))" for name, test in holds.items()}))
     )
-    picks = {
-        name: f"max(IF(below < ({rank}) AND ({rank}) <= below + copies, {value}, NULL))"
-        for name, rank in ranks.items()
-    }
-    return placed.groupBy(*keys).agg(*named(**picks))
 
 
 def with_preceding_values(

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cupel.functions.paths import has_segment, segment_of_app
 from cupel.functions.text import fold_ascii
-from cupel.functions.transliteration import romanize
 from cupel.schemas import REVIEW_FIELDS
 
 STANDARD_COLUMNS = (
@@ -48,9 +47,3 @@ def as_batch(raw: DataFrame, fold: bool = True) -> DataFrame:
     rows = in_segments(raw).withColumn("rating", F.expr("CAST(rating AS STRING)"))
     rows = rows.select("odate", "id", *REVIEW_FIELDS, "segmento")
     return fold_comments(rows) if fold else rows
-
-
-def with_transliteration(rows: DataFrame, source: str, target: str) -> DataFrame:
-    """Add `target`: the text of `source` in upper-case ASCII, with other scripts spelled out."""
-    latin = rows.withColumn(target, romanize(rows.sparkSession, source))
-    return latin.withColumn(target, F.expr(fold_ascii(target)))

@@ -129,7 +129,7 @@ EXPLODE_HISTORY_SQL = f"""
 
 def history_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The silver rows whose embedded history disagrees with the earlier load dates."""
-    return history.history_audit(read_table(spark, folder, "silver_reviews"))
+    return history.history_audit(read_table(spark, folder, "silver_reviews", spread=True))
 
 
 HISTORY_AUDIT_SQL = f"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel.analytics import comments, persons, rating_model, ratings
 from cupel.plans import sql
 from cupel.plans.sandbox import new_table
-from cupel.sources.scratch import scratch_path
+from cupel.sources.scratch import materialize, scratch_path
 from cupel.sources.tables import read_table
 
 
@@ -16,7 +16,7 @@ def _raw_and_published(spark: SparkSession, folder: str, *columns: str) -> DataF
 
 def app_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each app's daily and trailing seven-day rating, by the day of writing."""
-    return ratings.app_rating_trend(read_table(spark, folder, "silver_reviews"))
+    return ratings.app_rating_trend(read_table(spark, folder, "silver_reviews", spread=True))
 
 
 APP_RATING_TREND_SQL = rf"""
@@ -38,7 +38,7 @@ APP_RATING_TREND_SQL = rf"""
 
 def rating_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews, persons and mean rating by segment, app and operating system, with subtotals."""
-    return ratings.rating_rollup(read_table(spark, folder, "silver_reviews"))
+    return ratings.rating_rollup(read_table(spark, folder, "silver_reviews", spread=True))
 
 
 RATING_ROLLUP_SQL = f"""
@@ -52,7 +52,7 @@ RATING_ROLLUP_SQL = f"""
 
 def release_rating_change(spark: SparkSession, folder: str) -> DataFrame:
     """Each app release's mean rating beside that of the release before it."""
-    return ratings.release_rating_change(read_table(spark, folder, "silver_reviews"))
+    return ratings.release_rating_change(read_table(spark, folder, "silver_reviews", spread=True))
 
 
 RELEASE_RATING_CHANGE_SQL = rf"""
@@ -110,7 +110,7 @@ RATING_DRIFT_SQL = f"""
 
 def person_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One summary per person over their published reviews."""
-    return persons.person_profile(read_table(spark, folder, "silver_reviews"))
+    return persons.person_profile(read_table(spark, folder, "silver_reviews", spread=True))
 
 
 PERSON_PROFILE_SQL = f"""
@@ -125,7 +125,7 @@ PERSON_PROFILE_SQL = f"""
 
 def reviewer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """How many persons of each weekly cohort come back with new reviews."""
-    return persons.reviewer_cohorts(read_table(spark, folder, "silver_reviews"))
+    return persons.reviewer_cohorts(read_table(spark, folder, "silver_reviews", spread=True))
 
 
 REVIEWER_COHORTS_SQL = f"""
@@ -178,7 +178,8 @@ def approx_distinct_persons(spark: SparkSession, folder: str) -> DataFrame:
     """Store a summary per app and load date, and estimate distinct persons from those alone."""
     sketches = new_table(spark, persons.PERSON_SKETCHES)
     reviews = _raw_and_published(spark, folder, "app", "odate", "cpf")
-    sketches.append(persons.person_sketches(reviews))
+    writers = spark.sparkContext.defaultParallelism
+    sketches.replace(persons.person_sketches(reviews).repartition(writers, "odate"))
     return persons.approx_distinct_persons(sketches.read())
 
 
@@ -204,7 +205,7 @@ TOP_VOTED_COMPLAINTS_SQL = """
 
 def complaint_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty words per app that most set complaints apart from praise."""
-    return comments.complaint_terms(read_table(spark, folder, "silver_reviews"))
+    return comments.complaint_terms(read_table(spark, folder, "silver_reviews", spread=True))
 
 
 COMPLAINT_TERMS_SQL = f"""
@@ -231,10 +232,11 @@ def comment_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_rating_from_comment(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw review with the rating that a model learned from silver reads from its comment."""
-    silver = read_table(spark, folder, "silver_reviews")
-    raw = read_table(spark, folder, "bronze_reviews").select("id", "odate", "comment", "rating")
+    silver = read_table(spark, folder, "silver_reviews", spread=True)
+    raw = read_table(spark, folder, "bronze_reviews", spread=True).select("id", "odate", "comment", "rating")
     model_path = scratch_path(spark, "rating-model")
     rating_model.train_rating_model(silver, model_path)
-    predictions = rating_model.predict_ratings(raw.dropna(subset=["id", "comment"]), model_path)
+    scored = rating_model.predict_ratings(raw.dropna(subset=["id", "comment"]), model_path)
+    predictions = materialize(scored, "predictions")
     rating_model.report_rating_error(predictions, silver)
     return predictions

@@ -17,7 +17,7 @@ def validate_and_split(spark: SparkSession, folder: str) -> DataFrame:
     """Write the raw rows to a valid and an invalid folder and read both back, with reasons."""
     schema = schemas.extended(schemas.BRONZE, reasons=ArrayType(StringType()))
     valid, invalid = new_table(spark, schema), new_table(spark, schema)
-    split.validate_and_split(read_table(spark, folder, "bronze_reviews"), valid, invalid)
+    split.validate_and_split(read_table(spark, folder, "bronze_reviews", spread=True), valid, invalid)
     columns = ("odate", "id", *REVIEW_FIELDS, "reasons")
     accepted = valid.read().selectExpr("'valid' AS zone", *columns)
     return accepted.unionByName(invalid.read().selectExpr("'invalid' AS zone", *columns))
@@ -100,7 +100,7 @@ NON_NUMERIC_RATINGS_SQL = f"""
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, blanks, distinct values and lengths of every raw column, per load date."""
-    raw = read_table(spark, folder, "bronze_reviews")
+    raw = read_table(spark, folder, "bronze_reviews", spread=True)
     return raw_quality.column_profile(raw, schemas.RAW_FILE.names, within=["odate"])
 
 
@@ -119,7 +119,7 @@ COLUMN_PROFILE_SQL = sql.each(
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """What becomes of every raw row of each load date."""
-    raw = read_table(spark, folder, "bronze_reviews")
+    raw = read_table(spark, folder, "bronze_reviews", spread=True)
     return raw_quality.load_reconciliation(raw, read_table(spark, folder, "silver_reviews"))
 
 
@@ -188,7 +188,7 @@ QUARANTINE_REASONS_SQL = f"""
 
 def delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How long reviews took to land, per app and load date."""
-    return deliveries.delivery_lag(read_table(spark, folder, "bronze_reviews"))
+    return deliveries.delivery_lag(read_table(spark, folder, "bronze_reviews", spread=True))
 
 
 LAGS_SQL = f"""
@@ -208,7 +208,7 @@ DELIVERY_LAG_SQL = f"""
 
 def approx_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median and tail of each app's delay from writing to landing."""
-    return deliveries.approx_lag_quantiles(read_table(spark, folder, "bronze_reviews"))
+    return deliveries.approx_lag_quantiles(read_table(spark, folder, "bronze_reviews", spread=True))
 
 
 def resubmitted_reviews(spark: SparkSession, folder: str) -> DataFrame:

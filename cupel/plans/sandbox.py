@@ -1,8 +1,11 @@
 """Private copies of the exports for jobs to work on, and the dates that queries default to."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cupel.concurrency import together
 from cupel.jobs.lake import Lake
 from cupel.sources.dated_table import DatedTable
 from cupel.sources.scratch import scratch_path
@@ -25,8 +28,8 @@ def new_lake(spark: SparkSession, folder: str, *zones: str) -> Lake:
         "silver": lake.silver.append,
         "quarantine": lake.quarantine.append,
     }
-    for zone in zones:
-        writers[zone](read_table(spark, folder, f"{zone}_reviews"))
+    exports = {zone: read_table(spark, folder, f"{zone}_reviews") for zone in zones}
+    together(spark, *(partial(writers[zone], rows) for zone, rows in exports.items()))
     return lake
 
 
@@ -44,5 +47,5 @@ def stored_by_date(rows: DataFrame) -> DatedTable:
 
 def new_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An export as a stream of files that takes several batches."""
-    table = read_table(spark, folder, name)
+    table = read_table(spark, folder, name, spread=True)
     return replay_as_stream(table, scratch_path(spark, "stream"), STREAM_BATCHES)

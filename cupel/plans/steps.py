@@ -95,7 +95,7 @@ SCAN_PRIOR_PARTITIONS_SQL = f"""
 
 def scan_empty_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """All raw reviews merged with a silver that was never written, which reads as empty."""
-    batch = as_batch(read_table(spark, folder, "bronze_reviews"))
+    batch = as_batch(read_table(spark, folder, "bronze_reviews", spread=True))
     return merge_with_history(batch, new_lake(spark, folder).silver.read())
 
 
@@ -137,7 +137,7 @@ LOAD_DATE_SQL = f"""
 
 def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw comment beside its folded form."""
-    raw = read_table(spark, folder, "bronze_reviews")
+    raw = read_table(spark, folder, "bronze_reviews", spread=True)
     return raw.select("id", "comment", *named(folded=fold_ascii("comment")))
 
 
@@ -146,7 +146,7 @@ NORMALIZE_TEXT_SQL = f"SELECT id, comment, {sql.fold('comment')} AS folded FROM
 
 def project_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row in the standard columns. Apps outside the segments get an empty segment."""
-    raw = read_table(spark, folder, "bronze_reviews")
+    raw = read_table(spark, folder, "bronze_reviews", spread=True)
     return standardize(raw.select("*", *named(segmento=segment_of_app("app", otherwise="''"))))
 
 
@@ -203,7 +203,7 @@ JOIN_HISTORY_SALTED_SQL = """
 
 def distinct_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct pair of an incoming and a published version of one review, compared."""
-    batch = as_batch(read_table(spark, folder, "bronze_reviews"))
+    batch = as_batch(read_table(spark, folder, "bronze_reviews", spread=True))
     return history.version_pairs(batch, read_table(spark, folder, "silver_reviews"))
 
 
@@ -225,7 +225,7 @@ SNAPSHOT_STRUCT_SQL = f"""
 
 def merge_survivor(spark: SparkSession, folder: str) -> DataFrame:
     """Each incoming review's latest delivery, with gaps filled from the person's latest review."""
-    batch = as_batch(read_table(spark, folder, "bronze_reviews"))
+    batch = as_batch(read_table(spark, folder, "bronze_reviews", spread=True))
     donors = latest_reviews(read_table(spark, folder, "silver_reviews"))
     return merge_with_history(batch, donors).drop("historical_data")
 
@@ -235,7 +235,7 @@ MERGE_SURVIVOR_SQL = f"SELECT * EXCLUDE (historical_data) FROM ({MERGE_WITH_HIST
 
 def collect_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each incoming review's history: the person's published reviews that differ from it."""
-    batch = as_batch(read_table(spark, folder, "bronze_reviews"))
+    batch = as_batch(read_table(spark, folder, "bronze_reviews", spread=True))
     merged = merge_with_history(batch, read_table(spark, folder, "silver_reviews"), fill_gaps=False)
     return merged.select("id", "historical_data")
 
@@ -369,7 +369,7 @@ OVERWRITE_PARTITION_SQL = f"""
 def write_valid_and_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write the standardized raw rows, unmerged, to silver and quarantine, and read both back."""
     lake = new_lake(spark, folder)
-    batch = as_batch(read_table(spark, folder, "bronze_reviews"))
+    batch = as_batch(read_table(spark, folder, "bronze_reviews", spread=True))
     no_history = f"CAST(array() AS {schemas.SILVER['historical_data'].dataType.simpleString()})"
     with cached(batch.select("*", *named(historical_data=no_history))) as rows:
         publish(lake, rows, dates=())

@@ -208,7 +208,7 @@ def current_reviews_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Seed a table of current reviews from silver, merge the raw zone into it and read it back."""
     target = current.current_reviews_table(spark, scratch_path(spark, "current"))
     current.seed_current_reviews(target, read_table(spark, folder, "silver_reviews"))
-    current.upsert_current_reviews(target, read_table(spark, folder, "bronze_reviews"))
+    current.upsert_current_reviews(target, read_table(spark, folder, "bronze_reviews", spread=True))
     return target.read()
 
 

@@ -165,6 +165,6 @@ _FAILURE = record(
     error=StringType(),
 )
 
-FAILURE_REPORT = extended(_FAILURE, "odate")
+FAILURE_REPORT = StructType([*record("odate"), *_FAILURE])
 
-RUN_FAILURES = extended(_FAILURE, failure_id=LongType())
+RUN_FAILURES = StructType([*record(failure_id=LongType()), *_FAILURE])
