@@ -14,6 +14,9 @@ from cupel.sources.scratch import materialize
 # Terms are hashed into this many dimensions, which bounds the model whatever the vocabulary.
 _TOPIC_DIMENSIONS = 1 << 14
 
+_MAX_TOPIC_SHARE = 0.6
+_TOPIC_ATTEMPTS = 5
+
 
 def top_voted_complaints(raw: DataFrame, count: int = 10) -> DataFrame:
     """The reviews of one or two stars with the most votes, per app and load date."""
@@ -56,6 +59,29 @@ def complaint_terms(silver: DataFrame, count: int = 20, min_complaints: int = 3)
     )
 
 
+def _term_vectors(comments: DataFrame) -> DataFrame:
+    """Add `features`, a vector of length 1 with equal weight on each of the `terms`."""
+    hashing = HashingTF(inputCol="terms", outputCol="held", numFeatures=_TOPIC_DIMENSIONS)
+    held = hashing.setBinary(True).transform(comments)
+    return Normalizer(inputCol="held", outputCol="features").transform(held)
+
+
+def _with_topic(vectors: DataFrame, topics: int, seed: int) -> DataFrame:
+    """Cluster by k-means. If most texts pile up in one catch-all cluster, try other seeds."""
+    # Spark's k-means fails when it is asked for more clusters than there are distinct points.
+    clusters = min(topics, vectors.selectExpr("approx_count_distinct(hash(features))").first()[0])
+    if clusters < 2:
+        return vectors.selectExpr("*", "0 AS topic")
+    models = []
+    for attempt in range(_TOPIC_ATTEMPTS):
+        k_means = KMeans(k=clusters, seed=seed + attempt, maxIter=10, predictionCol="topic")
+        models.append(k_means.fit(vectors))
+        sizes = models[-1].summary.clusterSizes
+        if max(sizes) <= _MAX_TOPIC_SHARE * sum(sizes):
+            break
+    return min(models, key=lambda model: max(model.summary.clusterSizes)).transform(vectors)
+
+
 def comment_topics(
     silver: DataFrame, topics: int = 8, terms_per_topic: int = 5, seed: int = 7
 ) -> DataFrame:
@@ -66,18 +92,7 @@ def comment_topics(
         .select("*", *named(terms=terms("comment")))
         .where("size(terms) > 0")
     )
-    comments = materialize(comments, "comments")
-    if comments.isEmpty():
-        assigned = comments.selectExpr("*", "0 AS topic")
-    else:
-        hashing = HashingTF(
-            inputCol="terms", outputCol="held", numFeatures=_TOPIC_DIMENSIONS, binary=True
-        )
-        scaling = Normalizer(inputCol="held", outputCol="features")
-        vectors = scaling.transform(hashing.transform(comments))
-        model = KMeans(k=topics, seed=seed, maxIter=10, predictionCol="topic").fit(vectors)
-        assigned = model.transform(vectors)
-
+    assigned = _with_topic(_term_vectors(materialize(comments, "comments")), topics, seed)
     holders = assigned.selectExpr("topic", "explode(terms) AS term").groupBy("topic", "term").count()
     names = (
         top_per_group(holders, ["topic"], "count DESC, term", terms_per_topic)

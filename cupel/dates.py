@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.functions.expressions import text_array
 
+END_OF_TIME = "99991231"
+
 _FORMAT = "%Y%m%d"
 
 

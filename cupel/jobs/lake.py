@@ -1,5 +1,6 @@
 """The folders that the load reads and writes."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,10 +40,14 @@ class Lake:
     def spark(self) -> SparkSession:
         return self.silver.spark
 
-    def read_zones(self) -> DataFrame:
-        """The rows of silver and quarantine, each with its `zone`."""
-        silver = self.silver.read().selectExpr("'silver' AS zone", "*")
-        return silver.unionByName(self.quarantine.read().selectExpr("'quarantine' AS zone", "*"))
+    def read_zones(self, dates: Sequence[str] | None = None) -> DataFrame:
+        """The rows of silver and quarantine under some dates or all, each with its `zone`."""
+        silver, quarantine = (
+            table.read() if dates is None else table.read_dates(dates)
+            for table in (self.silver, self.quarantine)
+        )
+        rejected = quarantine.selectExpr("'quarantine' AS zone", "*")
+        return silver.selectExpr("'silver' AS zone", "*").unionByName(rejected)
 
     def summary(self) -> DataFrame:
         """Rows, reviews, persons and history entries per zone and load date."""

@@ -19,11 +19,11 @@ def validate_and_split(
     The dates of `rows` are replaced in both tables. Failed checks are logged and stop nothing.
     """
     per_date = [valid.date_column]
-    checks = run_checks(rows, rules, per_date).toArrow()
-    for check in checks.to_pylist():
-        _log.info("%s: %d %s", check[valid.date_column], check["code"], check["message"])
-    dates = set(checks[valid.date_column].to_pylist())
     with cached(with_reasons(rows, rules, per_date)) as judged:
+        checks = run_checks(judged, rules, per_date).toArrow()
+        for check in checks.to_pylist():
+            _log.info("%s: %d %s", check[valid.date_column], check["code"], check["message"])
+        dates = set(checks[valid.date_column].to_pylist())
         invalid.replace(invalid.clustered(judged.where("size(reasons) > 0")), dates)
         valid.replace(judged.where("size(reasons) = 0"), dates)
     return rows.sparkSession.createDataFrame(checks)

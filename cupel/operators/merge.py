@@ -7,6 +7,7 @@ the batch. The join therefore yields one row per incoming review rather than one
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.dates import END_OF_TIME
 from cupel.functions.arrays import sorted_distinct
 from cupel.functions.expressions import Expr, all_present, bind, named, struct
 from cupel.functions.reviews import THIS_ROW, differs, filled, ranked, review_in, snapshot
@@ -19,9 +20,8 @@ ROWS_PER_BUCKET = 5_000
 
 MERGED_COLUMNS = ("id", *REVIEW_FIELDS, "segmento", "historical_data")
 
-# Stand-ins that sort before and after every load date.
+# A `since` date that precedes every load date.
 _ALWAYS = "''"
-_END_OF_TIME = "'99991231'"
 
 
 def latest_deliveries(batch: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def merge_with_history(
     `fill_gaps` takes each null field from the person's latest review. That can be another review,
     so a missing comment or rating is replaced by an older one.
     """
-    undated = batch.withColumn("odate", F.expr(_END_OF_TIME))
+    undated = batch.withColumn("odate", F.lit(END_OF_TIME))
     persons = _persons(undated, match_on)
     versions = _versions(_entries(history, match_on, _ALWAYS), persons, match_on)
     merged = _enrich(latest_deliveries(undated), versions, persons, match_on, fill_gaps)

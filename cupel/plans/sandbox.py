@@ -9,8 +9,8 @@ from cupel.concurrency import together
 from cupel.jobs.lake import Lake
 from cupel.sources.dated_table import DatedTable
 from cupel.sources.scratch import scratch_path
+from cupel.sources.streams import replay_as_stream
 from cupel.sources.tables import read_table
-from cupel.streaming.files import replay_as_stream
 
 # The first and last load date of the backlog, and the day after it.
 FIRST_DATE = "20250401"

@@ -172,7 +172,8 @@ REPAIR_SILVER_SQL = f"""
         WHERE entry IS NOT NULL
     ), histories AS (
         SELECT id, odate,
-               list({sql.snapshot("e", "e.segmento")} ORDER BY timestamp, {sql.NINE}) AS tidy
+               list({sql.snapshot("e", "e.segmento")}
+                    ORDER BY timestamp NULLS FIRST, {sql.each("{} NULLS FIRST")}) AS tidy
         FROM entries e GROUP BY id, odate
     )
     SELECT id, odate, {sql.NINE}, segmento, coalesce(tidy, []) AS historical_data

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 from cupel import schemas
 from cupel.dates import as_date
 from cupel.operators.conform import conform, with_defaults
-from cupel.sources.files import Folder, escape_glob, escape_partition_value
+from cupel.sources import layout
+from cupel.sources.files import Folder, escape_glob, partition_value
 from cupel.sources.tables import empty_table
 
 # What history shows for the columns that a stored layout lacks.
@@ -52,36 +53,44 @@ class DatedTable:
         return self.read().where(F.col(self.date_column) < load_date)
 
     def read_dates(self, dates: Iterable[str]) -> DataFrame:
-        """The rows of some dates."""
-        return self.read().where(F.col(self.date_column).isin(*dates))
+        """The rows of some dates. The files of the other dates are not even listed."""
+        stored = self._date_folders()
+        folders = [escape_glob(stored[day]) for day in sorted(stored.keys() & dates)]
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+
+    def stored_dates(self) -> list[str]:
+        """The load dates that have a folder, in ascending order."""
+        return sorted(self._date_folders())
 
     def dates_in(self, rows: DataFrame) -> list[str]:
         """The load dates that occur in `rows`, in ascending order."""
         return sorted(row[0] for row in rows.select(self.date_column).distinct().collect())
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Group rows by date, for a write that would otherwise leave many small files."""
+        return layout.clustered(rows, self.date_column)
+
     def append(self, rows: DataFrame) -> None:
-        """Add rows under their own dates, in evenly sized files."""
+        """Add rows under their own dates."""
         self._writer(self.clustered(rows)).mode("append").parquet(self.path)
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Group rows of many dates for writing. Spark splits large dates and merges small ones."""
-        return rows.hint("rebalance", self.date_column)
-
     def replace(self, rows: DataFrame, dates: Iterable[str] = ()) -> None:
         """Replace each date that occurs in `rows` or `dates`, and keep all others.
 
         The new files are swapped in only after all were written, so a failed write keeps the
         earlier rows. A date in `dates` that gets no rows is left empty.
         """
-        folder = self._folder
-        emptied = {day for day in dates if folder.exists(self._date_folder(day))}
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        stored = self._date_folders()
+        emptied = stored.keys() & dates
         if emptied:
             emptied -= set(self.dates_in(rows))
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
         for day in emptied:
             no_rows = empty_table(self.spark, self.schema).drop(self.date_column)
-            no_rows.write.parquet(f"{self.path}/{self._date_folder(day)}", mode="overwrite")
+            no_rows.write.parquet(stored[day], mode="overwrite", compression=self.compression)
 
     def save(self, rows: DataFrame, load_date: str) -> None:
         """Conform rows to the schema, stamp them with `load_date` and replace that date."""
@@ -96,7 +105,7 @@ class DatedTable:
         """
         with self._folder.temporary(_REWRITE_PREFIX) as hidden:
             copy = f"{hidden}/rows"
-            self.clustered(conform(rows, self.schema)).write.parquet(copy)
+            conform(rows, self.schema).write.parquet(copy)
             self.replace(self._read(copy), dates)
 
     def recover(self) -> None:
@@ -106,12 +115,12 @@ class DatedTable:
             if Folder(self.spark, copy).exists(_RECOVERED_MARK):
                 continue
             rows = self._read(copy)
-            lost = [d for d in self.dates_in(rows) if not self._folder.exists(self._date_folder(d))]
-            self.replace(rows.where(F.col(self.date_column).isin(lost)))
+            self.replace(rows.where(~F.col(self.date_column).isin(self.stored_dates())))
             Folder(self.spark, copy).mark(_RECOVERED_MARK)
 
-    def _date_folder(self, load_date: str) -> str:
-        return f"{self.date_column}={escape_partition_value(load_date)}"
+    def _date_folders(self) -> dict[str, str]:
+        folders = self._folder.glob(f"{self.date_column}=*")
+        return {partition_value(folder): folder for folder in folders}
 
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(escape_glob(path))

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -13,9 +14,9 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def escape_partition_value(value: str) -> str:
-    """A value as Spark writes it in the name of a partition folder."""
-    return re.sub(r"""[\x00-\x1f"#%'*/:=?\[\\\]^{\x7f]""", lambda m: f"%{ord(m[0]):02X}", value)
+def partition_value(path: str) -> str:
+    """The value that a path's last part, `<column>=<escaped value>`, stands for."""
+    return unquote(path.rpartition("/")[2].partition("=")[2])
 
 
 class Folder:

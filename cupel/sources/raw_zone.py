@@ -12,6 +12,8 @@ from cupel import schemas
 from cupel.dates import as_date
 from cupel.functions.expressions import literal, named
 from cupel.sources.files import Folder, escape_glob
+from cupel.sources.layout import clustered
+from cupel.sources.streams import file_stream
 from cupel.sources.tables import empty_table
 
 
@@ -21,6 +23,16 @@ def _folder_name(levels_up: int) -> str:
     return f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
 
 
+def _with_lineage(files: DataFrame) -> DataFrame:
+    modified = "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ)"
+    lineage = named(
+        app=_folder_name(2),
+        odate=f"substr({_folder_name(1)}, length('odate=') + 1)",
+        landed_at=f"convert_timezone('UTC', {modified})",
+    )
+    return files.select("*", *lineage)
+
+
 def _app_folder(partition_folder: str) -> str:
     """Spark's `app=<escaped name>` as the plain name. No folder can hold `/` or `:`."""
     name = partition_folder.rpartition("/app=")[2]
@@ -54,20 +66,17 @@ class RawZone:
         """The rows of all dates and apps, including apps that belong to no segment."""
         return self._read_folders("*/odate=*")
 
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """The rows of all dates and apps, as a stream of present and future files."""
+        pattern = f"{escape_glob(self.path)}/*/odate=*"
+        return _with_lineage(file_stream(self.spark, pattern, schemas.RAW_FILE, files_per_batch))
+
     def _read_folders(self, pattern: str) -> DataFrame:
         folders = Folder(self.spark, self.path).glob(pattern)
         if not folders:
             return empty_table(self.spark, schemas.BRONZE)
-        files = self.spark.read.schema(schemas.RAW_FILE).parquet(*map(escape_glob, folders))
-        modified = "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ)"
-        return files.select(
-            "*",
-            *named(
-                app=_folder_name(2),
-                odate=f"substr({_folder_name(1)}, length('odate=') + 1)",
-                landed_at=f"convert_timezone('UTC', {modified})",
-            ),
-        )
+        reader = self.spark.read.schema(schemas.RAW_FILE)
+        return _with_lineage(reader.parquet(*map(escape_glob, folders)))
 
     def land(self, rows: DataFrame) -> None:
         """Add rows as new files under their `app` and `odate`, keeping the files already there.
@@ -78,9 +87,7 @@ class RawZone:
         zone = Folder(self.spark, self.path)
         with zone.temporary("_landing") as staging:
             delivered = rows.select(*schemas.RAW_FILE.names, "app", "odate")
-            delivered.hint("rebalance", "app", "odate").write.parquet(
-                staging, partitionBy=["app", "odate"]
-            )
+            clustered(delivered, "app", "odate").write.partitionBy("app", "odate").parquet(staging)
             for app_folder in Folder(self.spark, staging).glob("app=*"):
                 self._merge_folder(zone, app_folder, _app_folder(app_folder))
 
