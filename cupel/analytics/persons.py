@@ -17,7 +17,7 @@ PERSON_SKETCHES = record("app", row_count=LongType(), sketch=BinaryType(), odate
 # HyperLogLog with 2^14 registers takes at most 16 KB and has a standard error of 0.8%.
 _LOG2_REGISTERS = 14
 
-# A frequent-items summary of this size is off by at most 0.025% of the rows.
+# A frequent-items summary of this size is off by at most 0.035% of the rows.
 _TRACKED_PERSONS = 10_000
 
 # The tasks' summaries are merged in this many groups first, so no task has to merge them all.
@@ -103,20 +103,17 @@ def heavy_hitter_persons(reviews: DataFrame, min_share: float = 0.0015) -> DataF
 
     Tasks exchange summaries of bounded size instead of a count for every person.
     """
-    summaries = (
-        reviews.where("cpf IS NOT NULL")
-        .selectExpr("cpf", f"pmod(spark_partition_id(), {_SUMMARY_GROUPS}) AS tasks")
-        .groupBy("tasks")
-        .agg(*named(rows="count(*)", summary=f"approx_top_k_accumulate(cpf, {_TRACKED_PERSONS})"))
-    )
-    merged = summaries.agg(
-        *named(total_rows="sum(rows)", summary=f"approx_top_k_combine(summary, {_TRACKED_PERSONS})")
-    )
-    most = min(_TRACKED_PERSONS, int(2 / min_share))
+    persons = reviews.where("cpf IS NOT NULL")
+    summary = f"approx_top_k(cpf, {_TRACKED_PERSONS}, {_TRACKED_PERSONS})"
     return (
-        merged.selectExpr("total_rows", f"inline(approx_top_k_estimate(summary, {most}))")
-        .where(f"count >= {min_share}D * total_rows")
-        .selectExpr("item AS cpf", "count AS estimated_rows", "total_rows")
+        persons.selectExpr("cpf", f"pmod(spark_partition_id(), {_SUMMARY_GROUPS}) AS tasks")
+        .groupBy("tasks")
+        .agg(*named(summary=summary))
+        .selectExpr("inline(summary) AS (cpf, rows)")
+        .groupBy("cpf")
+        .agg(*named(estimated_rows="sum(rows)"))
+        .withColumn("total_rows", persons.selectExpr("count(*)").scalar())
+        .where(f"estimated_rows >= {min_share}D * total_rows")
     )
 
 
