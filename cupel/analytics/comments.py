@@ -93,7 +93,8 @@ def comment_topics(
         .where("size(terms) > 0")
     )
     assigned = _with_topic(_term_vectors(materialize(comments, "comments")), topics, seed)
-    holders = assigned.selectExpr("topic", "explode(terms) AS term").groupBy("topic", "term").count()
+    occurrences = assigned.selectExpr("topic", "explode(terms) AS term")
+    holders = occurrences.groupBy("topic", "term").count()
     names = (
         top_per_group(holders, ["topic"], "count DESC, term", terms_per_topic)
         .groupBy("topic")

@@ -100,7 +100,9 @@ def delivery_lag(raw: DataFrame) -> DataFrame:
     return classes.join(medians, ["app", "odate"], "left")
 
 
-def approx_lag_quantiles(raw: DataFrame, percentiles: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
+def approx_lag_quantiles(
+    raw: DataFrame, percentiles: Sequence[int] = (50, 90, 95, 99)
+) -> DataFrame:
     """Estimated percentiles of each app's non-negative lags, from one pass and small summaries."""
     shares = listed(f"{percentile / 100}D" for percentile in percentiles)
     estimates = f"percentile_approx(double(delay), array({shares}), {_QUANTILE_ACCURACY})"

@@ -127,8 +127,10 @@ def person_sketches(reviews: DataFrame) -> DataFrame:
 
 def approx_distinct_persons(sketches: DataFrame) -> DataFrame:
     """From `person_sketches` alone, each app's estimated persons on and up to each load date."""
-    so_far = "hll_union_agg(sketch) OVER (PARTITION BY app ORDER BY odate)"
+    so_far = named(so_far="hll_union_agg(sketch) OVER (PARTITION BY app ORDER BY odate)")
+    # Only after a union is a sketch's estimate independent of the order in which it was filled.
     estimates = named(
-        persons_day="hll_sketch_estimate(sketch)", persons_to_date=f"hll_sketch_estimate({so_far})"
+        persons_day="hll_sketch_estimate(hll_union(sketch, sketch))",
+        persons_to_date="hll_sketch_estimate(hll_union(so_far, so_far))",
     )
-    return sketches.select("app", "odate", "row_count", *estimates)
+    return sketches.select("*", *so_far).select("app", "odate", "row_count", *estimates)

@@ -15,8 +15,10 @@ def decimal_value(text: Expr) -> Expr:
 
 def canonical_decimal(text: Expr) -> Expr:
     """One spelling for all plain decimals of the same value, however many digits they have."""
+    # Captures the sign unless the number is zero, the whole part and the fraction without padding.
     parts = r"\A(?:(-)(?=.*[1-9])|[+-]?)0*+([0-9]*+)\.?([0-9]*[1-9])?0*\z"
-    return f"IF({is_plain_decimal(text)}, regexp_replace(trim({text}), r'{parts}', '$1$2.$3'), NULL)"
+    spelling = f"regexp_replace(trim({text}), r'{parts}', '$1$2.$3')"
+    return f"IF({is_plain_decimal(text)}, {spelling}, NULL)"
 
 
 def lenient_int(text: Expr) -> Expr:

@@ -15,12 +15,12 @@ _SEGMENT = f"coalesce(segmento, {segment_of_app('app', otherwise=repr('NA'))})"
 
 def _tidy_history() -> str:
     reviews = f"transform(array_compact(historical_data), old -> {ranked(review_in('old'))})"
-    entries = f"transform({sorted_distinct(reviews)}, old -> {snapshot(review_in('old'), _SEGMENT)})"
-    return f"coalesce({entries}, array())"
+    entry = snapshot(review_in("old"), _SEGMENT)
+    return f"coalesce(transform({sorted_distinct(reviews)}, old -> {entry}), array())"
 
 
 def repaired(silver: DataFrame) -> DataFrame:
-    """The rows with an id, each with a segment and a history that is ordered and free of repeats."""
+    """The rows with an id, each with a segment and an ordered history without repeats."""
     repairs = {"segmento": F.expr(_SEGMENT), "historical_data": F.expr(_tidy_history())}
     return silver.where("id IS NOT NULL").withColumns(repairs)
 

@@ -1,29 +1,58 @@
 """Validation of any dated table as it stands, without merging or filling."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from cupel.concurrency import together
 from cupel.operators.validation import REVIEW_RULES, Rules, run_checks, with_reasons
 from cupel.sources.dated_table import DatedTable
-from cupel.sources.scratch import cached
 
 _log = logging.getLogger(__name__)
 
 
-def validate_and_split(
-    rows: DataFrame, valid: DatedTable, invalid: DatedTable, rules: Rules = REVIEW_RULES
-) -> DataFrame:
-    """Write each row to one of two tables with its `reasons`, and return each date's checks.
+class Split(NamedTuple):
+    """The two stored tables, and the check results of each date that was written."""
 
-    The dates of `rows` are replaced in both tables. Failed checks are logged and stop nothing.
+    valid: DatedTable
+    invalid: DatedTable
+    checks: DataFrame
+
+
+def validate_and_split(rows: DataFrame, path: str, rules: Rules = REVIEW_RULES) -> Split:
+    """Write each row with its `reasons` to the folder `zone=valid` or `zone=invalid` in `path`.
+
+    One write fills both folders and replaces the dates of `rows` in them. Failed checks are
+    logged and stop nothing.
     """
-    per_date = [valid.date_column]
-    with cached(with_reasons(rows, rules, per_date)) as judged:
-        checks = run_checks(judged, rules, per_date).toArrow()
-        for check in checks.to_pylist():
-            _log.info("%s: %d %s", check[valid.date_column], check["code"], check["message"])
-        dates = set(checks[valid.date_column].to_pylist())
-        invalid.replace(invalid.clustered(judged.where("size(reasons) > 0")), dates)
-        valid.replace(judged.where("size(reasons) = 0"), dates)
-    return rows.sparkSession.createDataFrame(checks)
+    if not path.strip():
+        raise ValueError("The target path must not be empty")
+    spark = rows.sparkSession
+    judged = with_reasons(rows, rules, within=["odate"])
+    routed = judged.selectExpr("*", "IF(size(reasons) = 0, 'valid', 'invalid') AS zone")
+    tables = {
+        zone: DatedTable(spark, f"{path}/zone={zone}", judged.schema)
+        for zone in ("valid", "invalid")
+    }
+    emptied = _dates_left_empty(routed, tables)
+    writer = routed.write.option("partitionOverwriteMode", "dynamic").partitionBy("zone", "odate")
+    checks, _ = together(
+        spark,
+        run_checks(rows, rules, within=["odate"]).toArrow,
+        lambda: writer.parquet(path, mode="overwrite", compression="snappy"),
+    )
+    for zone, load_date in emptied:
+        tables[zone].clear([load_date])
+    for check in checks.to_pylist():
+        _log.info("%(odate)s %(check_name)s: %(code)d %(message)s", check)
+    return Split(**tables, checks=spark.createDataFrame(checks))
+
+
+def _dates_left_empty(routed: DataFrame, tables: dict[str, DatedTable]) -> set[tuple[str, str]]:
+    """The stored zones and dates whose rows now all go to the other zone."""
+    stored = {(zone, day) for zone, table in tables.items() for day in table.stored_dates()}
+    if not stored:
+        return set()
+    written = set(map(tuple, routed.select("zone", "odate").distinct().collect()))
+    return {(zone, day) for zone in tables for _, day in written} & (stored - written)

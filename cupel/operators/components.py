@@ -64,6 +64,7 @@ def _contract_in_tasks(links: DataFrame) -> DataFrame:
     def as_stars(frames: list[pd.DataFrame]) -> pd.DataFrame:
         codes, names = pd.factorize(pd.concat(frames).to_numpy().ravel(), sort=True)
         ends, root = codes.reshape(-1, 2), np.arange(len(names))
+        # Hook the larger end of each link to the smaller, then point every node at its root.
         while len(ends := ends[ends[:, 0] != ends[:, 1]]):
             np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
             while (root[root] != root).any():
@@ -72,7 +73,7 @@ def _contract_in_tasks(links: DataFrame) -> DataFrame:
         leaves = np.flatnonzero(root != np.arange(len(names)))
         return pd.DataFrame({"node": names[leaves], "root": names[root[leaves]]})
 
-    def contract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def in_chunks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
         for frame in frames:
             held.append(frame)
@@ -82,4 +83,4 @@ def _contract_in_tasks(links: DataFrame) -> DataFrame:
         if held:
             yield as_stars(held)
 
-    return links.mapInPandas(contract, links.schema)
+    return links.mapInPandas(in_chunks, links.schema)

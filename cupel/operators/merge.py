@@ -128,22 +128,13 @@ def _enrich(
     earlier = "filter(versions, version -> version.since < odate).review"
     old = review_in("old")
     changed = f"filter(earlier, old -> {differs(THIS_ROW, old)})"
-    donor = review_in("try_element_at(earlier, -1)")
+    history = f"coalesce(transform({changed}, old -> {snapshot(old, 'segmento')}), array())"
+    fields = filled(THIS_ROW, review_in("try_element_at(earlier, -1)")) if fill_gaps else THIS_ROW
     return joined.withColumn("earlier", F.expr(earlier)).select(
-        "odate",
-        "id",
-        *named(**(filled(THIS_ROW, donor) if fill_gaps else THIS_ROW)),
-        "segmento",
-        *named(
-            historical_data=(
-                f"coalesce(transform({changed}, old -> {snapshot(old, 'segmento')}), array())"
-            )
-        ),
-        "deliveries",
+        "odate", "id", *named(**fields), "segmento", *named(historical_data=history), "deliveries"
     )
 
 
 def _unidentified(batch: DataFrame) -> DataFrame:
-    return batch.where("id IS NULL").select(
-        "odate", "id", *REVIEW_FIELDS, "segmento", *named(historical_data="array()", deliveries="1L")
-    )
+    unmerged = named(historical_data="array()", deliveries="1L")
+    return batch.where("id IS NULL").select("odate", "id", *REVIEW_FIELDS, "segmento", *unmerged)

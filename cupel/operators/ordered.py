@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.expressions import Expr, listed, literal, named, struct
+from cupel.functions.expressions import Expr, bind, listed, literal, named, struct
 
 ROWS_PER_SLICE = 20_000
 
@@ -83,8 +83,8 @@ def slice_groups(
 def _count_not_above(sorted_array: Expr, length: int, value: Expr) -> Expr:
     """How many entries of a constant sorted array are at most `value`, by binary search."""
     steps = listed(str(1 << bit) for bit in reversed(range(length.bit_length())))
-    advance = f"IF(get({sorted_array}, passed + step - 1) <= {value}, passed + step, passed)"
-    return f"aggregate(array({steps}), 0, (passed, step) -> {advance})"
+    advance = f"IF(get({sorted_array}, passed + step - 1) <= sought, passed + step, passed)"
+    return bind("sought", value, f"aggregate(array({steps}), 0, (passed, step) -> {advance})")
 
 
 def scan(

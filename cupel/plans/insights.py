@@ -219,9 +219,11 @@ COMPLAINT_TERMS_SQL = f"""
         FROM reviews GROUP BY app
     )
     SELECT app, (row_number() OVER (
-               PARTITION BY app ORDER BY (complaints + 1) / (praises + 1) DESC, complaints DESC, term
+               PARTITION BY app
+               ORDER BY (complaints + 1) / (praises + 1) DESC, complaints DESC, term
            ))::INT AS position,
-           term, complaints, praises, ((complaints + 1) / (c + 2)) / ((praises + 1) / (p + 2)) AS lift
+           term, complaints, praises,
+           ((complaints + 1) / (c + 2)) / ((praises + 1) / (p + 2)) AS lift
     FROM words JOIN totals USING (app) QUALIFY position <= 20"""
 
 
@@ -233,10 +235,11 @@ def comment_topics(spark: SparkSession, folder: str) -> DataFrame:
 def predict_rating_from_comment(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw review with the rating that a model learned from silver reads from its comment."""
     silver = read_table(spark, folder, "silver_reviews", spread=True)
-    raw = read_table(spark, folder, "bronze_reviews", spread=True).select("id", "odate", "comment", "rating")
+    raw = read_table(spark, folder, "bronze_reviews", spread=True)
+    incoming = raw.select("id", "odate", "comment", "rating").dropna(subset=["id", "comment"])
     model_path = scratch_path(spark, "rating-model")
     rating_model.train_rating_model(silver, model_path)
-    scored = rating_model.predict_ratings(raw.dropna(subset=["id", "comment"]), model_path)
+    scored = rating_model.predict_ratings(incoming, model_path)
     predictions = materialize(scored, "predictions")
     rating_model.report_rating_error(predictions, silver)
     return predictions

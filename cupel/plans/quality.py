@@ -1,23 +1,21 @@
 """Checks and profiles of the raw zone and of quarantine."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, StringType
 
 from cupel import schemas
 from cupel.analytics import deliveries, raw_quality
 from cupel.jobs import split
 from cupel.operators.validation import run_checks
 from cupel.plans import sql
-from cupel.plans.sandbox import new_table
 from cupel.schemas import CRITICAL_FIELDS, REVIEW_FIELDS
+from cupel.sources.scratch import scratch_path
 from cupel.sources.tables import read_table
 
 
 def validate_and_split(spark: SparkSession, folder: str) -> DataFrame:
     """Write the raw rows to a valid and an invalid folder and read both back, with reasons."""
-    schema = schemas.extended(schemas.BRONZE, reasons=ArrayType(StringType()))
-    valid, invalid = new_table(spark, schema), new_table(spark, schema)
-    split.validate_and_split(read_table(spark, folder, "bronze_reviews", spread=True), valid, invalid)
+    raw = read_table(spark, folder, "bronze_reviews")
+    valid, invalid, _ = split.validate_and_split(raw, scratch_path(spark, "split"))
     columns = ("odate", "id", *REVIEW_FIELDS, "reasons")
     accepted = valid.read().selectExpr("'valid' AS zone", *columns)
     return accepted.unionByName(invalid.read().selectExpr("'invalid' AS zone", *columns))
@@ -42,8 +40,9 @@ QUALITY_CHECKS_SQL = f"""
     WITH dates AS (
         SELECT odate, count(*) AS total_records, count(DISTINCT id) FILTER (copies > 1) AS repeated,
                {sql.each("count(*) - count({})", CRITICAL_FIELDS, " + ")} AS null_values,
-               concat_ws(',', {sql.each("'{}=' || nullif(count(*) - count({}), 0)", CRITICAL_FIELDS)})
-                   AS per_column,
+               concat_ws(
+                   ',', {sql.each("'{}=' || nullif(count(*) - count({}), 0)", CRITICAL_FIELDS)}
+               ) AS per_column,
                count(*) - count(TRY_CAST(trunc(rating) AS INTEGER)) AS non_numeric
         FROM (SELECT *, count(*) OVER (PARTITION BY odate, id) AS copies FROM bronze_reviews)
         GROUP BY odate

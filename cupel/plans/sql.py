@@ -21,8 +21,8 @@ LATEST_FIRST = each("{} DESC NULLS LAST", ("timestamp", *REVIEW_FIELDS))
 def fold(text: str) -> str:
     """Upper-case ASCII. DuckDB has no NFKD, so only common compatibility characters are covered."""
     spelled = f"translate(strip_accents({text}), 'ªºøØ‘’“”–ＡＰ\u00a0', 'aooO''''\"\"-AP ')"
-    longer = {"ß": "ss", "æ": "ae", "Æ": "AE", "œ": "oe", "Œ": "OE", "—": "--", "…": "...", "ﬁ": "fi"}
-    for character, spelling in longer.items():
+    ligatures = {"ß": "ss", "æ": "ae", "Æ": "AE", "œ": "oe", "Œ": "OE", "ﬁ": "fi"}
+    for character, spelling in (ligatures | {"—": "--", "…": "..."}).items():
         spelled = f"replace({spelled}, '{character}', '{spelling}')"
     return rf"upper(regexp_replace({spelled}, '[^\x00-\x7f]', '', 'g'))"
 

@@ -411,7 +411,8 @@ def report_json(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's check results as a JSON document, and as that document parses back."""
     checked = read_table(spark, folder, "job_runs").where("validation_results IS NOT NULL")
     parsed = parse_document("document", schemas.VALIDATION_RESULTS)
-    return checked.select("run_id", *named(document=to_document("validation_results"), parsed=parsed))
+    both_ways = named(document=to_document("validation_results"), parsed=parsed)
+    return checked.select("run_id", *both_ways)
 
 
 REPORT_JSON_SQL = """

@@ -83,13 +83,18 @@ class DatedTable:
         earlier rows. A date in `dates` that gets no rows is left empty.
         """
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        stored = self._date_folders()
-        emptied = stored.keys() & dates
+        emptied = set(self.stored_dates()).intersection(dates)
         if emptied:
             emptied -= set(self.dates_in(rows))
         writer.mode("overwrite").parquet(self.path)
-        for day in emptied:
-            no_rows = empty_table(self.spark, self.schema).drop(self.date_column)
+        if emptied:
+            self.clear(emptied)
+
+    def clear(self, dates: Iterable[str]) -> None:
+        """Replace some dates by no rows."""
+        stored = self._date_folders()
+        no_rows = empty_table(self.spark, self.schema).drop(self.date_column)
+        for day in stored.keys() & dates:
             no_rows.write.parquet(stored[day], mode="overwrite", compression=self.compression)
 
     def save(self, rows: DataFrame, load_date: str) -> None:

@@ -1,17 +1,35 @@
-"""Arranging rows before a partitioned write."""
+"""Arranging rows before a partitioned write, so that it leaves few, evenly sized files."""
 
 from pyspark.sql import DataFrame
 
-_SMALL_INPUT_BYTES = 16 * 1024 * 1024
+_MEGABYTE = 1024 * 1024
+_SMALL_INPUT_BYTES = 16 * _MEGABYTE
+_MIN_BYTES_PER_TASK = 2 * _MEGABYTE
+_MAX_BYTES_PER_TASK = 512 * _MEGABYTE
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
 
 
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
-    """Group rows by their partition columns, so that each folder gets few, evenly sized files.
+    """Shuffle rows by their partition columns.
 
     Spark splits large groups and merges small ones. It would merge a small input into one task
     that creates all the folders one after the other, so such an input is dealt to all cores.
     """
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimated_bytes <= _SMALL_INPUT_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+    if _estimated_bytes(rows) <= _SMALL_INPUT_BYTES:
+        return rows.repartition(_cores(rows), *columns)
     return rows.hint("rebalance", *columns)
+
+
+def compacted(cached_rows: DataFrame) -> DataFrame:
+    """Merge the small partitions of a cache without a shuffle, which Spark doesn't do by itself."""
+    size = _estimated_bytes(cached_rows)
+    busy_cores = min(_cores(cached_rows), size // _MIN_BYTES_PER_TASK)
+    tasks = max(1, busy_cores, size // _MAX_BYTES_PER_TASK)
+    return cached_rows.coalesce(min(tasks, 2**31 - 1))

@@ -19,7 +19,6 @@ def shared_root(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="cupel-")
-    if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
 

@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 
 from cupel.sources.files import Folder
 
+_MIN_ROWS_PER_FILE = 20_000
+
 
 def file_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int
@@ -20,7 +22,8 @@ def file_stream(
 def replay_as_stream(table: DataFrame, path: str, batches: int) -> DataFrame:
     """Write a table to the new folder `path` and stream it back in about that many batches."""
     spark = table.sparkSession
-    rows_per_file = max(1, math.ceil(table.count() / batches))
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    rows_per_batch = max(1, math.ceil(table.count() / batches))
+    readers = min(spark.sparkContext.defaultParallelism, rows_per_batch // _MIN_ROWS_PER_FILE + 1)
+    table.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / readers)).parquet(path)
     files = Folder(spark, path).count("*.parquet")
     return file_stream(spark, path, table.schema, max(1, math.ceil(files / batches)))

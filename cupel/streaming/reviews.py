@@ -1,7 +1,6 @@
 """Streams of raw reviews: routing, de-duplication, enrichment and current state."""
 
-import logging
-
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,8 +31,6 @@ _ACCOUNT_AND_DEVICE = ("customer_id", "app_version", "os_version", "os")
 # Versions of a review are ranked by these columns, with nulls lowest.
 _VERSION_ORDER = ("timestamp", "odate", "cpf", "app", "rating", "comment")
 
-_log = logging.getLogger(__name__)
-
 
 def _raw_columns(*names: str) -> StructType:
     return StructType([BRONZE[name] for name in names])
@@ -45,16 +42,24 @@ def zones_table(spark: SparkSession, path: str) -> BatchedTable:
     return BatchedTable(spark, path, schema, ["zone", "odate"])
 
 
+def batch_counts_table(zones: BatchedTable) -> BatchedTable:
+    """The log of each batch's valid and invalid rows that `route_to_zones` keeps beside them."""
+    schema = record(batch_id=LongType(), valid_count=LongType(), invalid_count=LongType())
+    return BatchedTable(zones.spark, f"{zones.path}/_log/counts", schema)
+
+
 def route_to_zones(
     raw: DataFrame, target: BatchedTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Standardize each row and append it to its zone, logging both counts of every batch."""
+    is_valid = "zone = 'silver'"
+    counts = named(valid_count=f"count_if({is_valid})", invalid_count=f"count_if(NOT {is_valid})")
 
     def append(rows: DataFrame, batch_id: int) -> None:
-        counts = Observation()
-        tally = named(valid="count_if(zone = 'silver')", invalid="count_if(zone <> 'silver')")
-        target.append(rows.observe(counts, *tally), batch_id)
-        _log.info("Batch %d: %d valid, %d invalid", batch_id, *counts.get.values())
+        written = Observation()
+        target.append(rows.observe(written, *counts), batch_id)
+        entry = pa.Table.from_pylist([{"batch_id": batch_id, **written.get}])
+        batch_counts_table(target).append(target.spark.createDataFrame(entry), batch_id)
 
     return for_each_batch(as_batch(raw).withColumn("zone", F.expr(ZONE)), append, checkpoint, every)
 
@@ -119,7 +124,9 @@ def attach_history(
     )
 
     def append(rows: DataFrame, batch_id: int) -> None:
-        enriched = lookup(rows, persons, ["cpf"]).select("id", "odate", "cpf", *columns)
+        # A small batch's persons are broadcast here, so the large table is scanned, not shuffled.
+        present = persons.join(rows.select("cpf").distinct(), "cpf", "semi")
+        enriched = lookup(rows, present, ["cpf"]).select("id", "odate", "cpf", *columns)
         target.append(enriched, batch_id)
 
     needed = raw.select("id", "odate", "cpf", *_ACCOUNT_AND_DEVICE)

@@ -4,7 +4,6 @@ Everything here, the malformed text included, is made up for the tests.
 """
 
 import json
-import math
 from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
@@ -29,8 +28,12 @@ TIMES = [
 COMMENTS = ["Ótimo app"] * 5 + ["otimo app", "ótimo", "zero", "Não abre — ﬁm…", "😡", "", " \t\n"]
 FOLDED = ["OTIMO APP", "OTIMO", "NAO ABRE -- FIM...", "TRAVA TRAVA MUITO", "MUITO LENTO", "", "OK"]
 RATINGS = [1.0, 1.0, 1.5, 2.0, 3.0, 4.7, 5.0, 5.0, 10.0, -1.0, 0.0]
-NUMBERS = ["1.0", "1", "2", "1.5", "4.5", "5.0", "5.0", "5", " 5 ", "05.", "+3", "-2.6", ".9", "10.0"]
+NUMBERS = [
+    *("1.0", "1", "2", "1.5", "4.5", "5.0", "5.0", "5"),
+    *(" 5 ", "05.", "+3", "-2.6", ".9", "10.0"),
+]
 NOT_NUMBERS = ["", ".", "NaN", "4,5", "2e1", "five", "٥", "5\n", "2147483648", "-2147483648.5"]
+STORED_DATES = ["20250203", "20250209", "20250230", "20250310", "20250401", "20250405"]
 SEGMENT_LISTS = [None, [], [None], ["pj", "pf", "pj"], ["", "pf", None], ["UNKNOWN_CLIENT"]]
 PAYLOADS = [
     *(None, "", " ", "{}", " {}\n", "[]", "null", "7", '"text"', "{", '{"a": 1} x', "{}{}"),
@@ -60,7 +63,7 @@ class _Draw(Random):
     def history(self, earlier: list[dict]) -> list | None:
         sources = [*earlier, self.review(0.3), None]
         entries = [self.choice(sources) for _ in range(self.randrange(5))]
-        snapshots = [entry and {name: entry.get(name) for name in SNAPSHOT.names} for entry in entries]
+        snapshots = [entry and {f: entry.get(f) for f in SNAPSHOT.names} for entry in entries]
         return self.maybe([snapshots])
 
 
@@ -91,7 +94,7 @@ def _zone(draw: _Draw, count: int, null_share: float) -> list[dict]:
         if same_person and draw.random() < 0.4:
             row = draw.choice(same_person) | draw.choice([{}, {"rating": row["rating"]}])
         row |= {
-            "odate": draw.choice(["20250203", "20250209", "20250230", "20250310", "20250401", "20250405"]),
+            "odate": draw.choice(STORED_DATES),
             "segmento": draw.maybe(["pf", "pj"], 0.3),
             "historical_data": draw.history(same_person),
         }
@@ -121,7 +124,7 @@ def _legacy(draw: _Draw) -> list[dict]:
 
 def _files(draw: _Draw) -> list[dict]:
     apps = ["a_pf", "a%20b_pj", "a+b_pf", "cr%C3%A9dito_pj", "bad%zz_pf", "bad%C3_pf", "x_PF", ""]
-    dates = ["odate=20250201", "odate=20250408", "odate=20250230", "odate=2025-04-01", "odate=", "x"]
+    dates = [f"odate={d}" for d in ("20250201", "20250408", "20250230", "2025-04-01", "")] + ["x"]
     names = ["{}.parquet", "_{}.parquet", ".{}.parquet.crc", "deep/{}.parquet", "odate=20250301/{}"]
     paths = ["odate=20250201/first.parquet", "a_pf/odate=20250201", "b_pf/odate=20250201/c.parquet"]
     paths += [
@@ -198,10 +201,11 @@ def _report(draw: _Draw) -> str:
         "validation_results": [{"duplicate_check": {"code": code}} for code in (409, "409", {})],
         "type_client": ["PF,PJ", ""],
         "total_processing_time": ["3.25 min", "3.2 min", "3.25 min\n"],
-        "_ts": [{"start_ts": text} for text in (str(CLOCK_CHANGE), "2025-02-30 10:00:00", TIMES[0])],
+        "_ts": [{"start_ts": t} for t in (str(CLOCK_CHANGE), "2025-02-30 10:00:00", TIMES[0])],
     }
     keys = draw.sample(sorted(choices), 8)
-    return json.dumps({key: draw.maybe(choices[key]) for key in keys}, indent=draw.choice([None, 1]))
+    report = {key: draw.maybe(choices[key]) for key in keys}
+    return json.dumps(report, indent=draw.choice([None, 1]))
 
 
 def _messages(draw: _Draw) -> list[dict]:

@@ -31,7 +31,8 @@ def raw(**changes) -> dict:
 def published(**changes) -> dict:
     """What `raw()` looks like in silver, loaded a month earlier."""
     content = {"rating": "5.0", "timestamp": "2025-04-01T10:00:00", "comment": "OTIMO"}
-    return _REVIEW | content | {"segmento": "pf", "historical_data": [], "odate": "20250301"} | changes
+    load = {"segmento": "pf", "historical_data": [], "odate": "20250301"}
+    return _REVIEW | content | load | changes
 
 
 def arrow_table(rows: Iterable[dict], schema: StructType) -> pa.Table:

@@ -43,7 +43,7 @@ def test_query_writes_its_result(spark, small_tables, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 20
 
 
-@pytest.mark.parametrize("options", [[], ["--env", "test"], ["--env", "pre", "--run-date", "today"]])
+@pytest.mark.parametrize("options", [[], ["--env", "test"], ["--env", "pre", "--run-date", "now"]])
 def test_bad_arguments_end_with_a_usage_error(root, options):
     with pytest.raises(SystemExit, match="2"):
         main(["daily", "--lake", root, *options])

@@ -87,10 +87,12 @@ def test_heavy_hitters_are_all_found_and_light_persons_are_not(spark, tables):
     counts = Counter(row["cpf"] for row in exact(PERSON_ROWS, tables))
     total = counts.total()
     found = rows_of(insights.heavy_hitter_persons(spark, tables))
-    assert {cpf for cpf, rows in counts.items() if rows >= 0.002 * total} <= set(grouped(found, "cpf"))
+    heavy = {cpf for cpf, rows in counts.items() if rows >= 0.002 * total}
+    assert heavy <= {row["cpf"] for row in found}
     for row in found:
         assert row["total_rows"] == total
-        assert counts[row["cpf"]] >= 0.001 * total >= abs(row["estimated_rows"] - counts[row["cpf"]])
+        assert counts[row["cpf"]] >= 0.001 * total
+        assert abs(row["estimated_rows"] - counts[row["cpf"]]) <= 0.001 * total
 
 
 def test_a_sample_holds_a_tenth_of_the_persons_with_all_their_rows(spark, tables):
@@ -133,7 +135,8 @@ def test_comments_without_terms_have_no_topic(spark):
 
 
 def test_predicted_ratings_beat_the_mean_on_unseen_reviews(spark, medium_tables):
-    learned = exact(f"SELECT id, {sql.number('rating')} AS stars FROM silver_reviews", medium_tables)
+    stars = sql.number("rating")
+    learned = exact(f"SELECT id, {stars} AS stars FROM silver_reviews", medium_tables)
     mean_rating = mean(row["stars"] for row in learned if 1 <= (row["stars"] or 0) <= 5)
     seen = {row["id"] for row in learned}
     rows = rows_of(insights.predict_rating_from_comment(spark, medium_tables))
@@ -144,7 +147,7 @@ def test_predicted_ratings_beat_the_mean_on_unseen_reviews(spark, medium_tables)
 
 
 def test_predictions_ignore_case_and_accents_and_cover_unknown_words(spark, tmp_path):
-    history = silver(spark, *[published(), published(rating="1", comment="PESSIMO")] * 3, published())
+    history = silver(spark, *[published()] * 4, *[published(rating="1", comment="PESSIMO")] * 3)
     rating_model.train_rating_model(history, str(tmp_path / "model"))
     texts = ["Péssimo!", "pessimo", "ótimo", "", "😡 unheard"]
     incoming = bronze(spark, *(raw(id="new", comment=text, rating=1.0) for text in texts), raw())

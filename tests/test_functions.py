@@ -29,7 +29,8 @@ def check(spark, expression: str, cases: dict) -> None:
 
 def folded_in_python(text: str) -> str:
     text = unicodedata.normalize("NFKD", text).upper()
-    for signs, spelling in zip(["Æ", "Œ", "Ø", "‘’", "“”", "–", "—"], """AE OE O ' " - --""".split()):
+    spellings = {"Æ": "AE", "Œ": "OE", "Ø": "O", "‘’": "'", "“”": '"', "–": "-", "—": "--"}
+    for signs, spelling in spellings.items():
         text = re.sub(f"[{signs}]", spelling, text)
     return text.encode("ascii", "ignore").decode()
 
@@ -71,10 +72,10 @@ def test_transliteration_spells_out_what_folding_drops(spark):
 
 
 def test_lenient_int(spark):
-    readable = {"5": 5, "5.0": 5, " 5 ": 5, "05": 5, "5.": 5, "+3": 3, "-2.6": -2, ".9": 0, "-.9": 0}
+    plain = {"5": 5, "5.0": 5, " 5 ": 5, "05": 5, "5.": 5, "+3": 3, "-2.6": -2, ".9": 0, "-.9": 0}
     limits = {"2147483647.99999999999": 2**31 - 1, "-2147483648.9": -(2**31), "0" * 40 + "7": 7}
     unreadable = [None, "", ".", "-", "NaN", "4,5", "1e2", "٥", "5\n", "\t5", "2147483648", "1.2.3"]
-    check(spark, numbers.lenient_int("text"), readable | limits | dict.fromkeys(unreadable))
+    check(spark, numbers.lenient_int("text"), plain | limits | dict.fromkeys(unreadable))
 
 
 def test_canonical_decimals_are_equal_exactly_when_their_values_are(spark):

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from cupel.jobs import late_files, load
+from cupel.jobs import load
+from cupel.jobs.late_files import reprocess_late_files
 from cupel.jobs.reports import Labels, failure_reports
 from cupel.sources.dated_table import DatedTable
 from tests.comparison import rows_of
@@ -128,7 +129,7 @@ def test_late_files_rerun_their_date_and_later_ones_only(spark, lake):
 
     lake.bronze.land(bronze(spark, late))
     arrivals = bronze(spark, *on_time, late)
-    report = late_files.reprocess_late_files(lake, "20250401", "20250403", "prod", arrivals=arrivals)
+    report = reprocess_late_files(lake, "20250401", "20250403", "prod", arrivals=arrivals)
 
     assert [tuple(row.values()) for row in rows_of(report.orderBy("odate"))] == [
         ("20250401", 0, False, 1, 1, 0, 0, 0, 0),

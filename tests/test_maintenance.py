@@ -56,8 +56,8 @@ def test_a_stopped_replay_ends_like_an_uninterrupted_one(spark, lake, tmp_path):
     with stopping(DatedTable, "replace"):
         replay.replay_quarantine(lake.silver, lake.quarantine, work)
     for _ in range(2):
-        outcomes = replay.replay_quarantine(lake.silver, lake.quarantine, work)
-        assert sorted(row.outcome for row in outcomes.collect()) == ["kept", "promoted", "superseded"]
+        outcomes = replay.replay_quarantine(lake.silver, lake.quarantine, work).collect()
+        assert sorted(row.outcome for row in outcomes) == ["kept", "promoted", "superseded"]
         assert stored(lake.silver, "id", "os") == [("known", "Android"), ("twice", "Android")]
         assert stored(lake.quarantine, "id", "odate") == [("twice", "20250301")]
 
@@ -80,8 +80,8 @@ def test_dates_can_be_upserted_again_and_in_any_order(spark, awkward_tables, tmp
 def test_no_message_is_filed_twice(spark, awkward_tables, tmp_path):
     incoming = read_table(spark, awkward_tables, "run_messages")
     path = str(tmp_path / "log")
-    for delivery in (incoming.where("message_id < 50"), incoming.where("message_id > 20"), incoming):
-        messages.file_messages(delivery, path)
+    for delivered in ("message_id < 50", "message_id > 20", "true"):
+        messages.file_messages(incoming.where(delivered), path)
     filed = sorted(row.message_id for row in messages.read_filed_messages(spark, path).collect())
     assert filed == sorted({row.message_id for row in incoming.collect()})
 

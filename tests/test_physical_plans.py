@@ -13,7 +13,8 @@ from tests.rows import published, silver
 
 @pytest.fixture
 def executed_plan(settings, capsys):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"})
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({"spark.sql.maxMetadataStringLength": "999"})
 
     def run(rows) -> str:
         rows.collect()

@@ -103,7 +103,7 @@ def test_a_sliced_scan_equals_the_plain_window(spark, everything_is_hot, monkeyp
 
 
 @pytest.mark.parametrize("links_per_task", [3, 1000])
-def test_components_follow_long_chains_and_large_stars(spark, settings, monkeypatch, links_per_task):
+def test_components_follow_long_chains_and_stars(spark, settings, monkeypatch, links_per_task):
     monkeypatch.setattr(components, "LINKS_PER_CONTRACTION", links_per_task)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(links_per_task)})
     names = [f"n{number}" for number in Random(5).sample(range(1000), 200)]

@@ -1,7 +1,5 @@
 """A stream that is stopped after storing a batch, before its checkpoint, must end up the same."""
 
-import logging
-
 import pytest
 
 from cupel.plans import streams
@@ -76,7 +74,8 @@ def test_a_replayed_batch_counts_once(spark, awkward_tables, newest_first, tmp_p
     else:
         inputs = [newest_first("bronze_reviews")]
     if job is reviews.attach_history:
-        inputs.append(read_table(spark, awkward_tables, "silver_reviews").where("odate < '20250401'"))
+        silver = read_table(spark, awkward_tables, "silver_reviews")
+        inputs.append(silver.where("odate < '20250401'"))
     make_target, statement = JOBS[job]
     target, checkpoint = make_target(spark, str(tmp_path / "target")), str(tmp_path / "checkpoint")
 
@@ -102,9 +101,9 @@ def test_the_continuous_load_takes_in_past_dates_and_survives_a_stop(
     assert_matches_sql(loaded, streams.STREAM_BRONZE_TO_SILVER_SQL, awkward_tables)
 
 
-def test_each_batch_logs_its_counts(spark, deliver, tmp_path, caplog):
+def test_each_batch_logs_its_counts(spark, deliver, tmp_path):
     stream = deliver(bronze(spark, raw(), raw(), raw(id=None)), bronze(spark, raw(app="other")))
     target = reviews.zones_table(spark, str(tmp_path / "zones"))
-    with caplog.at_level(logging.INFO, reviews.__name__):
-        reviews.route_to_zones(stream, target, str(tmp_path / "checkpoint")).awaitTermination()
-    assert caplog.messages == ["Batch 0: 2 valid, 1 invalid", "Batch 1: 0 valid, 0 invalid"]
+    reviews.route_to_zones(stream, target, str(tmp_path / "checkpoint")).awaitTermination()
+    counts = reviews.batch_counts_table(target).read().collect()
+    assert sorted(map(tuple, counts)) == [(0, 2, 1), (1, 0, 0)]

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql.types import DoubleType, IntegerType
 
+from cupel.jobs.split import validate_and_split
 from cupel.operators.conform import conform, with_defaults
 from cupel.operators.validation import Rules, run_checks, with_reasons
 from cupel.schemas import record
@@ -43,6 +44,17 @@ def test_rules_apply_to_any_table(spark):
     assert codes(rows, rules) == [409, 400, 400]
 
 
+def test_a_rerun_of_the_split_leaves_no_stale_reject(spark, tmp_path):
+    faulty = bronze(spark, raw(), raw(), raw(odate="20250402", cpf=None))
+    first = validate_and_split(faulty, str(tmp_path))
+    assert sorted(check["code"] for check in rows_of(first.checks)) == [200] * 4 + [400, 409]
+    assert (first.valid.read().count(), first.invalid.read().count()) == (0, 3)
+
+    valid, invalid, _ = validate_and_split(bronze(spark, raw()), str(tmp_path))
+    assert [row["odate"] for row in rows_of(valid.read())] == ["20250401"]
+    assert [row["reasons"] for row in rows_of(invalid.read())] == [["null_cpf"]]
+
+
 def test_conforming_casts_reorders_and_drops(spark):
     schema = record("votes_count", rating=IntegerType(), age=IntegerType(), id=DoubleType())
     rows = conform(bronze(spark, raw(rating=4.7, age="forty")), schema)
