@@ -41,6 +41,12 @@ def _entry(texts: Iterable[str], index: Expr) -> Expr:
     return rf"get(split({tab_separated}, r'\t'), {index})"
 
 
+def _blocks_of(characters: Iterable[str]) -> str:
+    """A short regex class with the blocks of 256 code points that hold any of the characters."""
+    blocks = sorted({ord(character) >> 8 for character in characters})
+    return "[" + "".join(rf"\x{{{block:x}00}}-\x{{{block:x}ff}}" for block in blocks) + "]"
+
+
 def fold_ascii(text: Expr, spellings: Mapping[str, str] | None = None) -> Expr:
     """The text in upper-case ASCII: `Ótima ação — 5º` becomes `OTIMA ACAO -- 5O`.
 
@@ -57,7 +63,8 @@ def fold_ascii(text: Expr, spellings: Mapping[str, str] | None = None) -> Expr:
     if spellings:
         by_code_point = (spellings.get(chr(point), "") for point in range(ord(max(spellings)) + 1))
         spelling = f"coalesce({spelling}, {_entry(by_code_point, 'ascii(piece)')})"
-    pieces = rf"regexp_extract_all({_translate('latin', one_to_one)}, r'\p{{ASCII}}+|(?s).', 0)"
+    kept = rf"r'\p{{ASCII}}+|{_blocks_of([*one_to_many, *(spellings or ())])}'"
+    pieces = f"regexp_extract_all({_translate('latin', one_to_one)}, {kept}, 0)"
     spelled = f"transform({pieces}, piece -> IF(ascii(piece) < 128, piece, {spelling}))"
     folded = f"IF(octet_length(latin) = length(latin), latin, array_join({spelled}, ''))"
     return bind("latin", _translate(text, latin), folded)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from cupel.functions.expressions import all_present, named
-from cupel.functions.reviews import THIS_ROW, filled, ranked, review_in
+from cupel.functions.expressions import all_present, named, struct
+from cupel.functions.reviews import THIS_ROW, filled, review_in
 from cupel.operators.joins import lookup
-from cupel.schemas import SILVER, extended
+from cupel.operators.merge import donors_for
+from cupel.schemas import REVIEW_FIELDS, SILVER, extended
 from cupel.sources.dated_table import DatedTable
 from cupel.sources.files import Folder, escape_glob
 
@@ -20,7 +21,7 @@ def replay_outcomes(quarantine: DataFrame, silver: DataFrame) -> DataFrame:
     latest published review fills all its gaps, and the row shows the filled values. Else `kept`.
     """
     published = silver.groupBy("id").agg(*named(published_odate="max(odate)"))
-    donors = silver.groupBy("cpf").agg(*named(donor=f"max({ranked(THIS_ROW)})"))
+    donors = donors_for(quarantine, silver).select("cpf", *named(donor=struct(*REVIEW_FIELDS)))
     completed = filled(THIS_ROW, review_in("donor"))
     outcome = f"""CASE
         WHEN published_odate >= odate THEN 'superseded'

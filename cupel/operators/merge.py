@@ -4,6 +4,8 @@ History is reduced to one row per person, holding that person's distinct reviews
 the batch. The join therefore yields one row per incoming review rather than one per pair.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +15,12 @@ from cupel.functions.expressions import Expr, all_present, bind, named, struct
 from cupel.functions.reviews import THIS_ROW, differs, filled, ranked, review_in, snapshot
 from cupel.operators.joins import hot_keys, lookup, salted_join
 from cupel.operators.ranking import latest_per_key
+from cupel.operators.validation import incomplete_rows
 from cupel.schemas import RECENCY_ORDER, REVIEW_FIELDS
 
-# A person with more incoming rows than this is spread over several tasks.
-ROWS_PER_BUCKET = 5_000
+# A person with more incoming rows than this is spread over several tasks. It is low because each
+# of those rows gets a copy of the person's history, which tends to be long as well.
+ROWS_PER_BUCKET = 100
 
 MERGED_COLUMNS = ("id", *REVIEW_FIELDS, "segmento", "historical_data")
 
@@ -30,9 +34,14 @@ def latest_deliveries(batch: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["odate", "id"], RECENCY_ORDER, deliveries="count(*)")
 
 
-def latest_reviews(history: DataFrame, *per: str) -> DataFrame:
-    """Each person's latest review, which is all of history that filling gaps depends on."""
-    return latest_per_key(history.select(*per, *REVIEW_FIELDS), ["cpf", *per], RECENCY_ORDER)
+def donors_for(rows: DataFrame, history: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """All of history that filling `rows` needs: the latest review of each person with a gap.
+
+    With `per=["odate"]`, it is the latest of each load date.
+    """
+    in_need = incomplete_rows(rows).select("cpf").distinct()
+    reviews = lookup(history.select(*per, *REVIEW_FIELDS), in_need, ["cpf"], "semi")
+    return latest_per_key(reviews, ["cpf", *per], RECENCY_ORDER)
 
 
 def merge_with_history(

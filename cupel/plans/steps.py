@@ -16,7 +16,7 @@ from cupel.functions.times import format_load_date, parse_load_date
 from cupel.jobs.load import publish
 from cupel.operators import validation
 from cupel.operators.conform import with_defaults
-from cupel.operators.merge import latest_reviews, merge_with_history
+from cupel.operators.merge import donors_for, merge_with_history
 from cupel.operators.standardize import as_batch, standardize
 from cupel.plans import sql
 from cupel.plans.history import HISTORY_SIZE_PROFILE_SQL
@@ -225,9 +225,9 @@ SNAPSHOT_STRUCT_SQL = f"""
 
 def merge_survivor(spark: SparkSession, folder: str) -> DataFrame:
     """Each incoming review's latest delivery, with gaps filled from the person's latest review."""
-    batch = as_batch(read_table(spark, folder, "bronze_reviews", spread=True))
-    donors = latest_reviews(read_table(spark, folder, "silver_reviews"))
-    return merge_with_history(batch, donors).drop("historical_data")
+    raw = read_table(spark, folder, "bronze_reviews", spread=True)
+    donors = donors_for(raw, read_table(spark, folder, "silver_reviews"))
+    return merge_with_history(as_batch(raw), donors).drop("historical_data")
 
 
 MERGE_SURVIVOR_SQL = f"SELECT * EXCLUDE (historical_data) FROM ({MERGE_WITH_HISTORY_SQL})"
