@@ -30,6 +30,7 @@ def clustered(rows: DataFrame, *columns: str) -> DataFrame:
 def compacted(cached_rows: DataFrame) -> DataFrame:
     """Merge the small partitions of a cache without a shuffle, which Spark doesn't do by itself."""
     size = _estimated_bytes(cached_rows)
-    busy_cores = min(_cores(cached_rows), size // _MIN_BYTES_PER_TASK)
-    tasks = max(1, busy_cores, size // _MAX_BYTES_PER_TASK)
+    # Merged partitions come out uneven, which several tasks per core make up for.
+    for_all_cores = min(4 * _cores(cached_rows), size // _MIN_BYTES_PER_TASK)
+    tasks = max(1, for_all_cores, size // _MAX_BYTES_PER_TASK)
     return cached_rows.coalesce(min(tasks, 2**31 - 1))
