@@ -132,7 +132,9 @@ def _parser() -> argparse.ArgumentParser:
     sample.add_argument("--fraction", type=float, default=0.1)
     sample.add_argument("--seed", type=int, default=42)
     query = command("query", _query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {plan.__doc__}" for name, plan in all_queries().items())
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of those below")
     query.add_argument("--tables", required=True)
     query.add_argument("--output", help="a new folder for the result; default: show it")
     return parser

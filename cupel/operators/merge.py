@@ -2,6 +2,7 @@
 
 History is reduced to one row per person, holding that person's distinct reviews, before it meets
 the batch. The join therefore yields one row per incoming review rather than one per pair.
+A `batch` is raw rows as `standardize.as_batch` returns them.
 """
 
 from collections.abc import Sequence

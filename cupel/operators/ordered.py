@@ -1,7 +1,7 @@
 """Window computations for groups that are too large for one task.
 
 A window sends a whole group to one task. Here `slice_groups` first cuts large groups into ranges
-of their sort order. `scan` then runs the window per slice and adds what the group's other slices
+of their sort order. `scan` then runs the window per slice and adds what the group's earlier slices
 contribute, which takes one summary row per slice. The result is that of the plain window wherever
 the cuts fall.
 """
@@ -27,7 +27,6 @@ SLICE = "_slice"
 
 BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 THROUGH = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 # How each supported aggregate joins two partial results, either of which may be null.
 _COMBINE = {
@@ -38,7 +37,7 @@ _COMBINE = {
 
 
 class Running(NamedTuple):
-    """A `sum`, `max` or `min` of `value` over a frame of the row's group. An empty sum is 0."""
+    """A `sum`, `max` or `min` over the group's rows BEFORE or THROUGH a row. An empty sum is 0."""
 
     function: str
     value: Expr
@@ -115,14 +114,13 @@ def _join_slices(sliced: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -
 def _carried_into_slices(
     sliced: DataFrame, keys: Sequence[str], aggregates: dict[str, Running]
 ) -> DataFrame:
-    """Per slice, the aggregates of its group's other slices."""
+    """Per slice, the aggregates of its group's earlier slices."""
     totals = {name: f"{running.function}({running.value})" for name, running in aggregates.items()}
-    carried = {}
-    for name, running in aggregates.items():
-        over = f"{running.function}({name}) OVER (PARTITION BY {listed(keys)} ORDER BY {SLICE}"
-        earlier, later = f"{over} {BEFORE})", f"{over} DESC {BEFORE})"
-        both = _COMBINE[running.function].format(earlier, later)
-        carried[f"_carried_{name}"] = both if running.frame == WHOLE else earlier
+    earlier = f"PARTITION BY {listed(keys)} ORDER BY {SLICE} {BEFORE}"
+    carried = {
+        f"_carried_{name}": f"{running.function}({name}) OVER ({earlier})"
+        for name, running in aggregates.items()
+    }
     return (
         sliced.where(f"{SLICE} IS NOT NULL")
         .groupBy(*keys, SLICE)
@@ -175,7 +173,8 @@ def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, **ranks: E
         .where(" OR ".join(holds.values()))
         .select(*keys, SLICE, *named(skipped="below", group_size="n"))
     )
-    in_slice = f"OVER ({group}, {SLICE} ORDER BY {value}"
+    in_slice = f"{group}, {SLICE}"
+    through_row = f"sum(copies) OVER ({in_slice} ORDER BY {value})"
     return (
         _join_slices(sliced, wanted_slices, keys)
         .where(f"{SLICE} IS NULL OR skipped IS NOT NULL")
@@ -184,8 +183,8 @@ def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, **ranks: E
         .select(
             "*",
             *named(
-                below=f"coalesce(skipped, 0) + sum(copies) {in_slice} {THROUGH}) - copies",
-                n=f"coalesce(group_size, sum(copies) {in_slice} {WHOLE}))",
+                below=f"coalesce(skipped, 0) + {through_row} - copies",
+                n=f"coalesce(group_size, sum(copies) OVER ({in_slice}))",
             ),
         )
         .groupBy(*keys)

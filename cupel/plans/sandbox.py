@@ -1,16 +1,20 @@
 """Private copies of the exports for jobs to work on, and the dates that queries default to."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cupel.concurrency import together
 from cupel.jobs.lake import Lake
 from cupel.sources.dated_table import DatedTable
+from cupel.sources.layout import estimated_bytes
 from cupel.sources.scratch import scratch_path
 from cupel.sources.streams import replay_as_stream
 from cupel.sources.tables import read_table
+from cupel.streaming.settings import while_starting
 
 # The first and last load date of the backlog, and the day after it.
 FIRST_DATE = "20250401"
@@ -19,6 +23,9 @@ REPORT_DATE = "20250408"
 
 STREAM_BATCHES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_BYTES_PER_PARTITION = 512 * 1024
+
 
 def new_lake(spark: SparkSession, folder: str, *zones: str) -> Lake:
     """A new lake in which the named zones hold their exports and the others don't exist yet."""
@@ -45,7 +52,23 @@ def stored_by_date(rows: DataFrame) -> DatedTable:
     return table
 
 
-def new_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An export as a stream of files that takes several batches."""
-    table = read_table(spark, folder, name, spread=True)
-    return replay_as_stream(table, scratch_path(spark, "stream"), STREAM_BATCHES)
+def stream_through(
+    spark: SparkSession,
+    folder: str,
+    names: Sequence[str],
+    job: Callable[..., StreamingQuery],
+    **arguments: object,
+) -> None:
+    """Feed exports to a streaming job as files, in several batches, until it has caught up."""
+
+    def as_stream(name: str) -> DataFrame:
+        table = read_table(spark, folder, name, spread=True)
+        return replay_as_stream(table, scratch_path(spark, "stream"), STREAM_BATCHES)
+
+    streams = together(spark, *(partial(as_stream, name) for name in names))
+    # Every state partition writes files in every batch, and Spark never merges the small ones.
+    size = sum(estimated_bytes(read_table(spark, folder, name)) for name in names)
+    partitions = min(int(spark.conf.get(_PARTITIONS)), 4 + size // _MIN_BYTES_PER_PARTITION)
+    with while_starting(spark, {_PARTITIONS: str(partitions)}):
+        query = job(*streams, checkpoint=scratch_path(spark, "checkpoint"), **arguments)
+    query.awaitTermination()

@@ -8,7 +8,8 @@ _MIN_BYTES_PER_TASK = 2 * _MEGABYTE
 _MAX_BYTES_PER_TASK = 512 * _MEGABYTE
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of a table's size, from file lengths or from its cache."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
@@ -22,14 +23,14 @@ def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     Spark splits large groups and merges small ones. It would merge a small input into one task
     that creates all the folders one after the other, so such an input is dealt to all cores.
     """
-    if _estimated_bytes(rows) <= _SMALL_INPUT_BYTES:
+    if estimated_bytes(rows) <= _SMALL_INPUT_BYTES:
         return rows.repartition(_cores(rows), *columns)
     return rows.hint("rebalance", *columns)
 
 
 def compacted(cached_rows: DataFrame) -> DataFrame:
     """Merge the small partitions of a cache without a shuffle, which Spark doesn't do by itself."""
-    size = _estimated_bytes(cached_rows)
+    size = estimated_bytes(cached_rows)
     # Merged partitions come out uneven, which several tasks per core make up for.
     for_all_cores = min(4 * _cores(cached_rows), size // _MIN_BYTES_PER_TASK)
     tasks = max(1, for_all_cores, size // _MAX_BYTES_PER_TASK)

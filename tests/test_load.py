@@ -8,8 +8,10 @@ import pytest
 from cupel.jobs import load
 from cupel.jobs.late_files import reprocess_late_files
 from cupel.jobs.reports import Labels, failure_reports
+from cupel.plans.load import BRONZE_TO_SILVER_BACKFILL_SQL, loaded_rows
 from cupel.sources.dated_table import DatedTable
-from tests.comparison import rows_of
+from cupel.sources.tables import read_table
+from tests.comparison import assert_matches_sql, rows_of
 from tests.faults import STOP, stopping
 from tests.rows import bronze, published, raw, silver
 
@@ -117,6 +119,31 @@ def test_a_stopped_backfill_resumes_without_losing_or_doubling_a_date(spark, lak
 
     load.load_day(lake, "20250403", "prod")
     assert load.backfill(lake, "20250401", "20250404", "prod") == ["20250404"]
+    with stopping(DatedTable, "read_before"):
+        load.load_day(lake, "20250404", "prod")
+    assert load.backfill(lake, "20250401", "20250404", "prod") == ["20250404"]
+
+
+def test_a_run_survives_losing_its_cache_and_shuffle_files(
+    spark, lake, awkward_tables, everything_is_hot, monkeypatch
+):
+    lake.bronze.land(read_table(spark, awkward_tables, "bronze_reviews"))
+    lake.silver.append(read_table(spark, awkward_tables, "silver_reviews"))
+    replace = DatedTable.replace
+
+    def replace_after_losing_the_executor(*arguments) -> None:
+        executor = spark._jsc.sc().env()
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        cache_id = max(spark._jsc.getPersistentRDDs())
+        executor.blockManager().master().removeRdd(cache_id, True)
+        first_block = spark._jvm.org.apache.spark.storage.RDDBlockId(cache_id, 0)
+        assert executor.blockManager().getStatus(first_block).isEmpty()
+        replace(*arguments)
+
+    monkeypatch.setattr(DatedTable, "replace", replace_after_losing_the_executor)
+    load.backfill(lake, "20250401", "20250407", "prod")
+    loaded = loaded_rows(lake, "20250401", "20250407")
+    assert_matches_sql(loaded, BRONZE_TO_SILVER_BACKFILL_SQL, awkward_tables)
 
 
 def test_late_files_rerun_their_date_and_later_ones_only(spark, lake):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.types import IntegerType
 
 from cupel.operators import components, joins, ordered
-from cupel.operators.ordered import SLICE, THROUGH, WHOLE, Running
+from cupel.operators.ordered import SLICE, THROUGH, Running
 from cupel.schemas import record
 from tests.comparison import assert_same_rows
 from tests.rows import table
@@ -87,7 +87,6 @@ def test_a_sliced_scan_equals_the_plain_window(spark, everything_is_hot, monkeyp
         ["key"],
         ["text", "n"],
         before=Running("sum", "v"),
-        total=Running("sum", "v", WHOLE),
         highest=Running("max", "v"),
         lowest=Running("min", "v", THROUGH),
     )
@@ -95,7 +94,6 @@ def test_a_sliced_scan_equals_the_plain_window(spark, everything_is_hot, monkeyp
     plain = rows.selectExpr(
         "*",
         f"coalesce(sum(v) OVER ({window} {ordered.BEFORE}), 0) AS before",
-        "coalesce(sum(v) OVER (PARTITION BY key), 0) AS total",
         f"max(v) OVER ({window} {ordered.BEFORE}) AS highest",
         f"min(v) OVER ({window}) AS lowest",
     )

@@ -107,3 +107,14 @@ def test_each_batch_logs_its_counts(spark, deliver, tmp_path):
     reviews.route_to_zones(stream, target, str(tmp_path / "checkpoint")).awaitTermination()
     counts = reviews.batch_counts_table(target).read().collect()
     assert sorted(map(tuple, counts)) == [(0, 2, 1), (1, 0, 0)]
+
+
+def test_state_is_kept_on_disk_and_the_session_is_left_alone(spark, deliver, tmp_path):
+    before = spark.conf.getAll
+    target = reviews.versions_table(spark, str(tmp_path / "versions"))
+    stream = deliver(bronze(spark, raw()))
+    query = reviews.drop_redeliveries(stream, target, str(tmp_path / "state"))
+    query.awaitTermination()
+    [state] = query.lastProgress["stateOperators"]
+    assert any(metric.startswith("rocksdb") for metric in state["customMetrics"])
+    assert spark.conf.getAll == before
