@@ -1,6 +1,6 @@
 """What customers write: notable complaints, telling words and themes."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from cupel.analytics.ratings import current_reviews
 from cupel.functions.expressions import named, struct
 from cupel.functions.text import terms
 from cupel.operators.ranking import top_per_group
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import cached, materialize
 
 # Terms are hashed into this many dimensions, which bounds the model whatever the vocabulary.
 _TOPIC_DIMENSIONS = 1 << 14
@@ -66,20 +66,23 @@ def _term_vectors(comments: DataFrame) -> DataFrame:
     return Normalizer(inputCol="held", outputCol="features").transform(held)
 
 
-def _with_topic(vectors: DataFrame, topics: int, seed: int) -> DataFrame:
-    """Cluster by k-means. If most texts pile up in one catch-all cluster, try other seeds."""
+def _fit_topics(points: DataFrame, topics: int, seed: int) -> KMeansModel | None:
+    """Cluster by k-means; None if all points are alike.
+
+    Short texts can pile up in one catch-all cluster. If they do, other seeds are tried.
+    """
     # Spark's k-means fails when it is asked for more clusters than there are distinct points.
-    clusters = min(topics, vectors.selectExpr("approx_count_distinct(hash(features))").first()[0])
+    clusters = min(topics, points.selectExpr("approx_count_distinct(hash(features))").first()[0])
     if clusters < 2:
-        return vectors.selectExpr("*", "0 AS topic")
+        return None
     models = []
     for attempt in range(_TOPIC_ATTEMPTS):
         k_means = KMeans(k=clusters, seed=seed + attempt, maxIter=10, predictionCol="topic")
-        models.append(k_means.fit(vectors))
+        models.append(k_means.fit(points))
         sizes = models[-1].summary.clusterSizes
         if max(sizes) <= _MAX_TOPIC_SHARE * sum(sizes):
             break
-    return min(models, key=lambda model: max(model.summary.clusterSizes)).transform(vectors)
+    return min(models, key=lambda model: max(model.summary.clusterSizes))
 
 
 def comment_topics(
@@ -92,7 +95,10 @@ def comment_topics(
         .select("*", *named(terms=terms("comment")))
         .where("size(terms) > 0")
     )
-    assigned = _with_topic(_term_vectors(materialize(comments, "comments")), topics, seed)
+    vectors = _term_vectors(materialize(comments, "comments"))
+    with cached(vectors.select("features")) as points:
+        model = _fit_topics(points, topics, seed)
+    assigned = model.transform(vectors) if model else vectors.selectExpr("*", "0 AS topic")
     occurrences = assigned.selectExpr("topic", "explode(terms) AS term")
     holders = occurrences.groupBy("topic", "term").count()
     names = (

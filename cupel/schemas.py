@@ -137,6 +137,7 @@ RUN_MESSAGES = record(
     segments=ArrayType(StringType()),
 )
 
+# The keys that dashboards expect of a report. `sigla` is the owning team, `projeto` its project.
 SUCCESS_REPORT = record(
     "odate",
     "application_id",

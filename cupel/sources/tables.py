@@ -6,7 +6,6 @@ from pyspark.sql.types import StructType
 from cupel import schemas
 from cupel.sources.files import Folder, escape_glob
 
-# The first column of each table identifies its rows.
 TABLE_SCHEMAS = {
     "bronze_reviews": schemas.BRONZE,
     "silver_reviews": schemas.SILVER,
@@ -26,15 +25,15 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     """Read one export with its declared schema.
 
     A modest file is usually one row group, which a single task would have to process. Queries
-    with costly work per row ask to `spread` it, and its rows are then dealt out by their
-    identifier. Exports of many files or of a large size are never shuffled.
+    with costly work per row ask to `spread` it, and its rows are then dealt out evenly by their
+    position in the file. Exports of many files or of a large size are never shuffled.
     """
     schema, file_name = TABLE_SCHEMAS[name], f"{name}.parquet"
     rows = spark.read.schema(schema).parquet(escape_glob(f"{folder}/{file_name}"))
     size = Folder(spark, folder).file_size(file_name) if spread else 0
     tasks = min(size // _MIN_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
     if tasks > 1 and size <= _MODEST_FILE_BYTES:
-        return rows.repartition(tasks, schema.names[0])
+        return rows.repartition(tasks, "_metadata.row_index")
     return rows
 
 

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from cupel.plans import load
+from cupel.plans import load, sql
 from cupel.plans.catalog import all_queries, statement_of
+from tests.awkward import write_tables
 from tests.comparison import assert_matches_sql, rows_of
 
 QUERIES = all_queries()
@@ -66,3 +67,17 @@ def test_run_report(spark, awkward_tables):
     for report in rows_of(reports):
         assert report["application_id"] == spark.sparkContext.applicationId
         assert re.fullmatch(r"\d+\.\d\d min", report["total_processing_time"])
+
+
+def test_transliteration_equals_folding_for_portuguese(spark, awkward_tables):
+    folded = f"""
+        SELECT id, odate, app, comment, {sql.fold("comment")} AS ascii_comment
+        FROM bronze_reviews"""
+    spelled = load.transliterate_all_scripts(spark, awkward_tables)
+    assert_matches_sql(spelled, folded, awkward_tables)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_queries_without_a_statement_accept_empty_tables(spark, tmp_path, name):
+    rows = rows_of(QUERIES[name](spark, write_tables(tmp_path)))
+    assert len(rows) == (8 if name == "run_report" else 0)
