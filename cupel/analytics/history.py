@@ -15,7 +15,7 @@ from cupel.functions.reviews import (
     review_in,
 )
 from cupel.functions.text import text_bytes
-from cupel.operators.joins import hot_keys, key_sizes, lookup, salted_join
+from cupel.operators.joins import hot_keys, key_sizes, salted_join, salted_lookup
 from cupel.operators.ordered import Running, scan, slice_groups
 from cupel.operators.standardize import fold_comments
 from cupel.operators.validation import complete_rows
@@ -59,7 +59,7 @@ def version_pairs(batch: DataFrame, silver: DataFrame) -> DataFrame:
     new, old = ({field: f"{side}_{field}" for field in REVIEW_FIELDS} for side in ("new", "old"))
     incoming = batch.select("id", *REVIEW_FIELDS).withColumnsRenamed(new)
     published = silver.select("id", *REVIEW_FIELDS).withColumnsRenamed(old)
-    pairs = lookup(incoming, published, ["id"], "inner").distinct()
+    pairs = salted_lookup(incoming, published, ["id"], "inner").distinct()
     return pairs.select("*", *named(changed=differs(new, old)))
 
 
@@ -76,7 +76,7 @@ def detect_changes(raw: DataFrame, silver: DataFrame) -> DataFrame:
             replaced_odate="lead(odate) OVER (PARTITION BY id ORDER BY odate)",
         ),
     )
-    pairs = lookup(raw, published, ["id"], "inner").where(
+    pairs = salted_lookup(raw, published, ["id"], "inner").where(
         "old_odate < odate AND (replaced_odate IS NULL OR replaced_odate >= odate)"
     )
     changes = exact_changes(THIS_ROW, review_in("old"))
@@ -199,7 +199,7 @@ def history_audit(silver: DataFrame) -> DataFrame:
         .agg(*named(days="collect_list(struct(since, added))"))
     )
     earlier = "aggregate(days, 0L, (total, day) -> total + IF(day.since < odate, day.added, 0))"
-    audited = lookup(own, persons, ["cpf"]).select(
+    audited = salted_lookup(own, persons, ["cpf"], spread_by=["id"], sample_from=silver).select(
         "id",
         "odate",
         "cpf",
@@ -226,7 +226,8 @@ def _matches_per_row(rows: DataFrame, reviews: DataFrame) -> DataFrame:
         .selectExpr("id", "odate", "embedded", "posexplode_outer(candidates) AS (place, probe)")
         .selectExpr("id", "odate", "embedded", "place = 0 AS is_own", "probe.*")
     )
-    found = lookup(probes, reviews.withColumnRenamed("rating", "stored_rating"), unrated)
+    stored = reviews.withColumnRenamed("rating", "stored_rating")
+    found = salted_lookup(probes, stored, unrated, spread_by=["id"], sample_from=rows)
     is_alike = f"NOT {ratings_differ('rating', 'stored_rating')}"
     return found.groupBy("id", "odate", "cpf").agg(
         *named(

@@ -8,7 +8,7 @@ from cupel.functions.expressions import hash_bucket, named, struct
 from cupel.functions.reports import segment_label
 from cupel.functions.times import parse_load_date, week_start
 from cupel.operators.components import connected_components
-from cupel.operators.joins import lookup
+from cupel.operators.joins import salted_lookup
 from cupel.schemas import record
 from cupel.sources.scratch import materialize
 
@@ -71,10 +71,10 @@ def identity_components(reviews: DataFrame) -> DataFrame:
         .agg(*named(first_holder="min(cpf)", holders="count(*)"))
         .where("holders > 1")
     )
-    links = lookup(holdings, shared, ["account"], "inner").select("cpf", "first_holder")
-    members = connected_components(links).toDF("cpf", "group_cpf")
+    links = salted_lookup(holdings, shared, ["account"], "inner", spread_by=["cpf"])
+    members = connected_components(links.select("cpf", "first_holder")).toDF("cpf", "group_cpf")
     groups = members.groupBy("group_cpf").agg(*named(group_size="count(*) + 1"))
-    linked = lookup(members, groups, ["group_cpf"]).unionByName(
+    linked = salted_lookup(members, groups, ["group_cpf"], spread_by=["cpf"]).unionByName(
         groups.selectExpr("*", "group_cpf AS cpf")
     )
     persons = holdings.groupBy("cpf").agg(*named(accounts="count(account)"))

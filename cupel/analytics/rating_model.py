@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from cupel.functions.expressions import named
 from cupel.functions.numbers import stars
 from cupel.functions.text import fold_ascii
-from cupel.operators.joins import lookup
 
 _DIMENSIONS = 1 << 15
 _CLASSES = 5
@@ -55,12 +54,16 @@ def report_rating_error(predictions: DataFrame, silver: DataFrame) -> dict[str,
     `baseline_error` is that of always predicting the mean published rating.
     """
     mean_rating = silver.selectExpr(f"avg({stars('rating')})").scalar()
-    rated = predictions.where("rating BETWEEN 1 AND 5").select("id", "rating", "predicted_rating")
-    unseen = lookup(rated, silver.select("id").distinct(), ["id"], "anti")
+    rated = (
+        predictions.where("rating BETWEEN 1 AND 5")
+        .groupBy("id", "rating", "predicted_rating")
+        .agg(*named(copies="count(*)"))
+    )
+    unseen = rated.join(silver.select("id").distinct(), "id", "anti")
     figures = named(
-        reviews="count(*)",
-        model_error="avg(abs(rating - predicted_rating))",
-        baseline_error="avg(abs(rating - mean_rating))",
+        reviews="coalesce(sum(copies), 0)",
+        model_error="sum(copies * abs(rating - predicted_rating)) / sum(copies)",
+        baseline_error="sum(copies * abs(rating - mean_rating)) / sum(copies)",
     )
     errors = unseen.withColumn("mean_rating", mean_rating).agg(*figures).first().asDict()
     _log.info("Rating model: %s", errors)

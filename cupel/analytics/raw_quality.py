@@ -19,7 +19,7 @@ from cupel.functions.expressions import (
 from cupel.functions.numbers import is_plain_decimal, lenient_int
 from cupel.functions.paths import has_segment
 from cupel.functions.text import is_blank
-from cupel.operators.joins import lookup, subtract
+from cupel.operators.joins import lookup, salted_lookup, subtract
 from cupel.operators.merge import latest_deliveries
 from cupel.operators.ranking import first_rows
 from cupel.operators.standardize import as_batch
@@ -39,7 +39,7 @@ def duplicate_id_rows(raw: DataFrame) -> DataFrame:
     )
     repeated = rows_with_repeated_key(raw).groupBy("id").agg(*figures)
     rows = raw.select("id", "odate", "app", "cpf", "rating", "timestamp")
-    return lookup(rows, repeated, ["id"], "inner")
+    return salted_lookup(rows, repeated, ["id"], "inner")
 
 
 def non_numeric_ratings(zones: Mapping[str, DataFrame]) -> DataFrame:

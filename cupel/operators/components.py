@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from cupel.functions.expressions import named
-from cupel.operators.joins import lookup
+from cupel.operators.joins import lookup, salted_lookup
 from cupel.sources.scratch import materialize
 
 # The most links that a task holds in memory at a time.
@@ -38,8 +38,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link from its smaller end to that end's smallest neighbour."""
     lowest = links.groupBy("node").agg(*named(lowest="min(root)")).toDF("root", "lowest")
-    moved = lookup(links, lowest, ["root"]).select("node", *named(root="coalesce(lowest, root)"))
-    return moved.distinct()
+    moved = salted_lookup(links, lowest, ["root"], spread_by=["node"])
+    return moved.select("node", *named(root="coalesce(lowest, root)")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:

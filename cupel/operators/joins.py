@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.expressions import hash_bucket, listed, named
+from cupel.functions.expressions import Expr, hash_bucket, listed, named
 
 # Only this many of the heaviest keys are salted, which bounds the broadcast of their list. Any
 # other key then holds at most 1/MAX_HOT_KEYS of the work and joins unsalted, with the same result.
@@ -14,9 +14,17 @@ MAX_HOT_KEYS = 10_000
 # The most buckets that the rows of one key are spread over, per side.
 MAX_SALTS = 4096
 
+# A key counts as frequent from about this many rows, at which a sample hits it ten times.
+FREQUENT_KEY_ROWS = 50_000
+_SAMPLE_HITS = 10
+
 _SALTS = {"left": "_left_salts", "right": "_right_salts"}
 
 
+def _route(keys: Sequence[str]) -> Expr:
+    return f"xxhash64({listed(keys)})"
+
+
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -27,11 +35,44 @@ def lookup(
     hash as well gives that side, the smaller one, a shuffle of its own. `how` is `inner`, `left`,
     `semi` or `anti`, and the keys must have the same types on both sides.
     """
-    route = named(_route=f"xxhash64({listed(keys)})")
+    route = named(_route=_route(keys))
     joined = rows.select("*", *route).join(per_key.select("*", *route), ["_route", *keys], how)
     return joined.drop("_route")
 
 
+def salted_lookup(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    spread_by: Sequence[str] = (),
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """`lookup` that doesn't leave hot keys to Spark, which hardly splits rows that compress well.
+
+    One job samples `rows`, or the cheaper `sample_from`, for frequent keys. Their rows are salted
+    by `spread_by` and by the input partition they come from, so identical copies part ways too.
+    Both stay the same when a task is repeated, and the sample has no effect on the result.
+    """
+    frequent = (
+        (rows if sample_from is None else sample_from)
+        .select(*named(route=_route(keys)))
+        .sample(min(1.0, _SAMPLE_HITS / FREQUENT_KEY_ROWS), seed=1)
+        .groupBy("route")
+        .agg(*named(hits="count(*)"))
+        .where(f"hits >= {_SAMPLE_HITS}")
+        .orderBy(F.expr("-hits"))
+        .head(MAX_HOT_KEYS)
+    )
+    if not frequent:
+        return lookup(rows, per_key, keys, how)
+    routes = listed(f"{key.route}L" for key in frequent)
+    salts = f"IF({_route(keys)} IN ({routes}), {min(frequent[0].hits, MAX_SALTS)}, 1)"
+    salt = hash_bucket([*spread_by, "spark_partition_id()"], salts)
+    copied = per_key.select("*", *named(_salt=f"explode(sequence(0, {salts} - 1))"))
+    return rows.select("*", *named(_salt=salt)).join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def hot_keys(sizes: DataFrame, key: str, rows_per_bucket: int) -> DataFrame:
     """The keys that need salting, given each key's `left_rows` and `right_rows`."""
     salts = {

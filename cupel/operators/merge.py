@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from cupel.dates import END_OF_TIME
 from cupel.functions.arrays import sorted_distinct
-from cupel.functions.expressions import Expr, all_present, bind, named, struct
+from cupel.functions.expressions import Expr, all_present, bind, literal, named, struct
 from cupel.functions.reviews import THIS_ROW, differs, filled, ranked, review_in, snapshot
-from cupel.operators.joins import hot_keys, lookup, salted_join
+from cupel.operators.joins import hot_keys, salted_join, salted_lookup
 from cupel.operators.ranking import latest_per_key
 from cupel.operators.validation import incomplete_rows
 from cupel.schemas import RECENCY_ORDER, REVIEW_FIELDS
@@ -25,7 +25,7 @@ ROWS_PER_BUCKET = 100
 
 MERGED_COLUMNS = ("id", *REVIEW_FIELDS, "segmento", "historical_data")
 
-# A `since` date that precedes every load date.
+# A date that precedes every load date.
 _ALWAYS = "''"
 
 
@@ -41,8 +41,8 @@ def donors_for(rows: DataFrame, history: DataFrame, per: Sequence[str] = ()) ->
     With `per=["odate"]`, it is the latest of each load date.
     """
     in_need = incomplete_rows(rows).select("cpf").distinct()
-    reviews = lookup(history.select(*per, *REVIEW_FIELDS), in_need, ["cpf"], "semi")
-    return latest_per_key(reviews, ["cpf", *per], RECENCY_ORDER)
+    reviews = salted_lookup(history, in_need, ["cpf"], "semi", spread_by=["id"])
+    return latest_per_key(reviews.select(*per, "id", *REVIEW_FIELDS), ["cpf", *per], RECENCY_ORDER)
 
 
 def merge_with_history(
@@ -56,9 +56,9 @@ def merge_with_history(
     `fill_gaps` takes each null field from the person's latest review. That can be another review,
     so a missing comment or rating is replaced by an older one.
     """
-    undated = batch.withColumn("odate", F.lit(END_OF_TIME))
+    undated = _dated(batch, literal(END_OF_TIME))
     persons = _persons(undated, match_on)
-    versions = _versions(_entries(history, match_on, _ALWAYS), persons, match_on)
+    versions = _versions(_dated(history, _ALWAYS), persons, match_on)
     merged = _enrich(latest_deliveries(undated), versions, persons, match_on, fill_gaps)
     return merged.select(*MERGED_COLUMNS)
 
@@ -70,7 +70,7 @@ def merge_each_date(batch: DataFrame, history: DataFrame) -> DataFrame:
     they are and without history.
     """
     persons = _persons(batch, "cpf")
-    versions = _versions(_entries(history, "cpf", "odate"), persons, "cpf")
+    versions = _versions(history, persons, "cpf")
     merged = _enrich(latest_deliveries(batch), versions, persons, "cpf")
     return merged.unionByName(_unidentified(batch))
 
@@ -85,12 +85,15 @@ def merge_consecutive_dates(batch: DataFrame, history: DataFrame) -> DataFrame:
     persons = _persons(batch, "cpf")
     # The condition always holds. It keeps Spark from pruning or filtering this use of `latest`
     # differently from the other, so that the batch is folded and shuffled only once.
-    carried = _entries(latest, "cpf", "IF(deliveries > 0, odate, NULL)")
-    entries = _entries(history, "cpf", _ALWAYS).unionByName(carried)
-    versions = _versions(entries, persons, "cpf", _as_published("entries"))
+    pending = _dated(latest, "IF(deliveries > 0, odate, NULL)")
+    versions = _versions(_dated(history, _ALWAYS), persons, "cpf", pending)
     return _enrich(latest, versions, persons, "cpf").unionByName(_unidentified(batch))
 
 
+def _dated(rows: DataFrame, odate: Expr) -> DataFrame:
+    return rows.withColumn("odate", F.expr(odate))
+
+
 def _persons(batch: DataFrame, key: str) -> DataFrame:
     """Each person of the batch with their number of rows and last load date."""
     # The maximum of a number, unlike that of a text, needs no sort.
@@ -98,20 +101,23 @@ def _persons(batch: DataFrame, key: str) -> DataFrame:
     return batch.groupBy(key).agg(*named(batch_rows="count(*)", last_odate=last_odate))
 
 
-def _entries(reviews: DataFrame, key: str, since: Expr) -> DataFrame:
-    """Reviews as history entries, each of which counts for the load dates after `since`."""
-    return reviews.select(key, *named(entry=struct(review=ranked(THIS_ROW), since=since)))
-
-
 def _versions(
-    entries: DataFrame, persons: DataFrame, key: str, published: Expr = "entries"
+    history: DataFrame, persons: DataFrame, key: str, pending: DataFrame | None = None
 ) -> DataFrame:
     """Per person, their distinct reviews in ascending order, each with its earliest `since`.
 
-    Only entries that some incoming row will carry are gathered, and repeats collapse before the
+    A review is history for the load dates after `since`. `pending` holds incoming rows, which
+    become history once they are filled, if they are then complete.
+
+    Only reviews that some incoming row will carry are gathered, and repeats collapse before the
     shuffle, so a list is about as long as the `historical_data` that has to be written.
     """
-    needed = lookup(entries, persons, [key], "inner").where("entry.since < last_odate")
+    entry = named(review_id="id", entry=struct(review=ranked(THIS_ROW), since="odate"))
+    entries, published = history.select(key, *entry), "entries"
+    if pending is not None:
+        entries, published = entries.union(pending.select(key, *entry)), _as_published("entries")
+    matched = salted_lookup(entries, persons, [key], "inner", ["review_id"], sample_from=history)
+    needed = matched.where("entry.since < last_odate")
     gathered = needed.groupBy(key).agg(*named(entries="collect_set(entry)"))
     return gathered.select(key, *named(versions=sorted_distinct(published, by="review")))
 

@@ -18,7 +18,7 @@ from cupel.functions.expressions import (
     struct,
 )
 from cupel.operators.conform import as_int
-from cupel.operators.joins import lookup
+from cupel.operators.joins import salted_lookup
 from cupel.schemas import CHECK_NAMES, CRITICAL_FIELDS, REVIEW_FIELDS
 
 # Result codes of a check, borrowed from HTTP.
@@ -66,7 +66,7 @@ def rows_with_repeated_key(
     rows: DataFrame, key: str = "id", within: Sequence[str] = ()
 ) -> DataFrame:
     """Every row of every repeated key, not only the surplus copies."""
-    repeated = lookup(rows, repeated_keys(rows, key, within), [*within, key], "semi")
+    repeated = salted_lookup(rows, repeated_keys(rows, key, within), [*within, key], "semi")
     return repeated.select(*rows.columns)
 
 
@@ -81,7 +81,7 @@ def with_reasons(
     faults = {f"null_{column}": f"{column} IS NULL" for column in (rules.key, *rules.required)}
     marked = rows
     if rules.reject_duplicates:
-        marked = lookup(rows, repeated_keys(rows, rules.key, within), [*within, rules.key])
+        marked = salted_lookup(rows, repeated_keys(rows, rules.key, within), [*within, rules.key])
         faults[f"duplicate_{rules.key}"] = "copies > 1"
     if rules.reject_non_numeric:
         faults[f"non_numeric_{rules.numeric}"] = _is_non_numeric(rows, rules.numeric)

@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 from cupel.functions.documents import to_document
 from cupel.functions.expressions import named, struct
 from cupel.functions.reviews import ZONE
-from cupel.operators.joins import lookup
+from cupel.operators.joins import salted_lookup
 from cupel.operators.ranking import latest_per_key
 from cupel.operators.standardize import as_batch
 from cupel.schemas import BRONZE, RECENCY_ORDER, REVIEW_FIELDS, extended, record
@@ -126,8 +126,8 @@ def attach_history(
     def append(rows: DataFrame, batch_id: int) -> None:
         # A small batch's persons are broadcast here, so the large table is scanned, not shuffled.
         present = persons.join(rows.select("cpf").distinct(), "cpf", "semi")
-        enriched = lookup(rows, present, ["cpf"]).select("id", "odate", "cpf", *columns)
-        target.append(enriched, batch_id)
+        enriched = salted_lookup(rows, present, ["cpf"], spread_by=["id"])
+        target.append(enriched.select("id", "odate", "cpf", *columns), batch_id)
 
     needed = raw.select("id", "odate", "cpf", *_ACCOUNT_AND_DEVICE)
     return for_each_batch(needed, append, checkpoint, every)

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from cupel.analytics import history
 from cupel.jobs.lake import Lake
-from cupel.operators import components, merge, ordered
+from cupel.operators import components, joins, merge, ordered
 from tests.awkward import write_awkward_tables
 
 
@@ -51,6 +51,7 @@ def lake(spark, tmp_path) -> Lake:
 def everything_is_hot(monkeypatch):
     """Make a handful of rows count as a large group, so that salting and slicing take effect."""
     monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 3)
+    monkeypatch.setattr(joins, "FREQUENT_KEY_ROWS", 10)
     monkeypatch.setattr(merge, "ROWS_PER_BUCKET", 2)
     monkeypatch.setattr(history, "ROWS_PER_BLOCK", 2)
     monkeypatch.setattr(components, "LINKS_PER_CONTRACTION", 2)

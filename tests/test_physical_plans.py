@@ -6,7 +6,7 @@ import pytest
 
 from cupel.jobs.load import merge_dates
 from cupel.operators.standardize import as_batch
-from cupel.plans import fleet, history, insights, load, quality
+from cupel.plans import fleet, history, insights, load, quality, steps
 from cupel.sources.tables import read_table
 from tests.rows import published, silver
 
@@ -36,6 +36,12 @@ def test_a_backlog_reads_history_once_pruned_and_shuffles_its_batch_once(
     assert len(re.findall(r"partial_max\((named_)?struct\(timestamp", plan)) == 1
 
 
+def test_salting_does_not_widen_a_scan(spark, small_tables, everything_is_hot, executed_plan):
+    plan = executed_plan(steps.merge_survivor(spark, small_tables))
+    assert "_salt#" in plan
+    assert not re.search("ReadSchema.*(historical_data|country)", plan)
+
+
 @pytest.mark.parametrize(
     "query",
     [load.merge_with_history, history.join_history, history.history_audit, quality.delivery_lag],

@@ -15,16 +15,23 @@ STATED = [name for name, query in QUERIES.items() if statement_of(query)]
 SALTED_OR_SLICED = [
     "bronze_to_silver_backfill",
     "delivery_lag",
+    "detect_changes",
+    "duplicate_id_rows",
     "failure_incidents",
     "failure_recovery_time",
+    "history_audit",
+    "identity_components",
     "join_history",
     "join_history_salted",
+    "merge_survivor",
     "merge_with_history",
     "previous_review_as_of",
     "rating_transitions",
     "resubmitted_reviews",
     "run_health_weekly",
     "run_volume_anomalies",
+    "stream_attach_history",
+    "validate_and_split",
 ]
 
 # The queries whose results depend most on real prose, paths and payloads.

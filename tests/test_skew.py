@@ -64,6 +64,21 @@ def test_spark_can_split_a_hot_key_in_a_lookup(spark, settings):
     assert largest_share(joins.lookup(rows, per_key, ["key"]), task) < 0.2
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_lookup_equals_the_plain_join(spark, everything_is_hot, how):
+    rows = keyed(spark, "a", {"hot": 30, "unmatched": 20, "cold": 1, None: 20})
+    per_key = keyed(spark, "b", {"hot": 2, "cold": 1, "unused": 1, None: 1})
+    salted = joins.salted_lookup(rows, per_key, ["key"], how, spread_by=["a"])
+    assert_same_rows(salted, rows.join(per_key, "key", how))
+
+
+def test_a_salted_lookup_shares_out_identical_copies(spark, settings):
+    settings(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"})
+    rows = a_third_is_hot(spark, 600_000).select("key")
+    joined = joins.salted_lookup(rows, rows.groupBy("key").count(), ["key"])
+    assert largest_share(joined, "IF(count > 0, spark_partition_id(), NULL)") < 0.25
+
+
 def test_only_large_groups_are_sliced(spark):
     sliced = ordered.slice_groups(a_third_is_hot(spark, 1_200_000), ["key"], ["id"])
     assert sliced.where(f"(key = 0) <> ({SLICE} IS NOT NULL)").isEmpty()
