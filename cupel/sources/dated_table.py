@@ -55,10 +55,10 @@ class DatedTable:
     def read_dates(self, dates: Iterable[str]) -> DataFrame:
         """The rows of some dates. The files of the other dates are not even listed."""
         stored = self._date_folders()
-        folders = [escape_glob(stored[day]) for day in sorted(stored.keys() & dates)]
+        folders = [stored[day] for day in sorted(stored.keys() & dates)]
         if not folders:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        return self._read(*folders, basePath=self.path)
 
     def stored_dates(self) -> list[str]:
         """The load dates that have a folder, in ascending order."""
@@ -127,8 +127,10 @@ class DatedTable:
         folders = self._folder.glob(f"{self.date_column}=*")
         return {partition_value(folder): folder for folder in folders}
 
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(escape_glob(path))
+    def _read(self, *paths: str, **options: str) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).options(**options)
+        # A date that was written as empty text comes back from its folder as null.
+        return reader.parquet(*map(escape_glob, paths)).fillna("", self.date_column)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = conform(rows, self.schema).write.option("compression", self.compression)

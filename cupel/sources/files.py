@@ -8,6 +8,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# How Spark names the partition folder of empty text, which it then reads back as null.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def escape_glob(path: str) -> str:
     """A pattern that matches exactly this path. Spark's readers treat every path as a pattern."""
@@ -16,7 +19,8 @@ def escape_glob(path: str) -> str:
 
 def partition_value(path: str) -> str:
     """The value that a path's last part, `<column>=<escaped value>`, stands for."""
-    return unquote(path.rpartition("/")[2].partition("=")[2])
+    value = unquote(path.rpartition("/")[2].partition("=")[2])
+    return "" if value == _EMPTY_PARTITION else value
 
 
 class Folder:

@@ -33,7 +33,7 @@ NUMBERS = [
     *(" 5 ", "05.", "+3", "-2.6", ".9", "10.0"),
 ]
 NOT_NUMBERS = ["", ".", "NaN", "4,5", "2e1", "five", "٥", "5\n", "2147483648", "-2147483648.5"]
-STORED_DATES = ["20250203", "20250209", "20250230", "20250310", "20250401", "20250405"]
+STORED_DATES = ["20250203", "20250209", "20250230", "20250310", "20250401", "20250405", "", "1/4"]
 SEGMENT_LISTS = [None, [], [None], ["pj", "pf", "pj"], ["", "pf", None], ["UNKNOWN_CLIENT"]]
 PAYLOADS = [
     *(None, "", " ", "{}", " {}\n", "[]", "null", "7", '"text"', "{", '{"a": 1} x', "{}{}"),
@@ -83,7 +83,8 @@ def _bronze(draw: _Draw) -> list[dict]:
         rows.append(draw.review(0.1, cpf=persons, rating=RATINGS, comment=COMMENTS) | delivery)
     retyped = [row | {"comment": draw.choice(COMMENTS)} for row in rows[:40]]
     resent = [row | {"odate": "20250407"} for row in rows[40:70]]
-    return rows + rows[:20] + retyped + resent
+    undated = [row | {"odate": draw.choice(["", "202504011"])} for row in rows[70:80]]
+    return rows + rows[:20] + retyped + resent + undated
 
 
 def _zone(draw: _Draw, count: int, null_share: float) -> list[dict]:

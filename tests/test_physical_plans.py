@@ -31,7 +31,7 @@ def test_a_backlog_reads_history_once_pruned_and_shuffles_its_batch_once(
     batch = as_batch(read_table(spark, small_tables, "bronze_reviews"))
     plan = executed_plan(merge_dates(lake, batch, ["20250401", "20250407"]))
     [scan] = [line for line in plan.splitlines() if lake.silver.path in line]
-    assert re.search(r"PartitionFilters: \[.*odate#\d+ < 20250401", scan)
+    assert re.search(r"PartitionFilters: \[.*odate#\d+[^\]]* < 20250401", scan)
     assert "historical_data" not in scan
     assert len(re.findall(r"partial_max\((named_)?struct\(timestamp", plan)) == 1
 
