@@ -75,11 +75,11 @@ def slice_groups(
     cut_type = literal(f"array<{sample.schema['cut'].dataType.simpleString()}>")
     sorted_cuts = f"sort_array(from_json({literal(f'[{listed(cuts)}]')}, {cut_type}))"
     is_large = f"{group} IN ({listed(f'{large[0]}L' for large in large_groups)})"
-    number = _count_not_above(sorted_cuts, len(cuts), position)
+    number = count_not_above(sorted_cuts, len(cuts), position)
     return rows.withColumn(SLICE, F.expr(f"IF({is_large}, {number}, NULL)"))
 
 
-def _count_not_above(sorted_array: Expr, length: int, value: Expr) -> Expr:
+def count_not_above(sorted_array: Expr, length: int, value: Expr) -> Expr:
     """How many entries of a constant sorted array are at most `value`, by binary search."""
     steps = listed(str(1 << bit) for bit in reversed(range(length.bit_length())))
     advance = f"IF(get({sorted_array}, passed + step - 1) <= sought, passed + step, passed)"
