@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from cupel.functions.expressions import named
-from cupel.operators.joins import lookup, salted_lookup
+from cupel.operators.joins import salted_lookup
 from cupel.sources.scratch import materialize
 
 # The most links that a task holds in memory at a time.
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = materialize(_contract_in_tasks(links.distinct()), "components")
         if _is_flat(links):
             return links
-        links = _small_star(_large_star(links))
+        links = _small_star(_large_star(links), sample_from=links)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -42,12 +42,11 @@ def _large_star(links: DataFrame) -> DataFrame:
     return moved.select("node", *named(root="coalesce(lowest, root)")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, sample_from: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     lowest = links.groupBy("node").agg(*named(lowest="min(root)"))
-    return lookup(links, lowest, ["node"]).select(
-        *named(node="IF(root = lowest, node, root)", root="lowest")
-    )
+    moved = salted_lookup(links, lowest, ["node"], spread_by=["root"], sample_from=sample_from)
+    return moved.select(*named(node="IF(root = lowest, node, root)", root="lowest"))
 
 
 def _is_flat(links: DataFrame) -> bool:

@@ -1,6 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,12 @@ MAX_SALTS = 4096
 FREQUENT_KEY_ROWS = 50_000
 _SAMPLE_HITS = 10
 
+# The size of a Bloom filter in 64-bit words. With 30 million keys, 3% of all others get through.
+BLOOM_WORDS = 1 << 22
+
+Salts = Mapping[int, Sequence[int]]
+"""The hashes of some frequent keys, by the number of buckets that each is spread over."""
+
 _SALTS = {"left": "_left_salts", "right": "_right_salts"}
 
 
@@ -40,6 +47,42 @@ def lookup(
     return joined.drop("_route")
 
 
+def prefiltered(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "semi"
+) -> DataFrame:
+    """The rows whose keys occur in `wanted`, and a few others, without shuffling `rows`.
+
+    The keys set bits in a Bloom filter, of which the non-zero words, at most `BLOOM_WORDS`, are
+    broadcast. Rows with equal keys share their fate, null being a key like any other. With
+    `how="anti"` the result is exactly the rows that would otherwise be dropped.
+    """
+    route = _route(keys)
+    word = f"pmod(shiftright({route}, 18), {BLOOM_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({route}, {at}) & 63))" for at in (0, 6, 12))
+    words = wanted.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
+    return rows.join(F.broadcast(words), F.expr(f"_word = {word} AND (~_bits & ({bits})) = 0"), how)
+
+
+def sampled_salts(rows: DataFrame, keys: Sequence[str]) -> Salts:
+    """The salts of the keys that one sampling job finds frequent."""
+    sample = rows.select(*keys).sample(min(1.0, _SAMPLE_HITS / FREQUENT_KEY_ROWS), seed=1)
+    return _salts(sample.groupBy(*named(route=_route(keys))).agg(*named(hits="count(*)")))
+
+
+def counted_salts(per_key: DataFrame, keys: Sequence[str], count: str) -> Salts:
+    """The salts of the frequent keys, from a table that already has each key's `count` of rows."""
+    hits = f"{count} * {_SAMPLE_HITS} DIV {FREQUENT_KEY_ROWS}"
+    return _salts(per_key.select(*named(route=_route(keys), hits=hits)))
+
+
+def _salts(hits: DataFrame) -> Salts:
+    frequent = hits.where(f"hits >= {_SAMPLE_HITS}").orderBy(F.expr("-hits")).head(MAX_HOT_KEYS)
+    salts = defaultdict(list)
+    for key in frequent:
+        salts[min(1 << (key.hits - 1).bit_length(), MAX_SALTS)].append(key.route)
+    return salts
+
+
 def salted_lookup(
     rows: DataFrame,
     per_key: DataFrame,
@@ -47,29 +90,27 @@ def salted_lookup(
     how: str = "left",
     spread_by: Sequence[str] = (),
     sample_from: DataFrame | None = None,
+    salts: Salts | None = None,
 ) -> DataFrame:
     """`lookup` that doesn't leave hot keys to Spark, which hardly splits rows that compress well.
 
-    One job samples `rows`, or the cheaper `sample_from`, for frequent keys. Their rows are salted
-    by `spread_by` and by the input partition they come from, so identical copies part ways too.
-    Both stay the same when a task is repeated, and the sample has no effect on the result.
+    Unless the `salts` are known, one job samples `rows`, or the cheaper `sample_from`, for frequent
+    keys, null included. Each is salted according to its own size, by `spread_by` and by the input
+    partition of its rows, so identical copies part ways too. Both stay the same when a task is
+    repeated, and the salts have no effect on the result. Without frequent keys this is the plain
+    join, which can reuse a side's partitioning.
     """
-    frequent = (
-        (rows if sample_from is None else sample_from)
-        .select(*named(route=_route(keys)))
-        .sample(min(1.0, _SAMPLE_HITS / FREQUENT_KEY_ROWS), seed=1)
-        .groupBy("route")
-        .agg(*named(hits="count(*)"))
-        .where(f"hits >= {_SAMPLE_HITS}")
-        .orderBy(F.expr("-hits"))
-        .head(MAX_HOT_KEYS)
+    if salts is None:
+        salts = sampled_salts(rows if sample_from is None else sample_from, keys)
+    if not salts:
+        return rows.join(per_key, list(keys), how)
+    cases = " ".join(
+        f"WHEN {_route(keys)} IN ({listed(f'{route}L' for route in routes)}) THEN {buckets}"
+        for buckets, routes in salts.items()
     )
-    if not frequent:
-        return lookup(rows, per_key, keys, how)
-    routes = listed(f"{key.route}L" for key in frequent)
-    salts = f"IF({_route(keys)} IN ({routes}), {min(frequent[0].hits, MAX_SALTS)}, 1)"
-    salt = hash_bucket([*spread_by, "spark_partition_id()"], salts)
-    copied = per_key.select("*", *named(_salt=f"explode(sequence(0, {salts} - 1))"))
+    buckets = f"CASE {cases} ELSE 1 END"
+    salt = hash_bucket([*spread_by, "spark_partition_id()"], buckets)
+    copied = per_key.select("*", *named(_salt=f"explode(sequence(0, {buckets} - 1))"))
     return rows.select("*", *named(_salt=salt)).join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
