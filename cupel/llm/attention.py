@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from cupel.llm.batches import offsets_of, ranges
 
@@ -98,8 +97,7 @@ class Network:
     def _forward(self, tokens: np.ndarray) -> _Pass:
         weights = self.weights
         embedded = weights["embedding"].take(tokens[:-1], axis=0)
-        windows = sliding_window_view(embedded, WINDOW, axis=0)[::STRIDE].mT
-        latest = embedded[STRIDE:]
+        windows, latest = _windows(embedded), embedded[STRIDE:]
         queries = (latest @ weights["query"]).reshape(len(windows), STRIDE, -1)
 
         attention = _exponentials(queries @ windows.mT)
@@ -127,7 +125,6 @@ class Learner(Network):
         super().__init__({name: matrix.copy() for name, matrix in weights.items()})
         self.age = age
         self.uses = np.zeros(len(weights["embedding"]), np.int64)
-        self.new_counts = np.zeros_like(weights["counts"])
         self._rate = rate
         self._squares = {name: np.ones_like(matrix) for name, matrix in weights.items()}
 
@@ -139,14 +136,13 @@ class Learner(Network):
             self.uses[seen] += uses
             self._ascend("embedding", seen, by_id)
             for name, gradient in gradients.items():
-                self._ascend(name, slice(None), gradient)
+                self._ascend(name, np.arange(len(gradient)), gradient)
 
             self.age += 1
             seen, _, expected = _sums_by_id(tokens[STRIDE + 1 :], memberships)
             expected *= float(self.age) ** 2
-            self.weights["counts"][seen] += expected
-            self.new_counts[seen] += expected
-            self._totals += expected.sum(axis=0)
+            _add_to_rows(self.weights["counts"], seen, expected)
+            self._totals += _row_sums(expected.T)
 
     def gradients(self, tokens: np.ndarray, is_real: np.ndarray) -> tuple[Weights, np.ndarray]:
         """Of one step's log likelihood, and each predicted token's chances to be of each class.
@@ -182,9 +178,20 @@ class Learner(Network):
         }
         return gradients, memberships
 
-    def _ascend(self, name: str, rows: np.ndarray | slice, gradient: np.ndarray) -> None:
-        self._squares[name][rows] = squares = self._squares[name][rows] + gradient * gradient
-        self.weights[name][rows] += self._rate * gradient / np.sqrt(squares)
+    def _ascend(self, name: str, rows: np.ndarray, gradient: np.ndarray) -> None:
+        squares = _add_to_rows(self._squares[name], rows, gradient * gradient)
+        _add_to_rows(self.weights[name], rows, self._rate * gradient / np.sqrt(squares))
+
+
+def _windows(rows: np.ndarray) -> np.ndarray:
+    """A view of the rows as overlapping windows."""
+    shape = len(rows) // STRIDE - 1, WINDOW, rows.shape[1]
+    return np.ndarray(shape, rows.dtype, rows, strides=(STRIDE * rows.strides[0], *rows.strides))
+
+
+def _add_to_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    matrix[rows] = sums = matrix.take(rows, axis=0) + amounts
+    return sums
 
 
 def _exponentials(values: np.ndarray) -> np.ndarray:

@@ -16,8 +16,15 @@ from pyspark.sql import DataFrame
 from cupel.functions.expressions import Expr, listed, named, quoted
 from cupel.llm.attention import TOKENS_PER_STEP, Learner, Network, Weights, initial_weights
 from cupel.llm.batches import offsets_of, text_function, text_pieces
-from cupel.llm.subwords import WORD_PIECE_BYTES, Subwords, tokens_of, unpack
-from cupel.llm.word_counts import TALLY_FIELDS, TokenCounts, count_tokens, tally, unigram_scores
+from cupel.llm.subwords import WORD_PIECE_BYTES, Spellings, Subwords, tokens_of, unpack
+from cupel.llm.word_counts import (
+    TALLY_FIELDS,
+    TokenCounts,
+    count_tokens,
+    places_in,
+    tally,
+    unigram_scores,
+)
 from cupel.sources.scratch import materialize
 
 _HELD_OUT = -1
@@ -66,11 +73,15 @@ def encode_corpus(
         *named(id=quoted(id_column), text=quoted(text), held_out=f"({held_out}) <=> true")
     )
     counts = count_tokens(rows.where("NOT held_out").select("text"))
-    frequent = docs.sparkSession.sparkContext.broadcast(counts.frequent)
+    spelled = subwords.spell(counts.frequent["token"].combine_chunks())
+    lexicon = docs.sparkSession.sparkContext.broadcast((counts.frequent, *spelled))
 
     def encode(texts: pa.Array) -> pa.Array:
+        frequent, *known = lexicon.value
         tokens = tokens_of(texts)
-        fields = {"ids": subwords.pack(tokens)} | tally(tokens, frequent.value)
+        places = places_in(frequent, tokens)
+        ids = subwords.pack(tokens, Spellings(*known), places)
+        fields = {"ids": ids} | tally(tokens, frequent, places)
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     encoded = text_function(encode, f"struct<ids: binary, {TALLY_FIELDS}>", WORD_PIECE_BYTES)
@@ -82,7 +93,7 @@ def encode_corpus(
         *named(number="monotonically_increasing_id()", share=f"IF(held_out, {_HELD_OUT}, {share})"),
     )
     stored = materialize(stored, "encoded-corpus", partition_by="share")
-    frequent.destroy()
+    lexicon.destroy()
     return EncodedCorpus(stored, counts, subwords, training)
 
 

@@ -35,6 +35,13 @@ class Tokens(NamedTuple):
     counts: np.ndarray
 
 
+class Spellings(NamedTuple):
+    """The subword `ids` of some words one after the other, and the `offsets` of each word's."""
+
+    ids: np.ndarray
+    offsets: np.ndarray
+
+
 def tokens_of(texts: pa.Array) -> Tokens:
     """The words between ASCII white space, with A to Z in lower case, and then `END`."""
     trimmed = pc.ascii_lower(pc.ascii_trim_whitespace(texts.cast(pa.string())))
@@ -58,6 +65,9 @@ class Subwords:
         self.size = max(map(int, self._ranks.split()[1::2])) + 2
         self.id_type = np.min_scalar_type(self.size - 1)
 
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_encoder"}
+
     @cached_property
     def _encoder(self) -> tuple[tiktoken.Encoding, np.ndarray]:
         """The encoder, and the length in bytes of each id."""
@@ -70,29 +80,38 @@ class Subwords:
         )
         return encoder, lengths
 
-    def pack(self, tokens: Tokens) -> pa.Array:
-        """Each text's ids, as the bytes of an array of `id_type`."""
-        ids, id_offsets = self._encode(tokens.distinct)
-        ids_per_word, word_offsets = np.diff(id_offsets), offsets_of(tokens.counts)
-        packed = []
+    def spell(self, words: pa.Array) -> Spellings:
+        """Encode distinct words, all in one call."""
+        encoder, lengths = self._encoder
+        line = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
+        ids = encoder.encode_to_numpy(" " + line).astype(self.id_type)
+        sizes = pc.binary_length(words).to_numpy()
+        offsets = np.searchsorted(offsets_of(lengths[ids]), offsets_of(sizes + 1))
+        ids[offsets[:-1][sizes == len(END)]] = self.size - 1
+        return Spellings(ids[: offsets[-1]], offsets)
+
+    def pack(self, tokens: Tokens, known: Spellings, places: np.ndarray) -> pa.Array:
+        """Each text's ids, as the bytes of an array of `id_type`.
+
+        `places` has each distinct token's number among the `known` words, or -1.
+        """
+        unknown = np.flatnonzero(places < 0)
+        fresh = self.spell(tokens.distinct.take(unknown))
+        ids = np.concatenate([known.ids, fresh.ids])
+        starts, sizes = known.offsets[places], known.offsets[places + 1] - known.offsets[places]
+        starts[unknown] = fresh.offsets[:-1] + len(known.ids)
+        sizes[unknown] = np.diff(fresh.offsets)
+        spans = np.column_stack([starts, sizes]).astype(np.int32)
+
+        packed, word_offsets = [], offsets_of(tokens.counts)
         for texts in bounded_slices(tokens.counts, _WORDS_AT_A_TIME):
             words = tokens.indexes[word_offsets[texts.start] : word_offsets[texts.stop]]
-            lengths = ids_per_word[words]
-            spelled = ids[ranges(id_offsets[words], lengths)]
-            cuts = offsets_of(lengths)[offsets_of(tokens.counts[texts])]
+            starts, sizes = spans.take(words, axis=0).T
+            spelled = ids.take(ranges(starts, sizes))
+            cuts = offsets_of(sizes)[offsets_of(tokens.counts[texts])]
             packed += [spelled[start:stop].tobytes() for start, stop in zip(cuts, cuts[1:])]
         return pa.array(packed, pa.binary())
 
-    def _encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words in one call, and where each word's ids start."""
-        encoder, lengths = self._encoder
-        line = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
-        ids = encoder.encode_to_numpy(" " + line).astype(self.id_type)
-        byte_offsets = offsets_of(pc.binary_length(words).to_numpy() + 1)
-        id_offsets = np.searchsorted(offsets_of(lengths[ids]), byte_offsets)
-        ids[id_offsets[words.index(END).as_py()]] = self.size - 1
-        return ids, id_offsets
-
 
 def unpack(packed: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The ids of some results of `Subwords.pack` one after the other, and each text's number."""

@@ -62,10 +62,18 @@ def count_tokens(texts: DataFrame) -> TokenCounts:
     )
 
 
-def tally(tokens: Tokens, frequent: pa.Table) -> dict[str, pa.Array]:
+def places_in(frequent: pa.Table, tokens: Tokens) -> np.ndarray:
+    """Each distinct token's row in `frequent`, or -1. Only the smaller side is indexed."""
+    found = pc.index_in(frequent["token"], tokens.distinct)
+    places = np.full(len(tokens.distinct), -1)
+    places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid().to_numpy())
+    return places
+
+
+def tally(tokens: Tokens, frequent: pa.Table, places: np.ndarray) -> dict[str, pa.Array]:
     """Each text's `TALLY_FIELDS`: its frequent tokens' sum of log10(count + 1), and the rest."""
-    found = frequent["count"].take(pc.index_in(tokens.distinct, frequent["token"]))
-    logs = np.log10(found.fill_null(0).to_numpy() + 1)[tokens.indexes]
+    found = frequent["count"].take(pa.array(places, mask=places < 0))
+    logs = np.log10(found.fill_null(0).to_numpy() + 1).take(tokens.indexes)
     offsets, rare = offsets_of(tokens.counts), np.flatnonzero(logs == 0)
     rare_offsets = np.searchsorted(rare, offsets)
     return {

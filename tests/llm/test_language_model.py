@@ -27,6 +27,12 @@ def logs(network: Network, *texts) -> np.ndarray:
     return network.log10_probabilities(np.concatenate(texts), np.array(list(map(len, texts))))
 
 
+def packed_ids(subwords: Subwords, texts: list[str]) -> pa.Array:
+    known, tokens = pa.array(["unused", "word", "ba"]), tokens_of(pa.array(texts))
+    places = word_counts.places_in(pa.table({"token": known}), tokens)
+    return subwords.pack(tokens, subwords.spell(known), places)
+
+
 def scored(docs) -> list[dict]:
     encoded = encode_corpus(docs, Subwords(), queries.LANGUAGE_HELD_OUT)
     return rows_of(score_corpus(encoded, train_language_model(encoded)))
@@ -68,7 +74,7 @@ def test_gradients_equal_finite_differences(network):
 
 def test_subwords_spell_the_words_and_then_end():
     subwords, texts = Subwords(), [text or "" for _, text, _ in ODD_ROWS] + ["<|endoftext|> Aé\vB"]
-    for text, packed in zip(texts, subwords.pack(tokens_of(pa.array(texts))), strict=True):
+    for text, packed in zip(texts, packed_ids(subwords, texts), strict=True):
         *ids, end = unpack(pa.array([packed.as_py()]), subwords.id_type)[0].tolist()
         spelled = b"".join(b" " + word for word in text.encode().lower().split())
         assert (subwords._encoder[0].decode_bytes(ids), end) == (spelled, subwords.size - 1)
@@ -82,9 +88,9 @@ def test_realistic_documents(spark, medium_tables, monkeypatch, frequent_tokens)
     assert_same_rows(scores.drop("score", "n_subwords"), expected)
 
     held_out = "FROM documents WHERE crc32(doc_id::VARCHAR) % 7 = 2"
-    texts = pa.array([row["text"] for row in corpus.corpus_sql(held_out, medium_tables)])
+    texts = [row["text"] for row in corpus.corpus_sql(held_out, medium_tables)]
     subwords = Subwords()
-    ids, _ = unpack(subwords.pack(tokens_of(texts)), subwords.id_type)
+    ids, _ = unpack(packed_ids(subwords, texts), subwords.id_type)
     best_without_context = np.log10(np.bincount(ids)[ids] / len(ids)).sum()
     [total] = scores.where("held_out").selectExpr("sum(score)").first()
     assert total > 0.85 * best_without_context
