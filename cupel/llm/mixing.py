@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cupel.functions.expressions import Expr, bind, listed, literal, named, quoted
-from cupel.llm.rows import ROW, counted_out, numbered_copies, packed, text_digest, unpacked
+from cupel.llm.rows import (
+    ROW,
+    counted_out,
+    numbered_copies,
+    packed,
+    shuffle_partitions,
+    text_digest,
+    unpacked,
+)
 from cupel.operators.joins import salted_lookup
 from cupel.sources.scratch import materialize
 
@@ -26,7 +34,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A source's order is cut into 2 ** 12 stretches, whose running sums are computed independently.
 _STRETCH_BITS = 12
 
-_SHUFFLE_ROUNDS = 32
+_SHUFFLE_STEPS = 32
 
 
 @dataclass(frozen=True)
@@ -140,7 +148,8 @@ def mix_sources(
     targets = materialize(_targets(ordered, weights, volume, max_epochs), "mix-targets")
     parts = _parts_of_blocks(ordered, targets, block_words)
     slots = _slots(_shard_counts(targets, block_words, blocks_per_shard, seed), block_words, seed)
-    spans = parts.join(slots, ["origin", "block"], "left").select(
+    # Spark takes the slots to be as few as the counts they grow from, and would broadcast them.
+    spans = parts.join(slots.hint("merge"), ["origin", "block"], "left").select(
         *["identity", "copy", "id", "source", "size", "source_size", "target"],
         *["shard", "slot", "epoch", "block", "offset", "first_word"],
         *named(taken="greatest(0L, least(words, coalesce(wanted, 0L) - offset))"),
@@ -161,9 +170,10 @@ def permuted(index: Expr, count: Expr, key: Expr) -> Expr:
     This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012), which needs no table and
     works for any count.
     """
-    partner = f"pmod(pmod(xxhash64({key}, turn), {count}) - here, {count})"
-    step = f"IF(xxhash64({key}, turn, greatest(here, {partner})) < 0, {partner}, here)"
-    return f"aggregate(sequence(1, {_SHUFFLE_ROUNDS}), bigint({index}), (here, turn) -> {step})"
+    keys = bind("base", key, f"transform(sequence(1, {_SHUFFLE_STEPS}), n -> xxhash64(base, n))")
+    partner = f"pmod(shiftright(own_key, 1) - here, {count})"
+    step = f"IF(xxhash64(own_key, greatest(here, {partner})) < 0, {partner}, here)"
+    return f"aggregate({keys}, bigint({index}), (here, own_key) -> {step})"
 
 
 def _by_origin(rows: DataFrame, *keys: str) -> GroupedData:
@@ -257,9 +267,11 @@ def _slots(counts: DataFrame, block_words: int, seed: int) -> DataFrame:
     A source's short last block stays last in every epoch, so each draw knows what came before it.
     """
     through = "sum(draws) OVER (PARTITION BY origin ORDER BY shard)"
+    # A block that can't be null spares the join a filter that would permute everything again.
+    block = f"coalesce(IF(number < whole, {permuted('number', 'whole', 'key')}, number), 0L)"
     return (
         counts.withColumn("through", F.expr(through))
-        .repartition("shard", "origin")
+        .repartition(shuffle_partitions(counts), "shard", "origin")
         .withColumn("draw", F.expr("explode(sequence(through - draws, through - 1))"))
         .select(
             "*",
@@ -276,7 +288,7 @@ def _slots(counts: DataFrame, block_words: int, seed: int) -> DataFrame:
             "epoch",
             *named(
                 slot="xxhash64(key, number)",
-                block=f"IF(number < whole, {permuted('number', 'whole', 'key')}, number)",
+                block=block,
                 wanted=f"quota - epoch * source_size - number * {block_words}",
             ),
         )

@@ -41,7 +41,7 @@ def counted_out(rows: DataFrame, count: Expr, number: str, key: str) -> DataFram
     return (
         rows.where(f"{count} > 0")
         .select("*", *named(_from=f"explode(sequence(0L, {count} - 1, {step}L))"))
-        .repartition(key, "_from")
+        .repartition(shuffle_partitions(rows), key, "_from")
         .withColumn(number, F.expr(f"explode(sequence(_from, least(_from + {step}, {count}) - 1))"))
         .drop("_from")
     )
