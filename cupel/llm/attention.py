@@ -9,6 +9,7 @@ result is an exact distribution whose cost does not depend on the size of the vo
 weights are learned by Adagrad, and the classes by online expectation maximization.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -26,6 +27,10 @@ _SMOOTHING = 1e-4
 # Exponents are clipped to this, which keeps every softmax finite and positive in 32 bits.
 _MAX_EXPONENT = 25
 
+# Read as an integer, a 32-bit float rises by 2 ** 23 with each doubling.
+_BITS_OF_ONE = 127 * 2**23
+_BITS_PER_EXPONENT = 2**23 / math.log(2)
+
 # How far each place of a window lies behind each predicting place; negative in the future.
 _DISTANCE = np.arange(STRIDE, WINDOW)[:, None] - np.arange(WINDOW)
 _IS_VISIBLE = _DISTANCE >= 0
@@ -195,8 +200,18 @@ def _add_to_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> n
 
 
 def _exponentials(values: np.ndarray) -> np.ndarray:
-    """In place, like `_normalized`."""
-    return np.exp(values.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=values), out=values)
+    """The weights of a softmax, which overwrites `values`.
+
+    In 32 bits the scaled exponent is read as the bits of a float (Schraudolph, 1999), which is
+    four times faster and at most 6% too high. Weights are divided by their own sum, so
+    probabilities still add up to 1.
+    """
+    values.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=values)
+    if values.dtype != np.float32:
+        return np.exp(values)
+    values *= _BITS_PER_EXPONENT
+    values += _BITS_OF_ONE
+    return values.astype(np.int32).view(np.float32)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
@@ -205,6 +220,7 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
 
 
 def _normalized(values: np.ndarray) -> np.ndarray:
+    """Scale each row, in place, to a sum of 1."""
     rows = values.reshape(-1, values.shape[-1])
     rows *= (1 / _row_sums(rows))[:, None]
     return values

@@ -44,13 +44,16 @@ class Spellings(NamedTuple):
 
 def tokens_of(texts: pa.Array) -> Tokens:
     """The words between ASCII white space, with A to Z in lower case, and then `END`."""
-    trimmed = pc.ascii_lower(pc.ascii_trim_whitespace(texts.cast(pa.string())))
-    closing = pc.if_else(pc.equal(trimmed, ""), "", " ")
-    lists = pc.ascii_split_whitespace(pc.binary_join_element_wise(trimmed, END, closing))
+    lists = pc.ascii_split_whitespace(_closed(texts))
     encoded = lists.flatten().dictionary_encode()
     return Tokens(encoded.dictionary, encoded.indices.to_numpy(), lists.value_lengths().to_numpy())
 
 
+def _closed(texts: pa.Array) -> pa.Array:
+    trimmed = pc.ascii_lower(pc.ascii_trim_whitespace(texts.cast(pa.string())))
+    return pc.binary_join_element_wise(trimmed, END, pc.if_else(pc.equal(trimmed, ""), "", " "))
+
+
 class Subwords:
     """The vocabulary in a file of tiktoken ranks, plus one last id for `END`.
 

@@ -72,6 +72,18 @@ def test_gradients_equal_finite_differences(network):
         assert (up - down) / 2 * math.log(10) == pytest.approx((gradient * nudge).sum(), rel=1e-4)
 
 
+def test_in_32_bits_the_model_stays_a_distribution_and_learns_in_the_same_direction(network):
+    narrow = {name: matrix.astype(np.float32) for name, matrix in network.weights.items()}
+    fast, exact = Learner(narrow, rate=0, age=0), Learner(network.weights, rate=0, age=0)
+    chances = [10 ** logs(fast, np.append(TEXT, token))[-1] for token in range(IDS)]
+    assert sum(chances) == pytest.approx(1, rel=1e-5)
+    assert logs(fast, TEXT) == pytest.approx(logs(exact, TEXT), abs=0.02)
+    [step] = fast._steps(TEXT, np.array([len(TEXT)]))
+    for name, gradient in exact.gradients(*step)[0].items():
+        error = fast.gradients(*step)[0][name] - gradient
+        assert np.linalg.norm(error) < 0.06 * np.linalg.norm(gradient)
+
+
 def test_subwords_spell_the_words_and_then_end():
     subwords, texts = Subwords(), [text or "" for _, text, _ in ODD_ROWS] + ["<|endoftext|> Aé\vB"]
     for text, packed in zip(texts, packed_ids(subwords, texts), strict=True):
