@@ -1,6 +1,8 @@
 """What customers write: notable complaints, telling words and themes."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import logging
+
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +16,14 @@ from cupel.sources.scratch import cached, materialize
 # Terms are hashed into this many dimensions, which bounds the model whatever the vocabulary.
 _TOPIC_DIMENSIONS = 1 << 14
 
-_MAX_TOPIC_SHARE = 0.6
-_TOPIC_ATTEMPTS = 5
+# Topics are useful if none holds more than this share of the comments, and if they leave at most
+# this share of the comments' scatter.
+MAX_TOPIC_SHARE = 0.6
+MAX_SCATTER_SHARE = 0.93
+
+_UNTIL_CONVERGED = 2**31 - 1
+
+_log = logging.getLogger(__name__)
 
 
 def top_voted_complaints(raw: DataFrame, count: int = 10) -> DataFrame:
@@ -66,39 +74,54 @@ def _term_vectors(comments: DataFrame) -> DataFrame:
     return Normalizer(inputCol="held", outputCol="features").transform(held)
 
 
-def _fit_topics(points: DataFrame, topics: int, seed: int) -> KMeansModel | None:
-    """Cluster by k-means; None if all points are alike.
-
-    Short texts can pile up in one catch-all cluster. If they do, other seeds are tried.
+def _with_topics(vectors: DataFrame, topics: int, seeds: range) -> DataFrame:
+    attempts = {}
+    with cached(vectors.select("features")) as points:
+        # Spark's k-means fails when it is asked for more clusters than there are distinct points.
+        distinct = points.selectExpr("approx_count_distinct(hash(features))").first()[0]
+        if min(topics, distinct) < 2:
+            return vectors.selectExpr("*", "0 AS topic")
+        k_means = KMeans(k=min(topics, distinct), maxIter=_UNTIL_CONVERGED, predictionCol="topic")
+        for seed in seeds:
+            assigned = k_means.setSeed(seed).fit(points).transform(vectors)
+            if (excess := _excess(assigned)) <= 1:
+                return assigned
+            attempts[excess] = assigned
+    _log.warning("The best topics found are %.2f times a bound on size or scatter", min(attempts))
+    return attempts[min(attempts)]
+
+
+def _excess(assigned: DataFrame) -> float:
+    """The larger of both shares as a multiple of its bound, on the terms and not their hashes.
+
+    The scatter of n unit vectors about their mean is n less their sum's squared length over n.
     """
-    # Spark's k-means fails when it is asked for more clusters than there are distinct points.
-    clusters = min(topics, points.selectExpr("approx_count_distinct(hash(features))").first()[0])
-    if clusters < 2:
-        return None
-    models = []
-    for attempt in range(_TOPIC_ATTEMPTS):
-        k_means = KMeans(k=clusters, seed=seed + attempt, maxIter=10, predictionCol="topic")
-        models.append(k_means.fit(points))
-        sizes = models[-1].summary.clusterSizes
-        if max(sizes) <= _MAX_TOPIC_SHARE * sum(sizes):
-            break
-    return min(models, key=lambda model: max(model.summary.clusterSizes))
+    weights = assigned.selectExpr("topic", "pow(size(terms), -0.5) AS w", "explode(terms) AS term")
+    sums = weights.groupingSets([["topic", "term"], ["term"]], "topic", "term").agg(
+        *named(total="sum(w)", squares="sum(w * w)")
+    )
+    figures = named(size="sum(squares)", scatter="sum(squares) - sum(total * total) / sum(squares)")
+    overall, *topics = sums.groupBy("topic").agg(*figures).orderBy("topic").collect()
+    largest = max(topic.size for topic in topics) / overall.size
+    remaining = sum(topic.scatter for topic in topics) / overall.scatter
+    return max(largest / MAX_TOPIC_SHARE, remaining / MAX_SCATTER_SHARE)
 
 
 def comment_topics(
-    silver: DataFrame, topics: int = 8, terms_per_topic: int = 5, seed: int = 7
+    silver: DataFrame, topics: int = 8, terms_per_topic: int = 5, seeds: range = range(7, 17)
 ) -> DataFrame:
-    """Each distinct comment with its theme, found by k-means, and the theme's commonest words."""
+    """Each distinct comment with its theme, found by k-means, and the theme's commonest words.
+
+    K-means runs to convergence from one seed after the other, until its result keeps both
+    `MAX_TOPIC_SHARE` and `MAX_SCATTER_SHARE`. If none does, the nearest is returned with a warning.
+    """
     comments = (
         silver.groupBy("comment")
         .agg(*named(row_count="count(*)"))
         .select("*", *named(terms=terms("comment")))
         .where("size(terms) > 0")
     )
-    vectors = _term_vectors(materialize(comments, "comments"))
-    with cached(vectors.select("features")) as points:
-        model = _fit_topics(points, topics, seed)
-    assigned = model.transform(vectors) if model else vectors.selectExpr("*", "0 AS topic")
+    assigned = _with_topics(_term_vectors(materialize(comments, "comments")), topics, seeds)
     occurrences = assigned.selectExpr("topic", "explode(terms) AS term")
     holders = occurrences.groupBy("topic", "term").count()
     names = (

@@ -13,9 +13,10 @@ from cupel.functions.reviews import (
     ranked,
     ratings_differ,
     review_in,
+    snapshot,
 )
 from cupel.functions.text import text_bytes
-from cupel.operators.joins import hot_keys, key_sizes, salted_join, salted_lookup
+from cupel.operators.joins import hot_keys, key_sizes, prefiltered, salted_join, salted_lookup
 from cupel.operators.ordered import Running, scan, slice_groups
 from cupel.operators.standardize import fold_comments
 from cupel.operators.validation import complete_rows
@@ -58,9 +59,26 @@ def version_pairs(batch: DataFrame, silver: DataFrame) -> DataFrame:
     """
     new, old = ({field: f"{side}_{field}" for field in REVIEW_FIELDS} for side in ("new", "old"))
     incoming = batch.select("id", *REVIEW_FIELDS).withColumnsRenamed(new)
-    published = silver.select("id", *REVIEW_FIELDS).withColumnsRenamed(old)
-    pairs = salted_lookup(incoming, published, ["id"], "inner").distinct()
-    return pairs.select("*", *named(changed=differs(new, old)))
+    pairs = _with_published_versions(incoming, silver)
+    fields = named(**{old[field]: f"old.{field}" for field in REVIEW_FIELDS})
+    return pairs.select(*incoming.columns, *fields, *named(changed=differs(new, review_in("old"))))
+
+
+def version_snapshots(batch: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per incoming review and load date, its differing published versions as history entries.
+
+    An entry takes its segment from the incoming row.
+    """
+    old = review_in("old")
+    changed = _with_published_versions(batch, silver).where(differs(THIS_ROW, old))
+    return changed.select("id", "odate", *named(snapshot=snapshot(old, "segmento"))).distinct()
+
+
+def _with_published_versions(incoming: DataFrame, silver: DataFrame) -> DataFrame:
+    """Each distinct row beside each distinct version, `old`, that was published under its id."""
+    rows = incoming.where("id IS NOT NULL")
+    versions = prefiltered(silver, rows, ["id"]).select("id", *named(old=struct(*REVIEW_FIELDS)))
+    return salted_lookup(rows.distinct(), versions.distinct(), ["id"], "inner", sample_from=rows)
 
 
 def detect_changes(raw: DataFrame, silver: DataFrame) -> DataFrame:
@@ -68,7 +86,8 @@ def detect_changes(raw: DataFrame, silver: DataFrame) -> DataFrame:
 
     A gap on either side is no change, and ratings are compared as numbers.
     """
-    published = silver.where("id IS NOT NULL").select(
+    identified = raw.where("id IS NOT NULL")
+    published = prefiltered(silver.where("id IS NOT NULL"), identified, ["id"]).select(
         "id",
         *named(
             old=struct(*REVIEW_FIELDS),
@@ -76,7 +95,7 @@ def detect_changes(raw: DataFrame, silver: DataFrame) -> DataFrame:
             replaced_odate="lead(odate) OVER (PARTITION BY id ORDER BY odate)",
         ),
     )
-    pairs = salted_lookup(raw, published, ["id"], "inner").where(
+    pairs = salted_lookup(identified, published, ["id"], "inner").where(
         "old_odate < odate AND (replaced_odate IS NULL OR replaced_odate >= odate)"
     )
     changes = exact_changes(THIS_ROW, review_in("old"))

@@ -19,12 +19,13 @@ from cupel.functions.expressions import (
 from cupel.functions.numbers import is_plain_decimal, lenient_int
 from cupel.functions.paths import has_segment
 from cupel.functions.text import is_blank
-from cupel.operators.joins import lookup, salted_lookup, subtract
+from cupel.operators.joins import lookup, prefiltered, salted_lookup, subtract
 from cupel.operators.merge import latest_deliveries
 from cupel.operators.ranking import first_rows
 from cupel.operators.standardize import as_batch
-from cupel.operators.validation import complete_rows, incomplete_rows, rows_with_repeated_key
+from cupel.operators.validation import complete_rows, incomplete_rows, repeated_keys
 from cupel.schemas import REVIEW_FIELDS
+from cupel.sources.scratch import materialize
 
 
 def duplicate_id_rows(raw: DataFrame) -> DataFrame:
@@ -37,8 +38,10 @@ def duplicate_id_rows(raw: DataFrame) -> DataFrame:
         load_dates="count(DISTINCT odate)",
         versions=f"count(DISTINCT {struct(*REVIEW_FIELDS)})",
     )
-    repeated = rows_with_repeated_key(raw).groupBy("id").agg(*figures)
-    rows = raw.select("id", "odate", "app", "cpf", "rating", "timestamp")
+    suspects = prefiltered(raw.where("id IS NOT NULL"), repeated_keys(raw), ["id"])
+    suspects = materialize(suspects.select("id", "odate", *REVIEW_FIELDS), "repeated-ids")
+    repeated = suspects.groupBy("id").agg(*figures).where("copies > 1")
+    rows = suspects.select("id", "odate", "app", "cpf", "rating", "timestamp")
     return salted_lookup(rows, repeated, ["id"], "inner")
 
 

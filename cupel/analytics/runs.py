@@ -17,7 +17,7 @@ from cupel.functions.times import (
     seconds_between,
     week_start,
 )
-from cupel.operators.joins import lookup
+from cupel.operators.joins import salted_lookup
 from cupel.operators.ordered import values_at_ranks, with_preceding_values
 from cupel.schemas import CHECK_NAMES, record
 
@@ -183,7 +183,7 @@ def run_duration_model(runs: DataFrame) -> DataFrame:
         seconds_per_record="regr_slope(seconds, records)",
     )
     lines = measured.groupBy("job").agg(*fits).where("has_spread")
-    return lookup(measured, lines, ["job"]).select(
+    return salted_lookup(measured, lines, ["job"], spread_by=["run_id"]).select(
         *measured.columns,
         "startup_seconds",
         "seconds_per_record",

@@ -8,11 +8,12 @@ from pyspark.sql import SparkSession
 
 from cupel import schemas
 from cupel.dates import as_date, today
-from cupel.jobs import late_files, load, repair, replay, sampling
-from cupel.jobs.lake import Lake
+from cupel.jobs import late_files, load, purge, rebuild, repair, replay, sampling
+from cupel.jobs.lake import LAYOUT, Lake
 from cupel.jobs.reports import DEFAULT_LABELS, Labels
 from cupel.plans.catalog import all_queries
 from cupel.sources.dated_table import DatedTable
+from cupel.sources.tables import empty_table
 from cupel.streaming.load import load_continuously
 
 _LABEL_OPTIONS = ("project", "job", "tower", "team")
@@ -24,63 +25,87 @@ def load_date(text: str) -> str:
     return text
 
 
-def _labels(options: argparse.Namespace) -> Labels:
-    return Labels(**{name: getattr(options, name) for name in _LABEL_OPTIONS})
+def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
+    return Lake.under(spark, options.lake, **{part: getattr(options, part) for part in LAYOUT})
+
+
+def _legacy(spark: SparkSession, path: str) -> DatedTable:
+    legacy = DatedTable(spark, path, schemas.LEGACY)
+    if not legacy.stored_dates():
+        raise FileNotFoundError(f"No load dates under {path}")
+    return legacy
+
+
+def _load_options(options: argparse.Namespace) -> dict:
+    labels = Labels(**{name: getattr(options, name) for name in _LABEL_OPTIONS})
+    return {"labels": labels, "transliterate": options.transliterate}
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load one date from bronze into silver and quarantine."""
-    load.load_day(Lake.under(spark, options.lake), options.run_date, options.env, _labels(options))
+    load.load_day(_lake(spark, options), options.run_date, options.env, **_load_options(options))
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a range of dates, skipping those that are already done."""
-    lake = Lake.under(spark, options.lake)
-    resume = not options.again
-    load.backfill(lake, options.first, options.last, options.env, _labels(options), resume)
+    settings = _load_options(options) | {"resume": not options.again}
+    load.backfill(_lake(spark, options), options.first, options.last, options.env, **settings)
 
 
 def _late_files(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load again from the earliest date that got files late, and show what changed."""
-    lake = Lake.under(spark, options.lake)
+    """Load again from the earliest date with files that no run has seen, and show what changed."""
     changes = late_files.reprocess_late_files(
-        lake, options.first, options.last, options.env, _labels(options)
+        _lake(spark, options), options.first, options.last, options.env, **_load_options(options)
     )
     changes.orderBy("odate").show(changes.count())
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load raw files as they land, also those under past dates."""
-    lake = Lake.under(spark, options.lake)
+    lake = _lake(spark, options)
     raw = lake.bronze.stream(options.files_per_batch)
-    query = load_continuously(raw, lake, options.checkpoint, options.first, every=options.every)
-    query.awaitTermination()
+    settings = _load_options(options) | {"every": options.every}
+    load_continuously(raw, lake, options.checkpoint, options.first, **settings).awaitTermination()
 
 
 def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean up stored silver in place."""
-    lake = Lake.under(spark, options.lake)
+    lake = _lake(spark, options)
     repair.repair_silver(lake.silver, lake.quarantine)
 
 
 def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
     """Move the quarantined rows that history can now complete into silver."""
-    lake = Lake.under(spark, options.lake)
+    lake = _lake(spark, options)
     outcomes = replay.replay_quarantine(lake.silver, lake.quarantine, options.work)
     outcomes.groupBy("outcome").count().show()
 
 
 def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite silver of the legacy layout into the lake's silver."""
-    legacy = DatedTable(spark, options.legacy, schemas.LEGACY)
-    if not legacy.stored_dates():
-        raise FileNotFoundError(f"No load dates under {options.legacy}")
-    repair.migrate_legacy(legacy.read(), Lake.under(spark, options.lake).silver)
+    repair.migrate_legacy(_legacy(spark, options.legacy).read(), _lake(spark, options).silver)
+
+
+def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Complete every silver row's history from all earlier dates."""
+    legacy = empty_table(spark, schemas.LEGACY)
+    if options.legacy:
+        legacy = _legacy(spark, options.legacy).read()
+    rebuild.rebuild_history(_lake(spark, options).silver, legacy)
+
+
+def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase, for good, the persons who have no review from a cut-off date on."""
+    lake = _lake(spark, options)
+    zones = [lake.silver, lake.quarantine]
+    if options.legacy:
+        zones.append(_legacy(spark, options.legacy))
+    purge.purge_inactive_persons(zones, lake.bronze.read_everything(), options.cut_off)
 
 
 def _sample(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy a share of the persons into a new lake."""
-    lake, target = Lake.under(spark, options.lake), Lake.under(spark, options.target)
+    lake, target = _lake(spark, options), Lake.under(spark, options.target)
     raw = lake.bronze.read_everything()
     sampling.copy_sample(raw, lake.silver.read(), target, options.fraction, options.seed)
 
@@ -96,11 +121,15 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
-    lake.add_argument("--lake", required=True, help="folder with bronze, silver and the logs")
-    run = argparse.ArgumentParser(add_help=False, parents=[lake])
-    run.add_argument("--env", required=True, choices=load.ENVIRONMENTS)
+    lake.add_argument("--lake", help="folder of the zones and logs that have none of their own")
+    for part, folder in LAYOUT.items():
+        lake.add_argument(f"--{part.replace('_', '-')}", help=f"default: LAKE/{folder}")
+    loads = argparse.ArgumentParser(add_help=False, parents=[lake])
+    loads.add_argument("--transliterate", action="store_true", help="spell out other scripts")
     for name in _LABEL_OPTIONS:
-        run.add_argument(f"--{name}", default=getattr(DEFAULT_LABELS, name), help="report label")
+        loads.add_argument(f"--{name}", default=getattr(DEFAULT_LABELS, name), help="report label")
+    run = argparse.ArgumentParser(add_help=False, parents=[loads])
+    run.add_argument("--env", required=True, choices=load.ENVIRONMENTS)
     span = argparse.ArgumentParser(add_help=False, parents=[run])
     span.add_argument("--first", required=True, type=load_date)
     span.add_argument("--last", required=True, type=load_date)
@@ -118,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _backfill, span)
     backfill.add_argument("--again", action="store_true", help="also load the dates that are done")
     command("late-files", _late_files, span)
-    stream = command("stream", _stream, lake)
+    stream = command("stream", _stream, loads)
     stream.add_argument("--first", required=True, type=load_date)
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--every", help="such as '5 minutes'; default: stop when caught up")
@@ -127,6 +156,10 @@ def _parser() -> argparse.ArgumentParser:
     retry = command("replay", _replay, lake)
     retry.add_argument("--work", required=True, help="a new folder, or that of a stopped replay")
     command("migrate", _migrate, lake).add_argument("--legacy", required=True)
+    command("rebuild", _rebuild, lake).add_argument("--legacy", help="silver of the old layout")
+    erase = command("purge", _purge, lake)
+    erase.add_argument("--cut-off", required=True, type=load_date)
+    erase.add_argument("--legacy", help="silver of the old layout, which is purged too")
     sample = command("sample", _sample, lake)
     sample.add_argument("--target", required=True)
     sample.add_argument("--fraction", type=float, default=0.1)
@@ -142,7 +175,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Master, memory and other settings come from Spark's own configuration."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if "lake" in options and not (options.lake or all(getattr(options, part) for part in LAYOUT)):
+        parser.error("give --lake, or a folder for each zone and log")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cupel").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"cupel {options.command}").getOrCreate()

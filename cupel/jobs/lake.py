@@ -12,10 +12,18 @@ from cupel.sources.dated_table import DatedTable
 from cupel.sources.json_log import JsonLog
 from cupel.sources.raw_zone import RawZone
 
+LAYOUT = {
+    "bronze": "bronze",
+    "silver": "silver",
+    "quarantine": "quarantine",
+    "success_log": "logs/success",
+    "failure_log": "logs/failure",
+}
+
 
 @dataclass(frozen=True)
 class Lake:
-    """Three zones and two logs. Construct it directly when they don't share a root."""
+    """Three zones and two logs."""
 
     bronze: RawZone
     silver: DatedTable
@@ -24,16 +32,20 @@ class Lake:
     failure_log: JsonLog
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str) -> "Lake":
-        """The standard layout below one folder."""
-        if not root.strip():
-            raise ValueError("A lake's path must not be empty")
+    def under(cls, spark: SparkSession, root: str | None = None, **own: str | None) -> "Lake":
+        """The standard `LAYOUT` below one folder. Any part can be given a folder of its `own`."""
+        if unknown := own.keys() - LAYOUT.keys():
+            raise TypeError(f"A lake has no {', '.join(sorted(unknown))}")
+        shared = [part for part in LAYOUT if not own.get(part)]
+        if shared and not (root and root.strip()):
+            raise ValueError(f"A lake's path must not be empty: it has to hold {', '.join(shared)}")
+        paths = {part: own.get(part) or f"{root}/{folder}" for part, folder in LAYOUT.items()}
         return cls(
-            bronze=RawZone(spark, f"{root}/bronze"),
-            silver=DatedTable(spark, f"{root}/silver", schemas.SILVER),
-            quarantine=DatedTable(spark, f"{root}/quarantine", schemas.SILVER),
-            success_log=JsonLog(spark, f"{root}/logs/success", schemas.SUCCESS_REPORT),
-            failure_log=JsonLog(spark, f"{root}/logs/failure", schemas.FAILURE_REPORT),
+            bronze=RawZone(spark, paths["bronze"]),
+            silver=DatedTable(spark, paths["silver"], schemas.SILVER),
+            quarantine=DatedTable(spark, paths["quarantine"], schemas.SILVER),
+            success_log=JsonLog(spark, paths["success_log"], schemas.SUCCESS_REPORT),
+            failure_log=JsonLog(spark, paths["failure_log"], schemas.FAILURE_REPORT),
         )
 
     @property

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from cupel.functions.expressions import all_present, named, struct
 from cupel.functions.reviews import THIS_ROW, filled, review_in
-from cupel.operators.joins import lookup
+from cupel.operators.joins import prefiltered, salted_lookup
 from cupel.operators.merge import donors_for
 from cupel.schemas import REVIEW_FIELDS, SILVER, extended
 from cupel.sources.dated_table import DatedTable
@@ -20,7 +20,8 @@ def replay_outcomes(quarantine: DataFrame, silver: DataFrame) -> DataFrame:
     `superseded`: silver holds the review under the same or a later date. `promoted`: the person's
     latest published review fills all its gaps, and the row shows the filled values. Else `kept`.
     """
-    published = silver.groupBy("id").agg(*named(published_odate="max(odate)"))
+    relevant = prefiltered(silver, quarantine, ["id"])
+    published = relevant.groupBy("id").agg(*named(published_odate="max(odate)"))
     donors = donors_for(quarantine, silver).select("cpf", *named(donor=struct(*REVIEW_FIELDS)))
     completed = filled(THIS_ROW, review_in("donor"))
     outcome = f"""CASE
@@ -28,8 +29,10 @@ def replay_outcomes(quarantine: DataFrame, silver: DataFrame) -> DataFrame:
         WHEN {all_present(("id", *completed.values()))} THEN 'promoted'
         ELSE 'kept' END"""
     fields = {name: f"IF(outcome = 'promoted', {completed[name]}, {name})" for name in completed}
+    # Null ids and null cpfs, the usual reasons to be here, are salted like any frequent key.
+    dated = salted_lookup(quarantine, published, ["id"], spread_by=["cpf", "timestamp"])
     return (
-        lookup(lookup(quarantine, published, ["id"]), donors, ["cpf"])
+        salted_lookup(dated, donors, ["cpf"], spread_by=["id", "timestamp"], sample_from=quarantine)
         .select("*", *named(outcome=outcome))
         .select("id", *named(**fields), "segmento", "historical_data", "odate", "outcome")
     )

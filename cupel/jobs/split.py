@@ -3,11 +3,14 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from cupel.concurrency import together
-from cupel.operators.validation import REVIEW_RULES, Rules, run_checks, with_reasons
+from cupel.functions.expressions import named
+from cupel.operators.validation import REVIEW_RULES, Rules, repeated_keys, run_checks, with_reasons
 from cupel.sources.dated_table import DatedTable
+from cupel.sources.layout import clustered
+from cupel.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
@@ -29,30 +32,25 @@ def validate_and_split(rows: DataFrame, path: str, rules: Rules = REVIEW_RULES)
     if not path.strip():
         raise ValueError("The target path must not be empty")
     spark = rows.sparkSession
-    judged = with_reasons(rows, rules, within=["odate"])
+    repeated = materialize(repeated_keys(rows, rules.key, ["odate"]), "repeated-keys")
+    judged = with_reasons(rows, rules, ["odate"], repeated)
     routed = judged.selectExpr("*", "IF(size(reasons) = 0, 'valid', 'invalid') AS zone")
     tables = {
         zone: DatedTable(spark, f"{path}/zone={zone}", judged.schema)
         for zone in ("valid", "invalid")
     }
-    emptied = _dates_left_empty(routed, tables)
-    writer = routed.write.option("partitionOverwriteMode", "dynamic").partitionBy("zone", "odate")
+    written = Observation()
+    dates = {zone: f"collect_set(IF(zone = '{zone}', odate, NULL))" for zone in tables}
+    observed = clustered(routed, "zone", "odate").observe(written, *named(**dates))
+    writer = observed.write.option("partitionOverwriteMode", "dynamic").partitionBy("zone", "odate")
     checks, _ = together(
         spark,
-        run_checks(rows, rules, within=["odate"]).toArrow,
+        run_checks(rows, rules, ["odate"], repeated=repeated).toArrow,
         lambda: writer.parquet(path, mode="overwrite", compression="snappy"),
     )
-    for zone, load_date in emptied:
-        tables[zone].clear([load_date])
+    if all_dates := set(checks["odate"].to_pylist()):
+        for zone, table in tables.items():
+            table.clear(all_dates.difference(written.get[zone]))
     for check in checks.to_pylist():
         _log.info("%(odate)s %(check_name)s: %(code)d %(message)s", check)
     return Split(**tables, checks=spark.createDataFrame(checks))
-
-
-def _dates_left_empty(routed: DataFrame, tables: dict[str, DatedTable]) -> set[tuple[str, str]]:
-    """The stored zones and dates whose rows now all go to the other zone."""
-    stored = {(zone, day) for zone, table in tables.items() for day in table.stored_dates()}
-    if not stored:
-        return set()
-    written = set(map(tuple, routed.select("zone", "odate").distinct().collect()))
-    return {(zone, day) for zone in tables for _, day in written} & (stored - written)

@@ -115,7 +115,7 @@ def salted_lookup(
 
 
 def hot_keys(sizes: DataFrame, key: str, rows_per_bucket: int) -> DataFrame:
-    """The keys that need salting, given each key's `left_rows` and `right_rows`."""
+    """The keys that need salting, given their `left_rows` and `right_rows`. Other columns stay."""
     salts = {
         column: f"int(greatest(1, least(ceil({side}_rows / {rows_per_bucket:d}), {MAX_SALTS})))"
         for side, column in _SALTS.items()
@@ -123,7 +123,8 @@ def hot_keys(sizes: DataFrame, key: str, rows_per_bucket: int) -> DataFrame:
     heavy = sizes.where(f"greatest(left_rows, right_rows) > {rows_per_bucket:d}")
     lightness = F.expr("-(left_rows + 1D) * (right_rows + 1D)")
     heaviest = heavy.orderBy(lightness, key).limit(MAX_HOT_KEYS)
-    return heaviest.select(key, *named(**salts, _paired="left_rows > 0 AND right_rows > 0"))
+    added = named(**salts, _paired="left_rows > 0 AND right_rows > 0")
+    return heaviest.select("*", *added).drop("left_rows", "right_rows")
 
 
 def key_sizes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

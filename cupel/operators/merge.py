@@ -2,11 +2,11 @@
 
 History is reduced to one row per person, holding that person's distinct reviews, before it meets
 the batch. The join therefore yields one row per incoming review rather than one per pair.
+A Bloom filter drops other persons' history inside the scan, and the rest is shuffled once: the
+batch comes to where it was gathered. Only the lists of very busy persons are copied onward.
 A `batch` is raw rows as `standardize.as_batch` returns them.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +14,10 @@ from cupel.dates import END_OF_TIME
 from cupel.functions.arrays import sorted_distinct
 from cupel.functions.expressions import Expr, all_present, bind, literal, named, struct
 from cupel.functions.reviews import THIS_ROW, differs, filled, ranked, review_in, snapshot
-from cupel.operators.joins import hot_keys, salted_join, salted_lookup
+from cupel.operators.joins import hot_keys, prefiltered, salted_join
 from cupel.operators.ranking import latest_per_key
-from cupel.operators.validation import incomplete_rows
+from cupel.operators.standardize import as_batch
+from cupel.operators.validation import complete_rows, incomplete_rows
 from cupel.schemas import RECENCY_ORDER, REVIEW_FIELDS
 
 # A person with more incoming rows than this is spread over several tasks. It is low because each
@@ -35,14 +36,10 @@ def latest_deliveries(batch: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["odate", "id"], RECENCY_ORDER, deliveries="count(*)")
 
 
-def donors_for(rows: DataFrame, history: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """All of history that filling `rows` needs: the latest review of each person with a gap.
-
-    With `per=["odate"]`, it is the latest of each load date.
-    """
-    in_need = incomplete_rows(rows).select("cpf").distinct()
-    reviews = salted_lookup(history, in_need, ["cpf"], "semi", spread_by=["id"])
-    return latest_per_key(reviews.select(*per, "id", *REVIEW_FIELDS), ["cpf", *per], RECENCY_ORDER)
+def donors_for(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """The latest review of each person who has a gap in `rows`, and of a few others."""
+    reviews = prefiltered(history, incomplete_rows(rows), ["cpf"])
+    return latest_per_key(reviews.select(*REVIEW_FIELDS), ["cpf"], RECENCY_ORDER)
 
 
 def merge_with_history(
@@ -58,23 +55,45 @@ def merge_with_history(
     """
     undated = _dated(batch, literal(END_OF_TIME))
     persons = _persons(undated, match_on)
-    versions = _versions(_dated(history, _ALWAYS), persons, match_on)
+    versions = _versions(_dated(_of_persons(history, persons, match_on), _ALWAYS), match_on)
     merged = _enrich(latest_deliveries(undated), versions, persons, match_on, fill_gaps)
     return merged.select(*MERGED_COLUMNS)
 
 
+def fill_from_history(raw: DataFrame, history: DataFrame) -> DataFrame:
+    """`merge_with_history` of raw rows without `historical_data`, at a fraction of its cost."""
+    filled_rows = fill_each_date(_dated(raw, literal(END_OF_TIME)), _dated(history, _ALWAYS))
+    return filled_rows.where("id IS NOT NULL").drop("odate", "deliveries")
+
+
 def merge_each_date(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """Merge every load date of `batch`, on its own, with the `history` rows of earlier dates.
+    """Merge every load date of `batch`, on its own, with all of `history`, which must precede it.
 
     Gives `odate`, the merged columns and `deliveries`. Rows without id are kept one by one, as
     they are and without history.
     """
     persons = _persons(batch, "cpf")
-    versions = _versions(history, persons, "cpf")
+    versions = _versions(_dated(_of_persons(history, persons, "cpf"), _ALWAYS), "cpf")
     merged = _enrich(latest_deliveries(batch), versions, persons, "cpf")
     return merged.unionByName(_unidentified(batch))
 
 
+def fill_each_date(raw: DataFrame, history: DataFrame) -> DataFrame:
+    """Fill every load date of raw rows, on its own, from the `history` rows of earlier dates.
+
+    The columns are those of `merge_each_date` without `historical_data`. Only rows with a gap are
+    joined, and only to their person's latest review of each date.
+    """
+    batch = as_batch(raw)
+    latest = latest_deliveries(batch)
+    persons = _persons(incomplete_rows(as_batch(raw, fold=False)), "cpf")
+    reviews = _of_persons(history, persons, "cpf").select("odate", *REVIEW_FIELDS)
+    versions = _versions(latest_per_key(reviews, ["cpf", "odate"], RECENCY_ORDER), "cpf")
+    mended = _enrich(incomplete_rows(latest), versions, persons, "cpf")
+    others = mended.unionByName(_unidentified(batch)).drop("historical_data")
+    return complete_rows(latest).unionByName(others)
+
+
 def merge_consecutive_dates(batch: DataFrame, history: DataFrame) -> DataFrame:
     """What merging the dates of `batch` one after the other gives, from one pass over `history`.
 
@@ -83,13 +102,31 @@ def merge_consecutive_dates(batch: DataFrame, history: DataFrame) -> DataFrame:
     """
     latest = latest_deliveries(batch)
     persons = _persons(batch, "cpf")
-    # The condition always holds. It keeps Spark from pruning or filtering this use of `latest`
-    # differently from the other, so that the batch is folded and shuffled only once.
-    pending = _dated(latest, "IF(deliveries > 0, odate, NULL)")
-    versions = _versions(_dated(history, _ALWAYS), persons, "cpf", pending)
+    # No row will carry the reviews of a person's last date, and a busy person has many. The first
+    # condition always holds. It keeps Spark from pruning this use of `latest` differently from the
+    # others, so that the batch is folded and shuffled only once.
+    pending = latest.join(F.broadcast(_busy(persons, "cpf")), "cpf", "left").where(
+        "deliveries > 0 AND (last_date IS NULL OR int(odate) < last_date)"
+    )
+    published = _dated(_of_persons(history, persons, "cpf"), _ALWAYS)
+    columns = ("odate", *REVIEW_FIELDS)
+    reviews = published.select(*columns).union(pending.select(*columns))
+    versions = _versions(reviews, "cpf", _as_published("entries"))
     return _enrich(latest, versions, persons, "cpf").unionByName(_unidentified(batch))
 
 
+def with_earlier_reviews(rows: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Add `earlier`: the distinct `reviews` of a row's person under earlier dates, in order."""
+    return _with_earlier(rows, _versions(reviews, "cpf"), _persons(rows, "cpf"), "cpf")
+
+
+def history_from(reviews: Expr) -> Expr:
+    """The `historical_data` that a row gets from an ordered array of ranked reviews."""
+    old = review_in("old")
+    changed = f"filter({reviews}, old -> {differs(THIS_ROW, old)})"
+    return f"coalesce(transform({changed}, old -> {snapshot(old, 'segmento')}), array())"
+
+
 def _dated(rows: DataFrame, odate: Expr) -> DataFrame:
     return rows.withColumn("odate", F.expr(odate))
 
@@ -97,28 +134,30 @@ def _dated(rows: DataFrame, odate: Expr) -> DataFrame:
 def _persons(batch: DataFrame, key: str) -> DataFrame:
     """Each person of the batch with their number of rows and last load date."""
     # The maximum of a number, unlike that of a text, needs no sort.
-    last_odate = "lpad(max(int(odate)), 8, '0')"
-    return batch.groupBy(key).agg(*named(batch_rows="count(*)", last_odate=last_odate))
+    figures = named(batch_rows="count(*)", last_date="max(int(odate))")
+    return batch.where(f"{key} IS NOT NULL").groupBy(key).agg(*figures)
 
 
-def _versions(
-    history: DataFrame, persons: DataFrame, key: str, pending: DataFrame | None = None
-) -> DataFrame:
-    """Per person, their distinct reviews in ascending order, each with its earliest `since`.
+def _busy(persons: DataFrame, key: str) -> DataFrame:
+    sizes = persons.select(key, "last_date", *named(left_rows="batch_rows", right_rows="0L"))
+    return hot_keys(sizes, key, ROWS_PER_BUCKET)
 
-    A review is history for the load dates after `since`. `pending` holds incoming rows, which
-    become history once they are filled, if they are then complete.
 
-    Only reviews that some incoming row will carry are gathered, and repeats collapse before the
-    shuffle, so a list is about as long as the `historical_data` that has to be written.
+def _of_persons(history: DataFrame, persons: DataFrame, key: str) -> DataFrame:
+    # The condition always holds. With it, the filter and the list of busy persons share one scan.
+    return prefiltered(history, persons.where("batch_rows > 0"), [key])
+
+
+def _versions(reviews: DataFrame, key: str, published: Expr = "entries") -> DataFrame:
+    """Per person, their distinct reviews in ascending order, each with its earliest `since`.
+
+    A review is history for the load dates after `since`, which is its `odate`. Repeats collapse
+    before the shuffle, so a list is about as long as the `historical_data` that has to be written.
+    `published` can narrow down the gathered `entries`.
     """
-    entry = named(review_id="id", entry=struct(review=ranked(THIS_ROW), since="odate"))
-    entries, published = history.select(key, *entry), "entries"
-    if pending is not None:
-        entries, published = entries.union(pending.select(key, *entry)), _as_published("entries")
-    matched = salted_lookup(entries, persons, [key], "inner", ["review_id"], sample_from=history)
-    needed = matched.where("entry.since < last_odate")
-    gathered = needed.groupBy(key).agg(*named(entries="collect_set(entry)"))
+    entry = struct(review=ranked(THIS_ROW), since="odate")
+    persons = reviews.where(f"{key} IS NOT NULL").groupBy(key)
+    gathered = persons.agg(*named(entries=f"collect_set({entry})"))
     return gathered.select(key, *named(versions=sorted_distinct(published, by="review")))
 
 
@@ -135,19 +174,27 @@ def _as_published(entries: Expr) -> Expr:
     return f"IF(forall({entries}, entry -> {is_complete}), {entries}, {replayed})"
 
 
+def _with_earlier(rows: DataFrame, versions: DataFrame, persons: DataFrame, key: str) -> DataFrame:
+    """Add `earlier`. Lists stay where they were gathered, except that busy ones are salted."""
+    hot = _busy(persons, key).drop("last_date")
+    marks = F.broadcast(hot.selectExpr(key, "true AS is_busy"))
+    marked, lists = (side.join(marks, key, "left") for side in (rows, versions))
+    # Rows without a person go with the busy ones, where they are scattered.
+    is_salted = f"is_busy IS NOT NULL OR {key} IS NULL"
+    ordinary = marked.where(f"NOT ({is_salted})").join(versions, key, "left")
+    busy_rows, busy_lists = marked.where(is_salted), lists.where("is_busy").drop("is_busy")
+    busy = salted_join(busy_rows, busy_lists, key, "left", hot, ["odate", "id"], [key])
+    earlier = "filter(versions, version -> version.since < odate).review"
+    return ordinary.unionByName(busy).select(*rows.columns, *named(earlier=earlier))
+
+
 def _enrich(
     latest: DataFrame, versions: DataFrame, persons: DataFrame, key: str, fill_gaps: bool = True
 ) -> DataFrame:
-    sizes = persons.select(key, *named(left_rows="batch_rows", right_rows="0L"))
-    hot = hot_keys(sizes, key, ROWS_PER_BUCKET)
-    joined = salted_join(latest, versions, key, "left", hot, ["odate", "id"], [key])
-    earlier = "filter(versions, version -> version.since < odate).review"
-    old = review_in("old")
-    changed = f"filter(earlier, old -> {differs(THIS_ROW, old)})"
-    history = f"coalesce(transform({changed}, old -> {snapshot(old, 'segmento')}), array())"
     fields = filled(THIS_ROW, review_in("try_element_at(earlier, -1)")) if fill_gaps else THIS_ROW
-    return joined.withColumn("earlier", F.expr(earlier)).select(
-        "odate", "id", *named(**fields), "segmento", *named(historical_data=history), "deliveries"
+    history = named(historical_data=history_from("earlier"))
+    return _with_earlier(latest, versions, persons, key).select(
+        "odate", "id", *named(**fields), "segmento", *history, "deliveries"
     )
 
 

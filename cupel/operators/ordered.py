@@ -9,10 +9,11 @@ the cuts fall.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cupel.functions.expressions import Expr, bind, listed, literal, named, struct
+from cupel.sources.scratch import cached
 
 ROWS_PER_SLICE = 20_000
 
@@ -60,14 +61,8 @@ def slice_groups(
     group = f"xxhash64({listed(keys)})"
     position = struct(_group=group, **{column: column for column in order})
     sample = points.sample(1 / ROWS_PER_SLICE, seed=1).select(*named(cut=position, draw="rand(2)"))
-    large_groups = (
-        sample.orderBy("draw")
-        .limit(MAX_CUTS)
-        .groupBy("cut._group")
-        .agg(*named(cuts="collect_list(to_json(cut))"))
-        .where(f"size(cuts) >= {_MIN_CUTS_PER_GROUP}")
-        .collect()
-    )
+    with cached(sample):
+        large_groups = _large_groups(sample)
     if not large_groups:
         return rows.withColumn(SLICE, F.expr("CAST(NULL AS INT)"))
 
@@ -79,6 +74,21 @@ def slice_groups(
     return rows.withColumn(SLICE, F.expr(f"IF({is_large}, {number}, NULL)"))
 
 
+def _large_groups(sample: DataFrame) -> list[Row]:
+    """The hash and the `cuts` of each large group. The sample is thinned before one task has it."""
+    hits = sample.count()
+    if hits < _MIN_CUTS_PER_GROUP:
+        return []
+    return (
+        sample.where(f"draw * {hits} < {MAX_CUTS}")
+        .limit(MAX_CUTS)
+        .groupBy("cut._group")
+        .agg(*named(cuts="collect_list(to_json(cut))"))
+        .where(f"size(cuts) >= {_MIN_CUTS_PER_GROUP}")
+        .collect()
+    )
+
+
 def count_not_above(sorted_array: Expr, length: int, value: Expr) -> Expr:
     """How many entries of a constant sorted array are at most `value`, by binary search."""
     steps = listed(str(1 << bit) for bit in reversed(range(length.bit_length())))
@@ -105,8 +115,12 @@ def scan(
 
 
 def _join_slices(sliced: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach one summary per slice of a large group. There are at most 2 * MAX_CUTS of them."""
-    part = F.expr(f"IF({SLICE} IS NULL, NULL, {struct(*keys, SLICE)})")
+    """Attach one summary per slice of a large group. There are at most 2 * MAX_CUTS of them.
+
+    A digest stands for the group's keys, which can be long.
+    """
+    digest = f"unhex(sha2(to_json({struct(*keys)}), 256))"
+    part = F.expr(f"IF({SLICE} IS NULL, NULL, {struct(SLICE, digest=digest)})")
     summaries = per_slice.withColumn("_part", part).drop(*keys, SLICE)
     return sliced.withColumn("_part", part).join(F.broadcast(summaries), "_part", "left")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.paths import has_segment, segment_of_app
 from cupel.functions.text import fold_ascii
+from cupel.operators.transliterate import with_transliteration
 from cupel.schemas import REVIEW_FIELDS
 
 STANDARD_COLUMNS = (
@@ -32,8 +33,10 @@ def in_segments(raw: DataFrame) -> DataFrame:
     return raw.where(has_segment("app")).withColumn("segmento", F.expr(segment_of_app("app")))
 
 
-def fold_comments(rows: DataFrame) -> DataFrame:
-    """Fold `comment` to upper-case ASCII."""
+def fold_comments(rows: DataFrame, transliterate: bool = False) -> DataFrame:
+    """Fold `comment` to upper-case ASCII. `transliterate` spells out other scripts, in one job."""
+    if transliterate:
+        return with_transliteration(rows, "comment", "comment")
     return rows.withColumn("comment", F.expr(fold_ascii("comment")))
 
 

@@ -3,6 +3,7 @@
 import re
 import unicodedata
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,34 +22,59 @@ _CYRILLIC_DIGRAPHS = {
     "Я": "YA",
 }
 
+# Signs that ICU leaves alone, with their usual ASCII forms.
+_SIGNS = {"、": ",", "。": ".", "।": ".", "•": "*", "·": "*", "€": "EUR", "£": "GBP", "¥": "JPY"}
+
+# Two private characters in a spelling stand for an effect on a neighbour: taking the place of the
+# vowel before, and doubling the consonant after.
+_REPLACES_VOWEL = "\ue000"
+_DOUBLES_CONSONANT = "\ue001"
+_VOWEL_REPLACING_NAMES = re.compile(r"VOWEL SIGN|SIGN VIRAMA|ANA LETTER SMALL [YW]?[AEIOU]$")
+
 _CHARACTERS_PER_CALL = 1000
 
 
 def with_transliteration(rows: DataFrame, source: str, target: str) -> DataFrame:
-    """Add `target`: `source` folded to ASCII, with the letters that folding drops spelled out.
+    """Add `target`: `source` folded to ASCII, with the writing that folding drops spelled out.
 
     One job collects the characters in use, which Unicode bounds. Their spellings come from the ICU
-    library that ships with Spark, one character at a time, so ideographs get a Mandarin reading.
+    library that ships with Spark, so ideographs get a Mandarin reading. Vowel signs and small kana
+    merge with their base letter. Punctuation without an ASCII form becomes a space; emoji vanish.
     """
     in_use = rows.selectExpr(rf"explode_outer(regexp_extract_all({source}, r'\P{{ASCII}}', 0))")
     characters = (character for (character,) in in_use.distinct().collect() if character)
-    spellings = _spell(rows.sparkSession, sorted(filter(_is_dropped_letter, characters)))
-    return rows.withColumn(target, F.expr(fold_ascii(source, spellings)))
+    spellings = _spell(rows.sparkSession, sorted(filter(_is_dropped_writing, characters)))
+    marks = _REPLACES_VOWEL + _DOUBLES_CONSONANT
+    spelled = fold_ascii(source, spellings)
+    if any(spelling[0] in marks for spelling in spellings.values()):
+        doubled = f"regexp_replace({spelled}, '{_DOUBLES_CONSONANT}([B-Z&&[^EIOU]])', '$1$1')"
+        replaced = f"(?<=SH|CH|J)I{_REPLACES_VOWEL}Y|[AEIOU]{_REPLACES_VOWEL}|[{marks}]"
+        spelled = f"regexp_replace({doubled}, '{replaced}', '')"
+    return rows.withColumn(target, F.expr(spelled))
 
 
-def _is_dropped_letter(character: str) -> bool:
-    is_writing = unicodedata.category(character).startswith(("L", "M", "Nd"))
+def _is_dropped_writing(character: str) -> bool:
+    is_writing = unicodedata.category(character).startswith(("L", "M", "N", "P", "Sc", "Sm"))
     return is_writing and not fold_character(character)
 
 
-def _spell(spark: SparkSession, letters: Sequence[str]) -> dict[str, str]:
+def _spell(spark: SparkSession, characters: Sequence[str]) -> dict[str, str]:
     transliterator = getattr(spark._jvm, "com.ibm.icu.text.Transliterator")
     icu = transliterator.getInstance("Any-Latin; Latin-ASCII")
     spellings = {}
-    for start in range(0, len(letters), _CHARACTERS_PER_CALL):
-        chunk = letters[start : start + _CHARACTERS_PER_CALL]
-        for letter, latin in zip(chunk, icu.transliterate("\n".join(chunk)).split("\n")):
-            spelled = _CYRILLIC_DIGRAPHS.get(letter.upper(), re.sub("[^A-Z0-9]", "", latin.upper()))
-            is_word = spelled and unicodedata.name(letter, "").startswith("CJK")
-            spellings[letter] = spelled + " " if is_word else spelled
-    return {letter: spelled for letter, spelled in spellings.items() if spelled}
+    for chunk in batched(characters, _CHARACTERS_PER_CALL):
+        latin = icu.transliterate("\n".join(chunk)).split("\n")
+        spellings.update(zip(chunk, map(_spelling, chunk, latin)))
+    return {character: spelled for character, spelled in spellings.items() if spelled}
+
+
+def _spelling(character: str, latin: str) -> str:
+    name, latin = unicodedata.name(character, ""), latin.upper()
+    if unicodedata.category(character)[0] in "PS":
+        return _SIGNS.get(character, latin if latin and latin.isascii() else " ")
+    spelled = _CYRILLIC_DIGRAPHS.get(character.upper(), re.sub("[^A-Z0-9]", "", latin))
+    if name.endswith("ANA LETTER SMALL TU"):
+        return _DOUBLES_CONSONANT
+    if _VOWEL_REPLACING_NAMES.search(name):
+        return _REPLACES_VOWEL + spelled
+    return spelled + " " if spelled and name.startswith("CJK") else spelled

@@ -18,7 +18,7 @@ from cupel.functions.expressions import (
     struct,
 )
 from cupel.operators.conform import as_int
-from cupel.operators.joins import salted_lookup
+from cupel.operators.joins import counted_salts, salted_lookup
 from cupel.schemas import CHECK_NAMES, CRITICAL_FIELDS, REVIEW_FIELDS
 
 # Result codes of a check, borrowed from HTTP.
@@ -57,9 +57,11 @@ def incomplete_rows(rows: DataFrame, required: Sequence[str] = REVIEW_FIELDS) ->
 
 
 def repeated_keys(rows: DataFrame, key: str = "id", within: Sequence[str] = ()) -> DataFrame:
-    """The non-null keys that stand on several rows of a group, with their number of `copies`."""
-    counted = rows.where(f"{key} IS NOT NULL").groupBy(*within, key).agg(*named(copies="count(*)"))
-    return counted.where("copies > 1")
+    """The keys that stand on several rows of a group, with their number of `copies`.
+
+    Null is no repeated key and matches nothing, but it is listed, because it can skew a join too.
+    """
+    return rows.groupBy(*within, key).agg(*named(copies="count(*)")).where("copies > 1")
 
 
 def rows_with_repeated_key(
@@ -75,13 +77,24 @@ def _is_non_numeric(rows: DataFrame, column: str) -> Expr:
 
 
 def with_reasons(
-    rows: DataFrame, rules: Rules = REVIEW_RULES, within: Sequence[str] = ()
+    rows: DataFrame,
+    rules: Rules = REVIEW_RULES,
+    within: Sequence[str] = (),
+    repeated: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `reasons`, the faults for which a row is rejected; a valid row has none."""
+    """Add `reasons`, the faults for which a row is rejected; a valid row has none.
+
+    `repeated` can give the stored result of `repeated_keys`, which saves two scans.
+    """
     faults = {f"null_{column}": f"{column} IS NULL" for column in (rules.key, *rules.required)}
     marked = rows
     if rules.reject_duplicates:
-        marked = salted_lookup(rows, repeated_keys(rows, rules.key, within), [*within, rules.key])
+        keys, salts = [*within, rules.key], None
+        if repeated is None:
+            repeated = repeated_keys(rows, rules.key, within)
+        else:
+            salts = counted_salts(repeated, keys, "copies")
+        marked = salted_lookup(rows, repeated, keys, salts=salts)
         faults[f"duplicate_{rules.key}"] = "copies > 1"
     if rules.reject_non_numeric:
         faults[f"non_numeric_{rules.numeric}"] = _is_non_numeric(rows, rules.numeric)
@@ -139,16 +152,19 @@ def run_checks(
     rules: Rules = REVIEW_RULES,
     within: Sequence[str] = (),
     checks: Sequence[str] = CHECK_NAMES,
+    repeated: DataFrame | None = None,
 ) -> DataFrame:
     """One row per check and group, with status, code, number of offenders and an explanation.
 
-    Only the keys are shuffled; the other counts are finished inside the scan.
+    Only the keys are shuffled; the other counts are finished inside the scan. `repeated` can give
+    the stored result of `repeated_keys`.
     """
     counts = {"total_records": "count(*)", "repeated_keys": "0L"} | fault_counts(rows, rules)
     tallies = rows.groupBy(*within).agg(*named(**counts))
     if "duplicate_check" in checks:
-        repeated = repeated_keys(rows, rules.key, within)
-        repeats = repeated.groupBy(*within).agg(*named(repeated_keys="count(*)"))
+        repeated = repeated_keys(rows, rules.key, within) if repeated is None else repeated
+        identified = repeated.where(f"{rules.key} IS NOT NULL")
+        repeats = identified.groupBy(*within).agg(*named(repeated_keys="count(*)"))
         tallies = (
             tallies.unionByName(repeats, allowMissingColumns=True)
             .groupBy(*within)

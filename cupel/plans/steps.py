@@ -10,13 +10,12 @@ from cupel.functions.expressions import hash_bucket, named, text_array
 from cupel.functions.numbers import lenient_int
 from cupel.functions.paths import app_of_path, segment_of_app
 from cupel.functions.reports import segment_label
-from cupel.functions.reviews import THIS_ROW, snapshot
 from cupel.functions.text import fold_ascii
 from cupel.functions.times import format_load_date, parse_load_date
 from cupel.jobs.load import publish
 from cupel.operators import validation
 from cupel.operators.conform import with_defaults
-from cupel.operators.merge import donors_for, merge_with_history
+from cupel.operators.merge import fill_from_history, merge_with_history
 from cupel.operators.standardize import as_batch, standardize
 from cupel.plans import sql
 from cupel.plans.history import HISTORY_SIZE_PROFILE_SQL
@@ -95,7 +94,7 @@ SCAN_PRIOR_PARTITIONS_SQL = f"""
 
 def scan_empty_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """All raw reviews merged with a silver that was never written, which reads as empty."""
-    batch = as_batch(read_table(spark, folder, "bronze_reviews", spread=True))
+    batch = as_batch(read_table(spark, folder, "bronze_reviews"))
     return merge_with_history(batch, new_lake(spark, folder).silver.read())
 
 
@@ -137,7 +136,7 @@ LOAD_DATE_SQL = f"""
 
 def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw comment beside its folded form."""
-    raw = read_table(spark, folder, "bronze_reviews", spread=True)
+    raw = read_table(spark, folder, "bronze_reviews")
     return raw.select("id", "comment", *named(folded=fold_ascii("comment")))
 
 
@@ -146,7 +145,7 @@ NORMALIZE_TEXT_SQL = f"SELECT id, comment, {sql.fold('comment')} AS folded FROM
 
 def project_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row in the standard columns. Apps outside the segments get an empty segment."""
-    raw = read_table(spark, folder, "bronze_reviews", spread=True)
+    raw = read_table(spark, folder, "bronze_reviews")
     return standardize(raw.select("*", *named(segmento=segment_of_app("app", otherwise="''"))))
 
 
@@ -183,7 +182,7 @@ LENIENT_CAST_SQL = f"""
 
 
 def salt_bucket(spark: SparkSession, folder: str, buckets: int = 10) -> DataFrame:
-    """The bucket into which a salted join puts each raw row."""
+    """Each raw row with an even, repeatable bucket that all copies of its review share."""
     raw = read_table(spark, folder, "bronze_reviews")
     return raw.select("odate", "id", "cpf", *named(bucket=hash_bucket(["odate", "id"], buckets)))
 
@@ -203,7 +202,7 @@ JOIN_HISTORY_SALTED_SQL = """
 
 def distinct_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct pair of an incoming and a published version of one review, compared."""
-    batch = as_batch(read_table(spark, folder, "bronze_reviews", spread=True))
+    batch = as_batch(read_table(spark, folder, "bronze_reviews"))
     return history.version_pairs(batch, read_table(spark, folder, "silver_reviews"))
 
 
@@ -214,20 +213,20 @@ DISTINCT_PAIRS_SQL = f"""
 
 
 def snapshot_struct(spark: SparkSession, folder: str) -> DataFrame:
-    """Each published row as the history entry that it becomes for later reviews."""
-    silver = read_table(spark, folder, "silver_reviews")
-    return silver.select("id", "odate", *named(snapshot=snapshot(THIS_ROW, "segmento")))
+    """The history entries that re-delivered reviews get from their differing published versions."""
+    batch = as_batch(read_table(spark, folder, "bronze_reviews"))
+    return history.version_snapshots(batch, read_table(spark, folder, "silver_reviews"))
 
 
 SNAPSHOT_STRUCT_SQL = f"""
-    SELECT id, odate, {sql.snapshot("s", "s.segmento")} AS snapshot FROM silver_reviews s"""
+    SELECT DISTINCT id, n.odate, {sql.snapshot("o", "n.segmento")} AS snapshot
+    FROM ({sql.BATCH}) n JOIN silver_reviews o USING (id) WHERE {sql.differs("n", "o")}"""
 
 
 def merge_survivor(spark: SparkSession, folder: str) -> DataFrame:
     """Each incoming review's latest delivery, with gaps filled from the person's latest review."""
-    raw = read_table(spark, folder, "bronze_reviews", spread=True)
-    donors = donors_for(raw, read_table(spark, folder, "silver_reviews"))
-    return merge_with_history(as_batch(raw), donors).drop("historical_data")
+    raw = read_table(spark, folder, "bronze_reviews")
+    return fill_from_history(raw, read_table(spark, folder, "silver_reviews"))
 
 
 MERGE_SURVIVOR_SQL = f"SELECT * EXCLUDE (historical_data) FROM ({MERGE_WITH_HISTORY_SQL})"
@@ -235,7 +234,7 @@ MERGE_SURVIVOR_SQL = f"SELECT * EXCLUDE (historical_data) FROM ({MERGE_WITH_HIST
 
 def collect_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each incoming review's history: the person's published reviews that differ from it."""
-    batch = as_batch(read_table(spark, folder, "bronze_reviews", spread=True))
+    batch = as_batch(read_table(spark, folder, "bronze_reviews"))
     merged = merge_with_history(batch, read_table(spark, folder, "silver_reviews"), fill_gaps=False)
     return merged.select("id", "historical_data")
 
@@ -369,7 +368,7 @@ OVERWRITE_PARTITION_SQL = f"""
 def write_valid_and_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write the standardized raw rows, unmerged, to silver and quarantine, and read both back."""
     lake = new_lake(spark, folder)
-    batch = as_batch(read_table(spark, folder, "bronze_reviews", spread=True))
+    batch = as_batch(read_table(spark, folder, "bronze_reviews"))
     no_history = f"CAST(array() AS {schemas.SILVER['historical_data'].dataType.simpleString()})"
     with cached(batch.select("*", *named(historical_data=no_history))) as rows:
         publish(lake, rows, dates=())

@@ -1,12 +1,14 @@
 """Reading, writing and maintaining the zones."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructType
 
 from cupel import schemas
 from cupel.analytics import deliveries, persons
 from cupel.dates import date_range
-from cupel.jobs import current, repair, replay, sampling
+from cupel.jobs import current, purge, rebuild, repair, replay, sampling
 from cupel.operators.conform import conform
 from cupel.plans import sql
 from cupel.plans.sandbox import FIRST_DATE, REPORT_DATE, new_lake, new_table, stored_by_date
@@ -180,6 +182,75 @@ REPAIR_SILVER_SQL = f"""
     FROM kept LEFT JOIN histories USING (id, odate)"""
 
 
+def rebuild_silver_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete the histories in a stored copy of silver from both layouts, and read it back."""
+    silver = new_lake(spark, folder, "silver").silver
+    rebuild.rebuild_history(silver, read_table(spark, folder, "legacy_reviews"))
+    return silver.read().select("id", "odate", *REVIEW_FIELDS, "segmento", "historical_data")
+
+
+REBUILD_SILVER_HISTORY_SQL = f"""
+    WITH sources AS (
+        SELECT s.id, s.odate, {sql.each("o.{}")}
+        FROM silver_reviews s JOIN (
+            SELECT odate, {sql.NINE} FROM silver_reviews
+            UNION SELECT odate, {sql.NINE} FROM legacy_reviews
+        ) o ON o.cpf = s.cpf AND o.odate < s.odate
+        UNION
+        SELECT id, odate, {sql.each("entry.{}")}
+        FROM (SELECT id, odate, unnest(historical_data) AS entry FROM silver_reviews)
+        WHERE entry IS NOT NULL
+    ), histories AS (
+        SELECT id, odate,
+               list({sql.snapshot("o", "s.segmento")}
+                    ORDER BY o.timestamp NULLS FIRST, {sql.each("o.{} NULLS FIRST")}) AS entries
+        FROM silver_reviews s JOIN sources o USING (id, odate)
+        WHERE {sql.differs("s", "o")} GROUP BY id, odate
+    )
+    SELECT id, odate, {sql.NINE}, segmento,
+           if(id IS NULL, historical_data, coalesce(entries, [])) AS historical_data
+    FROM silver_reviews LEFT JOIN histories USING (id, odate)"""
+
+
+def purge_inactive_persons(
+    spark: SparkSession, folder: str, cut_off: str = "20250301"
+) -> DataFrame:
+    """Erase inactive persons from stored copies of all three zones, and read back what is left."""
+    names = ("silver", "quarantine", "legacy")
+    zones = {name: stored_by_date(read_table(spark, folder, f"{name}_reviews")) for name in names}
+    raw = read_table(spark, folder, "bronze_reviews")
+    purge.purge_inactive_persons(list(zones.values()), raw, cut_off)
+
+    def remaining(name: str) -> DataFrame:
+        entries = f"array_compact({purge.history_entries(zones[name])})"
+        count = f"coalesce(array_size({entries}), 0) AS history_count"
+        rows = zones[name].read()
+        return rows.selectExpr(f"'{name}' AS zone", "odate", "id", *REVIEW_FIELDS, count)
+
+    return reduce(DataFrame.union, map(remaining, names))
+
+
+PURGE_INACTIVE_PERSONS_SQL = f"""
+    WITH stored AS MATERIALIZED (
+        SELECT row_number() OVER () AS number, * FROM (
+            SELECT 'silver' AS zone, * FROM silver_reviews
+            UNION ALL BY NAME SELECT 'quarantine' AS zone, * FROM quarantine_reviews
+            UNION ALL BY NAME
+            SELECT 'legacy' AS zone, * REPLACE (flatten(historical_data) AS historical_data)
+            FROM legacy_reviews)
+    ), active AS (
+        SELECT cpf FROM (FROM stored UNION ALL BY NAME SELECT cpf, odate FROM bronze_reviews)
+        WHERE odate >= '20250301'
+    ), counts AS (
+        SELECT number, count(*) AS entries
+        FROM (SELECT number, unnest(historical_data) AS entry FROM stored)
+        WHERE entry IS NOT NULL AND (entry.cpf IS NULL OR entry.cpf IN (FROM active))
+        GROUP BY number
+    )
+    SELECT zone, odate, id, {sql.NINE}, coalesce(entries, 0)::INTEGER AS history_count
+    FROM stored LEFT JOIN counts USING (number) WHERE cpf IS NULL OR cpf IN (FROM active)"""
+
+
 def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Retry a stored copy of quarantine against stored silver, and return each row's outcome."""
     lake = new_lake(spark, folder, "silver", "quarantine")
@@ -209,7 +280,7 @@ def current_reviews_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Seed a table of current reviews from silver, merge the raw zone into it and read it back."""
     target = current.current_reviews_table(spark, scratch_path(spark, "current"))
     current.seed_current_reviews(target, read_table(spark, folder, "silver_reviews"))
-    current.upsert_current_reviews(target, read_table(spark, folder, "bronze_reviews", spread=True))
+    current.upsert_current_reviews(target, read_table(spark, folder, "bronze_reviews"))
     return target.read()
 
 

@@ -52,10 +52,9 @@ class Folder:
         """How many entries match a pattern relative to the folder."""
         return len(self._matches(pattern))
 
-    def file_size(self, name: str) -> int:
-        """The length of the file `name` in bytes; 0 if that is a folder."""
-        status = self._file_system.getFileStatus(self._child(name))
-        return status.getLen() if status.isFile() else 0
+    def names(self, pattern: str = "*") -> list[str]:
+        """The last parts of the paths that match a pattern relative to the folder."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
 
     def mark(self, name: str) -> None:
         """Create the empty file `name`."""

@@ -22,8 +22,19 @@ class JsonLog:
 
     def append(self, rows: DataFrame) -> None:
         """Add one document per row. Nulls are written out, so every document has every key."""
-        lines = rows.selectExpr(to_document(struct(*self.schema.names)))
-        lines.write.mode("append").text(self.path)
+        self._lines(rows).write.mode("append").text(self.path)
+
+    def append_once(self, rows: DataFrame, name: str) -> None:
+        """Add a few documents as one file, unless the log already has a file by this `name`."""
+        log, file = Folder(self.spark, self.path), f"part-{name}.txt"
+        if not log.exists(file):
+            with log.temporary("_pending") as pending:
+                self._lines(rows).coalesce(1).write.text(pending)
+                [written] = Folder(self.spark, pending).glob("part-*")
+                log.move_in(written, file)
+
+    def _lines(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(to_document(struct(*self.schema.names)))
 
     def read(self) -> DataFrame:
         """Each line's fields, and its text as `document`. A malformed line is an error."""

@@ -1,47 +1,44 @@
 """The bronze zone: Parquet files as delivered, under `<app>/odate=<date>/`."""
 
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel import schemas
 from cupel.dates import as_date
-from cupel.functions.expressions import literal, named
-from cupel.sources.files import Folder, escape_glob
+from cupel.functions.expressions import Expr, literal, named
+from cupel.sources.files import Folder, escape_glob, partition_value
 from cupel.sources.layout import clustered
 from cupel.sources.streams import file_stream
 from cupel.sources.tables import empty_table
 
+# No folder can hold `/` or `:`, so an app's folder has `%2F` and `%3A` for them. A percent sign is
+# written `%25` only where it would otherwise be read as the start of such an escape.
+_ESCAPE_TAIL = "((?:25)*(?:2F|3A))"
 
-def _folder_name(levels_up: int) -> str:
-    """The name of a folder above the file being read. Spark reports paths URL-encoded."""
-    name = f"substring_index(substring_index(_metadata.file_path, '/', -{levels_up + 1}), '/', 1)"
-    return f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
 
+def _app_folder(app: str) -> str:
+    return re.sub(f"%{_ESCAPE_TAIL}", r"%25\1", app).replace("/", "%2F").replace(":", "%3A")
 
-def _with_lineage(files: DataFrame) -> DataFrame:
-    modified = "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ)"
-    lineage = named(
-        app=_folder_name(2),
-        odate=f"substr({_folder_name(1)}, length('odate=') + 1)",
-        landed_at=f"convert_timezone('UTC', {modified})",
-    )
-    return files.select("*", *lineage)
 
-
-def _app_folder(partition_folder: str) -> str:
-    """Spark's `app=<escaped name>` as the plain name. No folder can hold `/` or `:`."""
-    name = partition_folder.rpartition("/app=")[2]
-    return re.sub("%(?!2F|3A)[0-9A-F]{2}", lambda escape: unquote(escape[0]), name)
+def _app_of_folder(folder: Expr) -> Expr:
+    """The reverse of `_app_folder`, for a name that is URL-encoded as Spark reports it."""
+    plain = f"url_decode(replace({folder}, '+', '%2B'))"
+    restored = f"replace(replace({plain}, '%2F', '/'), '%3A', ':')"
+    app = f"regexp_replace({restored}, '%25{_ESCAPE_TAIL}', '%$1')"
+    return f"IF(contains({folder}, '%'), {app}, {folder})"
 
 
 @dataclass(frozen=True)
 class RawZone:
-    """Reads and lands raw files. App, segment and load date are known only from the path."""
+    """Reads and lands raw files. App, segment and load date are known only from the path.
+
+    Files may lie at any depth below their date's folder, such as in `hour=03/` or `retry/`.
+    """
 
     spark: SparkSession
     path: str
@@ -69,31 +66,47 @@ class RawZone:
     def stream(self, files_per_batch: int) -> DataFrame:
         """The rows of all dates and apps, as a stream of present and future files."""
         pattern = f"{escape_glob(self.path)}/*/odate=*"
-        return _with_lineage(file_stream(self.spark, pattern, schemas.RAW_FILE, files_per_batch))
+        files = file_stream(self.spark, pattern, schemas.RAW_FILE, files_per_batch)
+        return self._with_lineage(files)
 
     def _read_folders(self, pattern: str) -> DataFrame:
         folders = Folder(self.spark, self.path).glob(pattern)
         if not folders:
             return empty_table(self.spark, schemas.BRONZE)
-        reader = self.spark.read.schema(schemas.RAW_FILE)
-        return _with_lineage(reader.parquet(*map(escape_glob, folders)))
+        reader = self.spark.read.schema(schemas.RAW_FILE).option("recursiveFileLookup", True)
+        return self._with_lineage(reader.parquet(*map(escape_glob, folders)))
+
+    def _with_lineage(self, files: DataFrame) -> DataFrame:
+        """App and date come from the first date folder below the zone's own path."""
+        nth = self.path.count("/odate=") + 1
+        above = f"substring_index(_metadata.file_path, '/odate=', {nth})"
+        below = f"split_part(_metadata.file_path, '/odate=', {nth + 1})"
+        modified = "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ)"
+        lineage = named(
+            app=_app_of_folder(f"substring_index({above}, '/', -1)"),
+            odate=f"substring_index({below}, '/', 1)",
+            landed_at=f"convert_timezone('UTC', {modified})",
+        )
+        return files.select(*schemas.RAW_FILE.names, *lineage)
 
     def land(self, rows: DataFrame) -> None:
         """Add rows as new files under their `app` and `odate`, keeping the files already there.
 
         Spark can only write `app=<name>` folders, so the rows are written aside in one job and
-        then moved into place, by whole folders where possible.
+        then moved into place by whole folders. A date that has files already gets a subfolder.
         """
         zone = Folder(self.spark, self.path)
         with zone.temporary("_landing") as staging:
             delivered = rows.select(*schemas.RAW_FILE.names, "app", "odate")
             clustered(delivered, "app", "odate").write.partitionBy("app", "odate").parquet(staging)
             for app_folder in Folder(self.spark, staging).glob("app=*"):
-                self._merge_folder(zone, app_folder, _app_folder(app_folder))
+                app = _app_folder(partition_value(app_folder)) or app_folder.rpartition("=")[2]
+                self._move_app(zone, app_folder, app)
 
-    def _merge_folder(self, zone: Folder, source: str, name: str) -> None:
-        if not zone.exists(name):
-            zone.move_in(source, name)
+    def _move_app(self, zone: Folder, source: str, app: str) -> None:
+        if not zone.exists(app):
+            zone.move_in(source, app)
             return
-        for child in Folder(self.spark, source).glob("*"):
-            self._merge_folder(zone, child, f"{name}/{child.rpartition('/')[2]}")
+        for day in Folder(self.spark, source).names():
+            subfolder = f"/landed-{uuid.uuid4().hex}" if zone.exists(f"{app}/{day}") else ""
+            zone.move_in(f"{source}/{day}", f"{app}/{day}{subfolder}")

@@ -13,8 +13,10 @@ _MIN_ROWS_PER_FILE = 20_000
 def file_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
-    """The files in a folder, present and future, oldest first."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """The files in a folder and its subfolders, present and future, oldest first."""
+    reader = spark.readStream.schema(schema).options(
+        maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
+    )
     # Spark would otherwise skip a file whose modification time is a week behind the newest one.
     return reader.option("maxFileAge", "36500d").parquet(path)
 

@@ -134,4 +134,4 @@ def match_retries(
     follows = f"started_at > failed_at AND {wait} <= {RETRY_WINDOW_SECONDS}"
     pairs = waiting.join(attempts, F.expr(f"job = run_job AND period = run_period AND {follows}"))
     matches = pairs.select("*", *named(wait_seconds=f"double({wait})"))
-    return for_each_batch(matches, target.append, checkpoint, every)
+    return for_each_batch(matches, target, checkpoint, every)

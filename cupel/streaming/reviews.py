@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 from cupel.functions.documents import to_document
 from cupel.functions.expressions import named, struct
 from cupel.functions.reviews import ZONE
-from cupel.operators.joins import salted_lookup
+from cupel.operators.joins import prefiltered, salted_lookup
 from cupel.operators.ranking import latest_per_key
 from cupel.operators.standardize import as_batch
 from cupel.schemas import BRONZE, RECENCY_ORDER, REVIEW_FIELDS, extended, record
@@ -61,7 +61,8 @@ def route_to_zones(
         entry = pa.Table.from_pylist([{"batch_id": batch_id, **written.get}])
         batch_counts_table(target).append(target.spark.createDataFrame(entry), batch_id)
 
-    return for_each_batch(as_batch(raw).withColumn("zone", F.expr(ZONE)), append, checkpoint, every)
+    routed = as_batch(raw).withColumn("zone", F.expr(ZONE))
+    return for_each_batch(routed, target, checkpoint, every, append)
 
 
 def versions_table(spark: SparkSession, path: str) -> BatchedTable:
@@ -80,7 +81,7 @@ def drop_redeliveries(
     version = to_document(struct("id", *REVIEW_FIELDS, rating="rating + 0D"))
     digest = F.expr(f"unhex(sha2({version}, 256))")
     rows = raw.where("id IS NOT NULL").select("id", *REVIEW_FIELDS).withColumn("digest", digest)
-    return for_each_batch(rows.dropDuplicates(["digest"]), target.append, checkpoint, every)
+    return for_each_batch(rows.dropDuplicates(["digest"]), target, checkpoint, every)
 
 
 def enriched_table(spark: SparkSession, path: str) -> BatchedTable:
@@ -124,13 +125,12 @@ def attach_history(
     )
 
     def append(rows: DataFrame, batch_id: int) -> None:
-        # A small batch's persons are broadcast here, so the large table is scanned, not shuffled.
-        present = persons.join(rows.select("cpf").distinct(), "cpf", "semi")
+        present = prefiltered(persons, rows, ["cpf"])
         enriched = salted_lookup(rows, present, ["cpf"], spread_by=["id"])
         target.append(enriched.select("id", "odate", "cpf", *columns), batch_id)
 
     needed = raw.select("id", "odate", "cpf", *_ACCOUNT_AND_DEVICE)
-    return for_each_batch(needed, append, checkpoint, every)
+    return for_each_batch(needed, target, checkpoint, every, append)
 
 
 def latest_versions_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -11,13 +11,17 @@ STOP = "stopped by the test"
 
 @contextmanager
 def stopping(
-    owner: type, method: str, at_call: int = 1, after: Callable | None = None
+    owner: type, method: str, at_call: int = 1, after: Callable | None = None, lasting: bool = False
 ) -> Iterator[None]:
-    """Expect the block to fail at the n-th call of a method. `after` runs in that call's place."""
+    """Expect the block to fail at the n-th call of a method. `after` runs in that call's place.
+
+    A `lasting` fault fails all later calls too.
+    """
     original, calls = getattr(owner, method), count(1)
 
     def faulty(*arguments, **options):
-        if next(calls) != at_call:
+        call = next(calls)
+        if call < at_call or (call > at_call and not lasting):
             return original(*arguments, **options)
         if after:
             after(*arguments, **options)

@@ -1,10 +1,11 @@
+import time
 from pathlib import Path
 
 import pytest
 
 from cupel.cli import main
 from cupel.dates import today
-from cupel.jobs.lake import Lake
+from cupel.jobs.lake import LAYOUT, Lake
 from tests.rows import bronze, published, raw, silver
 
 
@@ -30,6 +31,39 @@ def test_stream_follows_the_raw_zone(spark, lake, root, tmp_path):
     assert sorted(map(tuple, rows)) == [("20250401", "shop_pj", 0), ("20250402", "my app_pf", 1)]
 
 
+def test_each_part_can_have_its_own_root_and_other_scripts_can_be_spelled(spark, tmp_path):
+    roots = {part: str(tmp_path / f"own {part}") for part in LAYOUT}
+    lake = Lake.under(spark, **roots)
+    lake.bronze.land(bronze(spark, raw(comment="Очень хорошо")))
+    command = ["daily", "--env", "prod", "--run-date", "20250401"]
+    command += [f"--{part.replace('_', '-')}={path}" for part, path in roots.items()]
+    for options, comment in (([], " "), (["--transliterate"], "OCHEN KHOROSHO")):
+        main(command + options)
+        assert [row.comment for row in lake.silver.read().collect()] == [comment]
+    with pytest.raises(SystemExit, match="2"):
+        main(command[:-1])
+
+
+def test_late_files_are_found_on_their_own_day_and_only_once(spark, lake, root):
+    day = today()
+    options = ["--lake", root, "--env", "prod", "--first", day, "--last", day]
+    main(["backfill", *options])
+    lake.bronze.land(bronze(spark, raw(odate=day)))
+    time.sleep(1)
+    for _ in range(2):
+        main(["late-files", *options])
+        assert (lake.silver.read().count(), lake.success_log.read().count()) == (1, 2)
+
+
+def test_rebuild_and_purge(spark, lake, root):
+    rows = [published(), published(id="r2", comment="NEW", odate="20250320"), published(cpf="gone")]
+    lake.silver.append(silver(spark, *rows))
+    main(["rebuild", "--lake", root])
+    main(["purge", "--lake", root, "--cut-off", "20250310"])
+    left = lake.silver.read().selectExpr("id", "cpf", "size(historical_data)").collect()
+    assert sorted(map(tuple, left)) == [("r1", "person-1", 0), ("r2", "person-1", 1)]
+
+
 def test_sample_copies_both_zones(spark, lake, root, tmp_path):
     lake.bronze.land(bronze(spark, raw(), raw(cpf=None)))
     lake.silver.append(silver(spark, published()))

@@ -130,6 +130,13 @@ def test_topics_are_tight_balanced_and_named_by_their_commonest_terms(spark, tab
         assert all(row["topic_terms"] == commonest for row in members)
 
 
+def test_topics_that_miss_a_bound_come_with_a_warning(spark, caplog):
+    texts = [f"TRAVA {number}" for number in range(9)] + ["LENTO"]
+    rows = silver(spark, *(published(comment=text) for text in texts))
+    assert comments.comment_topics(rows, seeds=range(2)).count() == 10
+    assert "1.50 times a bound" in caplog.text
+
+
 def test_comments_without_terms_have_no_topic(spark):
     assert comments.comment_topics(silver(spark, published(comment="OK"))).isEmpty()
 

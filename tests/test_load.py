@@ -3,6 +3,8 @@ import re
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cupel.jobs import load
@@ -108,7 +110,7 @@ def test_bad_arguments_are_refused(spark, lake):
 
 def test_a_stopped_backfill_resumes_without_losing_or_doubling_a_date(spark, lake):
     lake.bronze.land(bronze(spark, *one_review_per_day(1, 2, 4)))
-    with stopping(DatedTable, "replace", at_call=4):
+    with stopping(DatedTable, "replace", at_call=4, lasting=True):
         load.backfill(lake, "20250401", "20250404", "prod", dates_per_pass=2)
     assert load.backfill(lake, "20250401", "20250404", "prod") == ["20250403", "20250404"]
     assert load.backfill(lake, "20250401", "20250404", "prod") == []
@@ -124,6 +126,22 @@ def test_a_stopped_backfill_resumes_without_losing_or_doubling_a_date(spark, lak
     assert load.backfill(lake, "20250401", "20250404", "prod") == ["20250404"]
 
 
+def test_a_backfill_publishes_the_dates_before_a_damaged_file_and_blames_its_date(spark, lake):
+    lake.bronze.land(bronze(spark, *one_review_per_day(1, 2, 3), raw(app="a_pj", odate="20250403")))
+    [file] = Path(lake.bronze.path, "a_pj").rglob("*.parquet")
+    extra = file.with_name("extra.parquet")
+    # Made up for the test: a file whose rating has the wrong type.
+    pq.write_table(pa.table({"id": ["odd"], "rating": ["five"]}), extra)
+    with pytest.raises(Exception, match="extra.parquet"):
+        load.backfill(lake, "20250401", "20250403", "prod")
+    assert [row[0] for row in zones(lake)] == ["20250401", "20250402"]
+    [failure] = documents(lake.failure_log)
+    assert (failure["odate"], failure["client"]) == ("20250403", ["pf", "pj"])
+
+    extra.write_bytes(file.read_bytes())
+    assert load.backfill(lake, "20250401", "20250403", "prod") == ["20250403"]
+
+
 def test_a_run_survives_losing_its_cache_and_shuffle_files(
     spark, lake, awkward_tables, everything_is_hot, monkeypatch
 ):

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from cupel.jobs import current, messages, repair, replay, sampling
+from cupel.jobs import current, messages, purge, repair, replay, sampling
 from cupel.plans.storage import CURRENT_REVIEWS_UPSERT_SQL, MIGRATE_LEGACY_HISTORY_SQL
 from cupel.sources.dated_table import DatedTable
 from cupel.sources.tables import read_table
@@ -43,6 +43,21 @@ def test_a_repeated_repair_moves_a_row_once_and_then_rewrites_nothing(spark, lak
     assert stored(lake.quarantine, "id") == [(None,)]
 
 
+def test_a_stopped_purge_is_finished_by_a_rerun_and_spares_unaffected_dates(spark, lake):
+    quoting = published(odate="20250202", historical_data=[{"cpf": "gone"}, None, {"cpf": None}])
+    rows = [published(cpf="gone", odate="20250201"), quoting, published()]
+    lake.silver.append(silver(spark, *rows))
+    unaffected = sorted(Path(lake.silver.path, "odate=20250301").iterdir())
+
+    with stopping(DatedTable, "clear"):
+        purge.purge_inactive_persons([lake.silver], bronze(spark), "20250301")
+    purge.purge_inactive_persons([lake.silver], bronze(spark), "20250301")
+
+    left = stored(lake.silver, "odate", "historical_data.cpf")
+    assert left == [("20250202", [None, None]), ("20250301", [])]
+    assert sorted(Path(lake.silver.path, "odate=20250301").iterdir()) == unaffected
+
+
 def test_a_stopped_replay_ends_like_an_uninterrupted_one(spark, lake, tmp_path):
     lake.silver.append(silver(spark, published(id="known", odate="20250303")))
     rejected = [

@@ -1,5 +1,6 @@
 import pytest
 
+from cupel.analytics.history import version_snapshots
 from cupel.operators.merge import merge_consecutive_dates, merge_each_date, merge_with_history
 from cupel.operators.standardize import as_batch
 from tests.comparison import rows_of
@@ -70,3 +71,10 @@ def test_filled_values_are_handed_on_from_date_to_date_but_rejects_are_not(spark
         ("SECOND", "iOS", 1),
         ("SECOND", "iOS", 2),
     ]
+
+
+def test_a_snapshot_has_the_published_fields_and_the_incoming_segment(spark):
+    history = silver(spark, published(segmento=None), published(comment="OLD", odate="20250302"))
+    rows = rows_of(version_snapshots(as_batch(bronze(spark, raw(app="shop_pj"))), history))
+    entries = [tuple(map(row["snapshot"].get, ("comment", "app", "segmento"))) for row in rows]
+    assert sorted(entries) == [("OLD", "bank_pf", "pj"), ("OTIMO", "bank_pf", "pj")]

@@ -1,6 +1,8 @@
 """Properties of the executed plans that the results alone would not reveal."""
 
 import re
+from collections import Counter
+from itertools import takewhile
 
 import pytest
 
@@ -24,13 +26,75 @@ def executed_plan(settings, capsys):
     return run
 
 
+@pytest.fixture
+def scans(spark, settings):
+    """Counts, per path, the file scans in the final plans of all jobs since the test began."""
+    settings({"spark.sql.maxMetadataStringLength": "999"})
+    executions = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_first():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        finished = executions.executionsList().reverseIterator()
+        while finished.hasNext():
+            yield finished.next().executionId()
+
+    spark.range(1).collect()
+    start = next(newest_first())
+
+    def count() -> Counter:
+        found = Counter()
+        for execution in takewhile(lambda number: number > start, newest_first()):
+            nodes = executions.planGraph(execution).allNodes().iterator()
+            while nodes.hasNext():
+                scanned = r"^FileScan parquet .*?Location: \w+\(1 paths\)\[file:([^\]]+)"
+                found.update(re.findall(scanned, nodes.next().desc()))
+        return found
+
+    return count
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        load.merge_with_history,
+        load.run_report,
+        steps.merge_survivor,
+        quality.validate_and_split,
+        quality.duplicate_id_rows,
+        history.detect_changes,
+    ],
+)
+def test_all_jobs_of_a_query_scan_a_table_at_most_three_times(
+    spark, small_tables, executed_plan, scans, query
+):
+    executed_plan(query(spark, small_tables))
+    by_name = Counter({path.rpartition("/")[2]: count for path, count in scans().items()})
+    assert 1 <= by_name["bronze_reviews.parquet"] <= 3
+    assert by_name["silver_reviews.parquet"] <= 1
+
+
+def test_only_busy_persons_history_is_shuffled_a_second_time(spark, small_tables, executed_plan):
+    merged = load.merge_with_history(spark, small_tables)
+    executed_plan(merged)
+    plan = spark._jvm.PythonSQLUtils.explainString(merged._jdf.queryExecution(), "formatted")
+    final = set(re.findall(r"- Exchange \((\d+)\)", plan.partition("== Initial Plan ==")[0]))
+    exchanges = re.findall(r"\((\d+)\) Exchange\nInput.*: (.*)\nArguments: (.*)", plan)
+    keys = [
+        re.findall(r"(\w+)#", partitioning)
+        for number, columns, partitioning in exchanges
+        if number in final and re.search(r"\b(buf|entries|versions)#", columns)
+    ]
+    assert keys == [["cpf"], ["cpf", "_left_bucket", "_right_bucket"]]
+
+
 def test_a_backlog_reads_history_once_pruned_and_shuffles_its_batch_once(
-    spark, lake, small_tables, executed_plan
+    spark, lake, small_tables, executed_plan, scans
 ):
     lake.silver.append(silver(spark, published(cpf="00000000000")))
     batch = as_batch(read_table(spark, small_tables, "bronze_reviews"))
     plan = executed_plan(merge_dates(lake, batch, ["20250401", "20250407"]))
     [scan] = [line for line in plan.splitlines() if lake.silver.path in line]
+    assert scans()[lake.silver.path] == 1
     assert re.search(r"PartitionFilters: \[.*odate#\d+[^\]]* < 20250401", scan)
     assert "historical_data" not in scan
     assert len(re.findall(r"partial_max\((named_)?struct\(timestamp", plan)) == 1
@@ -38,7 +102,7 @@ def test_a_backlog_reads_history_once_pruned_and_shuffles_its_batch_once(
 
 def test_salting_does_not_widen_a_scan(spark, small_tables, everything_is_hot, executed_plan):
     plan = executed_plan(steps.merge_survivor(spark, small_tables))
-    assert "_salt#" in plan
+    assert "_left_bucket#" in plan
     assert not re.search("ReadSchema.*(historical_data|country)", plan)
 
 

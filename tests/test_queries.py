@@ -8,6 +8,7 @@ from cupel.plans import load, sql
 from cupel.plans.catalog import all_queries, statement_of
 from tests.awkward import write_tables
 from tests.comparison import assert_matches_sql, rows_of
+from tests.rows import raw
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
@@ -26,7 +27,10 @@ SALTED_OR_SLICED = [
     "merge_survivor",
     "merge_with_history",
     "previous_review_as_of",
+    "purge_inactive_persons",
+    "quarantine_replay",
     "rating_transitions",
+    "rebuild_silver_history",
     "resubmitted_reviews",
     "run_health_weekly",
     "run_volume_anomalies",
@@ -84,6 +88,19 @@ def test_transliteration_equals_folding_for_portuguese(spark, awkward_tables):
     assert_matches_sql(spelled, folded, awkward_tables)
 
 
+def test_transliteration_of_other_scripts_and_signs(spark, tmp_path):
+    cases = {
+        "किताब": "KITABA",
+        "नमस्ते।": "NAMASTE.",
+        "きょう、いい。だめ": "KYOU,II.DAME",
+        "ちょっと ファイル": "CHOTTO FAIRU",
+        "1•2 «да» 5€ a※b 😡": "1*2 <<DA>> 5EUR A B ",
+    }
+    folder = write_tables(tmp_path, bronze_reviews=[raw(comment=text) for text in cases])
+    spelled = load.transliterate_all_scripts(spark, folder)
+    assert dict(spelled.select("comment", "ascii_comment").collect()) == cases
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
 def test_queries_without_a_statement_accept_empty_tables(spark, tmp_path, name):
     rows = rows_of(QUERIES[name](spark, write_tables(tmp_path)))

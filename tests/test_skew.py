@@ -3,13 +3,15 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from cupel.operators import components, joins, ordered
+from cupel.jobs.replay import replay_outcomes
+from cupel.operators import components, joins, merge, ordered
 from cupel.operators.ordered import SLICE, THROUGH, Running
 from cupel.schemas import record
 from tests.comparison import assert_same_rows
-from tests.rows import table
+from tests.rows import published, silver, table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -79,6 +81,45 @@ def test_a_salted_lookup_shares_out_identical_copies(spark, settings):
     assert largest_share(joined, "IF(count > 0, spark_partition_id(), NULL)") < 0.25
 
 
+def test_each_frequent_key_is_salted_by_its_own_size(spark):
+    counts = spark.sql("VALUES ('huge', 9e6), ('large', 7e4), ('small', 9e3) AS t (key, n)")
+    salts = joins.counted_salts(counts, ["key"], "bigint(n)")
+    assert {buckets: len(keys) for buckets, keys in salts.items()} == {2048: 1, 16: 1}
+
+
+@pytest.mark.parametrize("words", [1, 256])
+def test_a_prefilter_never_drops_a_wanted_key(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "BLOOM_WORDS", words)
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) AS key")
+    wanted = rows.where("key IS NULL OR key < 1000")
+    kept, dropped = (joins.prefiltered(rows, wanted, ["key"], how) for how in ("semi", "anti"))
+    assert wanted.exceptAll(kept).isEmpty()
+    assert kept.count() + dropped.count() == 20_000
+    assert words == 1 or kept.count() < 1300
+
+
+def skewed_reviews(spark, count: int, **fields: str):
+    """A third of the rows belong to one person, and a third to none."""
+    cpf = "CASE n % 3 WHEN 0 THEN 'person-1' WHEN 1 THEN string(n) END"
+    rows = spark.range(0, count, 1, 8).toDF("n").join(silver(spark, published()).hint("broadcast"))
+    fields |= {"id": "string(n)", "cpf": cpf}
+    return rows.withColumns({name: F.expr(value) for name, value in fields.items()}).drop("n")
+
+
+def test_a_replay_shares_out_a_hot_person_and_null(spark, settings):
+    settings(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"})
+    outcomes = replay_outcomes(skewed_reviews(spark, 450_000), silver(spark, published()))
+    assert largest_share(outcomes, "IF(hash(outcome) <> 0, spark_partition_id(), NULL)") < 0.25
+
+
+def test_the_merge_shares_out_a_hot_person(spark, settings):
+    settings(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"})
+    history = skewed_reviews(spark, 30_000, comment="'OLD'", odate="string(20250101 + n % 28)")
+    merged = merge.merge_each_date(skewed_reviews(spark, 30_000), history)
+    assert merged.where("cpf = 'person-1'").selectExpr("max(size(historical_data))").first()[0] == 1
+    assert largest_share(merged, "IF(size(historical_data) < 9, spark_partition_id(), NULL)") < 0.15
+
+
 def test_only_large_groups_are_sliced(spark):
     sliced = ordered.slice_groups(a_third_is_hot(spark, 1_200_000), ["key"], ["id"])
     assert sliced.where(f"(key = 0) <> ({SLICE} IS NOT NULL)").isEmpty()

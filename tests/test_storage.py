@@ -9,11 +9,11 @@ from pyspark.errors import PySparkException
 
 from cupel import schemas
 from cupel.schemas import record
-from cupel.sources import scratch, tables
+from cupel.sources import scratch
 from cupel.sources.dated_table import DatedTable, read_history
 from cupel.sources.keyed_table import KeyedTable
 from cupel.sources.raw_zone import RawZone
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import rows_of
 from tests.rows import arrow_table, bronze, raw, table
 
 NOTES = record("id", "note", "odate")
@@ -96,6 +96,24 @@ def test_raw_rows_take_their_lineage_from_the_path(spark, tmp_path):
     assert zone.read(["20250402"]).dtypes == zone.read(["20250401"]).dtypes
 
 
+def test_files_in_subfolders_belong_to_the_date_above_them(spark, tmp_path):
+    root = tmp_path / "odate=backup"
+    for app, below in (("a_pf", ""), ("a_pf", "hour=03"), ("b_pj", "retry")):
+        folder = root / app / "odate=20250401" / below
+        folder.mkdir(parents=True)
+        pq.write_table(arrow_table([raw()], schemas.RAW_FILE), folder / "part.parquet")
+    rows = RawZone(spark, str(root)).read(["20250401"])
+    found = sorted(map(tuple, rows.select("app", "odate").collect()))
+    assert found == [("a_pf", "20250401"), ("a_pf", "20250401"), ("b_pj", "20250401")]
+    assert "hour" not in rows.columns
+
+
+def test_any_app_name_survives_its_folder(spark, lake):
+    apps = ["a:b_pf", "a/b_pf", "a%3Ab_pf", "a%253Ab_pf", "%:%25/_pf", "5% a=b_pf"]
+    lake.bronze.land(bronze(spark, *(raw(app=app) for app in apps)))
+    assert sorted(row.app for row in lake.bronze.read(["20250401"]).collect()) == sorted(apps)
+
+
 def test_landing_adds_to_the_files_already_there(spark, lake):
     lake.bronze.land(bronze(spark, raw(id="r1")))
     lake.bronze.land(bronze(spark, raw(id="r2"), raw(id="r3", odate="20250402")))
@@ -118,17 +136,6 @@ def test_upserts_survive_stops_replays_and_compaction(spark, tmp_path):
     assert contents(keyed) == [("a", "first", ""), ("b", None, ""), ("c", "fourth", "")]
 
 
-def test_only_modest_single_files_are_spread(spark, small_tables, monkeypatch):
-    def read(spread: bool):
-        return tables.read_table(spark, small_tables, "bronze_reviews", spread)
-
-    monkeypatch.setattr(tables, "_MIN_BYTES_PER_TASK", 1)
-    assert read(True).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert_same_rows(read(True), read(False))
-    monkeypatch.setattr(tables, "_MODEST_FILE_BYTES", 1)
-    assert read(True).sameSemantics(read(False))
-
-
 def session_on(master: str, checkpoint_dir: str | None) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=str)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": checkpoint_dir})

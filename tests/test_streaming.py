@@ -1,17 +1,20 @@
 """A stream that is stopped after storing a batch, before its checkpoint, must end up the same."""
 
+from pathlib import Path
+
 import pytest
 
 from cupel.plans import streams
-from cupel.plans.load import loaded_rows
+from cupel.plans.load import latest_figures, loaded_rows
 from cupel.sources.dated_table import DatedTable
+from cupel.sources.json_log import JsonLog
 from cupel.sources.keyed_table import KeyedTable
 from cupel.sources.streams import file_stream
 from cupel.sources.tables import read_table
 from cupel.streaming import monitoring, reviews
 from cupel.streaming.load import load_continuously
 from tests.comparison import assert_matches_sql
-from tests.faults import stopping
+from tests.faults import STOP, stopping
 from tests.rows import bronze, raw
 
 
@@ -99,6 +102,39 @@ def test_the_continuous_load_takes_in_past_dates_and_survives_a_stop(
     load_continuously(stream, lake, str(tmp_path), "20250401").awaitTermination()
     loaded = loaded_rows(lake, "20250401", "20250407")
     assert_matches_sql(loaded, streams.STREAM_BRONZE_TO_SILVER_SQL, awkward_tables)
+    assert_matches_sql(latest_figures(lake), streams.STREAM_LOAD_REPORTS_SQL, awkward_tables)
+    [failure] = lake.failure_log.read().collect()
+    assert (failure.odate, failure.client, failure.error) == ("20250403", ["pf", "pj"], STOP)
+
+
+def test_a_new_persons_late_row_rewrites_and_reports_only_its_date(spark, lake, tmp_path):
+    def catch_up() -> None:
+        stream = lake.bronze.stream(files_per_batch=9)
+        load_continuously(stream, lake, str(tmp_path / "c"), "20250401").awaitTermination()
+
+    def other_files() -> list[Path]:
+        return sorted(Path(lake.silver.path).glob("odate=2025040[13]/*"))
+
+    lake.bronze.land(bronze(spark, *(raw(id=day, odate=f"2025040{day}") for day in "123")))
+    catch_up()
+    before = other_files()
+    lake.bronze.land(bronze(spark, raw(id="late", cpf="newcomer", odate="20250402")))
+    with stopping(JsonLog, "append_once", after=JsonLog.append_once):
+        catch_up()
+    catch_up()
+
+    assert other_files() == before
+    reports = lake.success_log.read().selectExpr("right(odate, 1)", "total_records").collect()
+    assert sorted(map(tuple, reports)) == [("1", 1), ("2", 1), ("2", 2), ("3", 1)]
+
+
+@pytest.mark.parametrize("job", [reviews.route_to_zones, reviews.keep_latest_versions])
+def test_a_target_of_another_checkpoint_is_refused(spark, deliver, tmp_path, job):
+    target = JOBS[job][0](spark, str(tmp_path / "target"))
+    job(deliver(bronze(spark, raw(id="a"))), target, str(tmp_path / "first")).awaitTermination()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        job(deliver(bronze(spark, raw(id="b"))), target, str(tmp_path / "second"))
+    assert [row.id for row in target.read().collect()] == ["a"]
 
 
 def test_each_batch_logs_its_counts(spark, deliver, tmp_path):
