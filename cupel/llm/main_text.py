@@ -107,17 +107,15 @@ def _holders(nodes: list[Node], tag: str) -> set[Node]:
     for node in reversed(nodes):
         if node in holders or (node.tag == tag and node.chars):
             holders.update((node, node.parent))
-    return holders
+    return holders - {None}
 
 
 def _furniture(nodes: list[Node]) -> set[Node]:
-    """The marked elements, except wrappers of the whole layout, such as `class="has-sidebar"`."""
-    marked = {node for node in nodes if node.is_furniture}
-    large = {node for node in marked if 2 * node.chars > nodes[0].chars}
-    if not large:
-        return marked
-    with_article = _holders(nodes, "main") | (_holders(nodes, "h1") & _holders(nodes, "p"))
-    return marked - (large & with_article)
+    """The marked elements, except wrappers of the article, such as `class="has-sidebar"`."""
+    titled, worded = _holders(nodes, "h1"), _holders(nodes, "p")
+    wrappers = _holders(nodes, "main") | (titled & _holders(nodes, "article"))
+    wrappers |= {node for node in titled & worded if 2 * node.chars > nodes[0].chars}
+    return {node for node in nodes if node.is_furniture} - wrappers
 
 
 def _without(nodes: list[Node], runs: list[str], unwanted: set[Node]) -> list[Node]:

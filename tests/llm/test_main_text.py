@@ -20,7 +20,8 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)
 
 LAYOUTS = {
     "semantic": f"""<title>Tab</title><header><h1>Site</h1></header><nav>{LINKS}</nav>
-        <article><header><h1>Title</h1></header><aside>{OTHER}</aside>{BODY}<footer>By us</footer>
+        <article class="with-comments"><header><h1>Title</h1></header><aside>{OTHER}</aside>
+        {BODY}<footer>By us</footer>
         </article><section id="comments">{f"<article><p>{OTHER}</p></article>" * 30}</section>""",
     "named": f"""<div class="page has-sidebar"><div id="cookieNotice">{OTHER}</div>
         <div class="post"><div class="post-header"><h1>Title</h1></div><div class="text">{BODY}
