@@ -10,9 +10,11 @@
 5. Only texts with a remaining partner are fetched, and their tiles verify them exactly.
 
 Pairs exist only inside a tile, which reports a count and one spanning link per text. A large group
-of near copies thus costs arithmetic, spread over many tasks, but no row per pair.
+of near copies thus costs arithmetic, spread over many tasks, but no row per pair. Where only
+the classes are wanted, a group is first linked as a chain and its other pairs are never compared.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cupel.functions.expressions import named, quoted, struct
+from cupel.functions.expressions import Expr, named, quoted, struct
 from cupel.llm import minhash
 from cupel.llm.batches import text_function
-from cupel.llm.rows import ROW, packed, shuffle_partitions, text_digest, unpacked
+from cupel.llm.rows import ROW, counted_out, packed, shuffle_partitions, text_digest, unpacked
 from cupel.operators.components import connected_components
 from cupel.operators.joins import counted_salts, prefiltered, salted_lookup
 from cupel.sources.scratch import materialize
@@ -32,7 +34,11 @@ from cupel.sources.scratch import materialize
 BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 1 << 19
 
-_TILE = ("task", "host", "lane")
+_TILE = ("task", "tile")
+
+# Which blocks of its own group a block meets: those from this part on, up to itself.
+_ALL_PARTS = "0L"
+_PREVIOUS_PART = "greatest(part - 1, 0)"
 
 
 @dataclass(frozen=True)
@@ -76,7 +82,7 @@ def jaccard_join(
     through, except that those named like a new one are replaced.
     """
     rows = packed(docs, digest=text_digest(quoted(text)), id=quoted(id_column))
-    classes = _classes(docs, similarity, id_column, text)
+    classes = _classes(docs, similarity, id_column, text, count_links=True)
     salts = counted_salts(classes, ["digest"], "copies")
     joined = salted_lookup(rows, classes, ["digest"], spread_by=["id"], salts=salts)
     results = named(class_id="coalesce(class_id, id)", n_links="coalesce(links + copies - 1, 0L)")
@@ -94,7 +100,7 @@ def drop_near_duplicates(
     Exactly one stays also where ids are null or repeated. Rows without a link are not shuffled.
     """
     rows = packed(docs, digest=text_digest(quoted(text)), id=quoted(id_column))
-    classes = _classes(docs, similarity, id_column, text)
+    classes = _classes(docs, similarity, id_column, text, count_links=False)
     firsts = (
         prefiltered(rows, classes, ["digest"])
         .groupBy("digest")
@@ -105,16 +111,26 @@ def drop_near_duplicates(
     return unpacked(unlinked.select(ROW).union(firsts.select(ROW)))
 
 
-def _classes(docs: DataFrame, similarity: Similarity, id_column: str, text: str) -> DataFrame:
-    """The texts that have `copies` or `links` to rows of other texts, with their class."""
+def _classes(
+    docs: DataFrame, similarity: Similarity, id_column: str, text: str, count_links: bool
+) -> DataFrame:
+    """The texts that have `copies` or `links` to rows of other texts, with their class.
+
+    Without `count_links`, that number only tells whether there are any.
+    """
     rows = docs.select(
         *named(digest=text_digest(quoted(text)), id=quoted(id_column), text=quoted(text))
     )
     texts = materialize(_distinct_texts(rows, similarity), "jaccard-texts")
-    members = materialize(_blocks(_probes(texts, similarity)), "jaccard-blocks")
-    survivors = materialize(_pruned(members, texts, similarity), "jaccard-candidates")
-    verified = materialize(_verified(survivors, rows, similarity), "jaccard-links")
 
+    def find_links(probes: DataFrame, first_part: Expr) -> DataFrame:
+        members = materialize(_blocks(probes), "jaccard-blocks")
+        survivors = _pruned(members, _tiles(members, first_part), texts, similarity)
+        survivors = materialize(survivors, "jaccard-candidates")
+        return materialize(_verified(survivors, rows, similarity), "jaccard-links")
+
+    probes = _probes(texts, similarity)
+    verified = find_links(probes, _ALL_PARTS) if count_links else _spanning(probes, find_links)
     roots = connected_components(verified.select("node", "reaches"))
     links = verified.groupBy("node").agg(*named(links="sum(links)"))
     rank = struct(is_null="id IS NULL", id="id", digest="digest")
@@ -187,39 +203,72 @@ def _probes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(probes, "jaccard-probes")
 
 
-def _blocks(probes: DataFrame) -> DataFrame:
-    """Add each text's `block`, which sorts by its weight first."""
-    groups = probes.groupBy("leader").agg(*named(total="sum(weight)"))
-    block = struct(
-        weight=f"least(total, {BLOCK_SHINGLES})",
-        leader="leader",
-        part=f"pmod(xxhash64(node), ceil(total / {BLOCK_SHINGLES}))",
+def _spanning(probes: DataFrame, find_links: Callable[[DataFrame, Expr], DataFrame]) -> DataFrame:
+    """Enough links to connect all that the complete join connects.
+
+    Within a group, each block at first meets only the one before it. The group's largest component
+    is then its core, in which further links change nothing. Only the rest is compared with all.
+    """
+    chained = find_links(probes, _PREVIOUS_PART)
+    totals = probes.groupBy("leader").agg(*named(total="sum(weight)"))
+    large = totals.where(f"total > {2 * BLOCK_SHINGLES}")
+    if large.isEmpty():
+        return chained
+    rooted = (
+        salted_lookup(probes, large, ["leader"], "semi", ["node"])
+        .join(connected_components(chained.select("node", "reaches")), "node", "left")
+        .select("node", "weight", "leader", *named(root="coalesce(root, node)"))
     )
-    grouped = salted_lookup(probes, groups, ["leader"], "inner", ["node"])
+    sizes = rooted.groupBy("leader", "root").agg(*named(texts="count(*)"))
+    cores = sizes.groupBy("leader").agg(*named(core="max(struct(texts, root)).root"))
+    regrouped = salted_lookup(rooted, cores, ["leader"], "inner", ["node"], probes).select(
+        "node", "weight", *named(buckets="array(leader)", leader="IF(root = core, ~leader, leader)")
+    )
+    unless_in_a_core = f"IF(hosts.leader < 0, NULL, {_ALL_PARTS})"
+    return chained.union(find_links(materialize(regrouped, "jaccard-cores"), unless_in_a_core))
+
+
+def _blocks(probes: DataFrame) -> DataFrame:
+    """Add each text's `block`: a `part` of its leader's `group`, which sorts by weight first."""
+    totals = probes.groupBy("leader").agg(*named(total="sum(weight)"))
+    parts = f"ceil(total / {BLOCK_SHINGLES})"
+    group = struct(weight=f"least(total, {BLOCK_SHINGLES})", leader="leader", parts=parts)
+    block = struct(group=group, part=f"pmod(xxhash64(node), {parts})")
+    grouped = salted_lookup(probes, totals, ["leader"], "inner", ["node"])
     return grouped.select("node", "buckets", *named(block=block))
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame, first_part: Expr) -> DataFrame:
     """A row for each block in each tile.
 
-    The heavier block of a pair is the `host`, and every block is also a guest of itself. A host's
-    guests are dealt into lanes of about one block's weight; a host and a lane make a tile.
+    All blocks of two groups that share a bucket meet. In its own group, a block meets those from
+    `first_part` up to itself, or none if that is null. The heavier block of a pair is the `host`.
+    Its guests are dealt into lanes of about one block's weight; a host and a lane make a tile.
     """
-    present = members.select(F.explode("buckets").alias("bucket"), "block").distinct()
-    before = "sum(guest.weight) OVER (PARTITION BY host ORDER BY guest) - guest.weight"
-    # The tiles of one large group go to consecutive tasks, where a hash would pile some up.
-    turn = "hash(host.leader) + host.part * (host.part + 1) DIV 2 + lane"
-    return (
-        present.toDF("bucket", "host")
-        .join(present.toDF("bucket", "guest"), "bucket")
-        .where("guest <= host")
-        .select("host", "guest")
+    present = members.select(F.explode("buckets").alias("bucket"), "block.group").distinct()
+    group_pairs = (
+        present.toDF("bucket", "hosts")
+        .join(present.toDF("bucket", "guests"), "bucket")
+        .where("guests <= hosts")
+        .select("hosts", "guests")
         .distinct()
+    )
+    met = f"IF(guests = hosts, sequence({first_part}, part), sequence(0L, guests.parts - 1))"
+    host, guest = struct(group="hosts", part="part"), struct(group="guests", part="met")
+    before = "sum(guest.group.weight) OVER (PARTITION BY host ORDER BY guest) - guest.group.weight"
+    # The tiles of one large group go to different tasks, where a hash would pile some up.
+    turn = "hash(host.group.leader) + host.part * (host.part + 1) DIV 2 + lane"
+    task = f"int(pmod({turn}, {shuffle_partitions(members)}))"
+    tile = "concat_ws(':', host.group.leader, host.part, lane)"
+    return (
+        counted_out(group_pairs, "hosts.parts", "part", "hosts")
+        .withColumn("met", F.explode(F.expr(met)))
+        .select(*named(host=host, guest=guest))
         .withColumn("lane", F.expr(f"({before}) DIV {BLOCK_SHINGLES}"))
         .withColumn("block", F.expr("explode(array(host, guest))"))
         .groupBy("host", "lane", "block")
         .agg(*named(is_guest="bool_or(block = guest)"))
-        .withColumn("task", F.expr(f"int(pmod({turn}, {shuffle_partitions(members)}))"))
+        .select("block", "is_guest", *named(is_host="block = host", task=task, tile=tile))
     )
 
 
@@ -227,7 +276,9 @@ def _by_tile(seats: DataFrame) -> GroupedData:
     return seats.repartitionById(shuffle_partitions(seats), "task").groupBy(*_TILE)
 
 
-def _pruned(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _pruned(
+    members: DataFrame, tiles: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
     """The texts of each tile that are in a promising pair, each with a `seat` there.
 
     `partners` is a bitmap over the seats, in which a pair is marked at its guest.
@@ -250,8 +301,8 @@ def _pruned(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
     seats = (
         members.join(prefiltered(texts, members, ["node"]), "node")
-        .join(_tiles(members), "block")
-        .select(*carried, "signature", "is_guest", *named(is_host="block = host"))
+        .join(tiles.hint("merge"), "block")
+        .select(*carried, "signature", "is_guest", "is_host")
     )
     schema = seats.select(*carried, *named(seat="0L", partners="signature")).schema.toNullable()
     return _by_tile(seats).applyInArrow(prune, schema)

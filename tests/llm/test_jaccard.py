@@ -36,6 +36,27 @@ def test_the_join_equals_brute_force(spark, monkeypatch, request, block_texts):
     assert_same_rows(jaccard_join(docs).drop("text", "source"), expected)
 
 
+def test_thinning_keeps_the_first_of_each_brute_force_class(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_TEXTS", 2)
+    docs = documents(spark, enumerate(borderline_texts()))
+    expected = corpus.corpus_sql(queries.NEAR_DUPLICATE_CLASSES_SQL, {"documents": docs})
+    kept = [row.doc_id for row in drop_near_duplicates(docs).collect()]
+    assert sorted(kept) == sorted({row["class_id"] for row in expected})
+
+
+def test_thinning_a_crowd_of_near_copies_fetches_each_text_only_a_few_times(spark, monkeypatch):
+    fetched, verified = [], jaccard._verified
+
+    def counting(survivors, *others):
+        fetched.append(survivors.count())
+        return verified(survivors, *others)
+
+    monkeypatch.setattr(jaccard, "_verified", counting)
+    docs = spark.range(10_000).selectExpr("id AS doc_id", f"concat('{prose(1, 60)} ', id) AS text")
+    assert [row.doc_id for row in drop_near_duplicates(docs).collect()] == [0]
+    assert sum(fetched) <= 30_000
+
+
 def test_realistic_documents_equal_brute_force(spark, medium_tables):
     expected = corpus.corpus_sql(queries.NEAR_DUPLICATE_CLASSES_SQL, medium_tables)
     assert_same_rows(queries.near_duplicate_classes(spark, medium_tables), expected)
