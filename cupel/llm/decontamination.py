@@ -71,8 +71,8 @@ def find_leaks(
 
     `leaks` lists, by id, each item found anywhere in the whole text, with the `start_word` and
     `similarity` of its best place. All windows within `radius` of 64 bits are verified. A shingle
-    that n items share weighs 1 / (1 + ln n), so a common instruction is no leak. Each four bits
-    less of radius make the search about ten times cheaper, and find fewer edited copies.
+    that n items share weighs 1 / (1 + ln n), so a common instruction is no leak. A radius of 7
+    compares an eighth of the candidates, and finds fewer edited copies.
 
     Null and empty texts are clean. Items of fewer than four words, null ones included, are no
     evidence and match nothing; items of equal text count once, under the smallest id. Repeated rows
