@@ -1,9 +1,12 @@
 """A toxicity classifier: logistic regression by FTRL-proximal (McMahan et al., 2013).
 
-Features are hashed words, word pairs and pairs that skip a word. Each coordinate has a learning
-rate of its own, and the L1 term leaves all but a few hundred weights at exactly zero, so the model
-travels to every task. Training is parallel: each task fits its share of a bounded sample, and
-Spark averages their weights.
+Features are hashed words, word pairs and pairs that skip a word. A long word also counts as its
+stems, so a form that no example holds still gets the weight of its relatives. Only the bias may be
+negative: harmless words are no evidence, and cannot be added to a text to cancel an insult.
+
+Each coordinate has a learning rate of its own, and the L1 term leaves all but a few hundred weights
+at exactly zero, so the model travels to every task. Training is parallel: each task fits its share
+of a bounded sample, and Spark averages their weights.
 """
 
 import math
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.expressions import hash_bucket, named, quoted
 from cupel.llm.batches import run_numbers, text_function, text_pieces
-from cupel.llm.words import grams, hashed_words
+from cupel.llm.words import grams, split_words
 
 # Words are hashed to the first 2 ** 21 coordinates and pairs to the next; the bias comes last.
 _HASH_BITS = 21
@@ -26,7 +29,10 @@ _FIRST_PAIR = 1 << _HASH_BITS
 _BIAS = 2 << _HASH_BITS
 _COORDINATE_BITS = _HASH_BITS + 2
 
-_SHAPES = ((0,), (0, 1), (0, 2))
+_PAIR_SHAPES = ((0, 1), (0, 2))
+
+# A stem is this many first characters of a word, which needs no rules for any language.
+_STEM_SIZES = (4, 6)
 
 # Most pairs are rare, and would learn single documents by heart if they counted as much as words.
 _PAIR_VALUE = 0.3
@@ -137,12 +143,13 @@ def score_toxicity(
 
 def _features(texts: pa.Array) -> _Features:
     """A feature's value is the root of its share of the text's words, so length doesn't count."""
-    words = hashed_words(texts, keep_punctuation=False)
+    split = split_words(texts, keep_punctuation=False)
+    words = split.hashed()
+    singles = [(0, hashes) for hashes in (words, *split.stems(_STEM_SIZES))]
+    pairs = [(_FIRST_PAIR, grams(words, shape)) for shape in _PAIR_SHAPES]
     keys = [np.arange(len(texts)) << _COORDINATE_BITS | _BIAS]
-    for shape in _SHAPES:
-        hashes, counts = grams(words, shape)
+    for first, (hashes, counts) in singles + pairs:
         hashed = (hashes >> np.uint64(64 - _HASH_BITS)).view(np.int64)
-        first = _FIRST_PAIR if len(shape) > 1 else 0
         keys.append(run_numbers(counts) << _COORDINATE_BITS | first | hashed)
     distinct, repeats = np.unique(np.concatenate(keys), return_counts=True)
     rows, coordinates = distinct >> _COORDINATE_BITS, distinct & (1 << _COORDINATE_BITS) - 1
@@ -159,7 +166,10 @@ def _fit(examples: pa.Table, settings: Ftrl) -> pa.Table:
     pulls, squares = np.zeros((2, _BIAS + 1), np.float32)
 
     def weights_for(pull: np.ndarray, root: np.ndarray) -> np.ndarray:
-        return (pull.clip(-l1, l1) - pull) / ((beta + root) / alpha + l2)
+        """The proximal step for some coordinates, of which the bias is the last."""
+        weights = (pull.clip(-l1, l1) - pull) / ((beta + root) / alpha + l2)
+        np.maximum(weights[:-1], 0, out=weights[:-1])
+        return weights
 
     def step(coordinates: np.ndarray, values: np.ndarray, label: int) -> None:
         pull, square = pulls[coordinates], squares[coordinates]
@@ -176,6 +186,6 @@ def _fit(examples: pa.Table, settings: Ftrl) -> pa.Table:
             for start, stop in zip(offsets, offsets[1:]):
                 step(coordinates[start:stop], values[start:stop], next(labels))
 
-    active = np.flatnonzero(np.abs(pulls) > l1)
+    active = np.append(np.flatnonzero(pulls[:_BIAS] < -l1), _BIAS)
     weights = weights_for(pulls[active], np.sqrt(squares[active]))
-    return pa.table({"coordinate": active, "weight": weights})
+    return pa.table({"coordinate": active, "weight": weights}).filter(weights != 0)

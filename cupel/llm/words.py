@@ -1,5 +1,6 @@
 """Words and word n-grams of many texts at once, as 64-bit hashes."""
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ _SCRAMBLE = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 _NOT_PUNCTUATION = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
+_STARTS_CHARACTER = bytes(not 0x80 <= byte < 0xC0 for byte in range(256))
 _PUNCTUATION_BEYOND_ASCII = r"[^\x00-\x7f\pL\pN\pM]"
 
 
@@ -25,6 +27,28 @@ class Hashes(NamedTuple):
     counts: np.ndarray
 
 
+class Words(NamedTuple):
+    """Where the words of several texts lie in their UTF-8 `data`, and how many each text has."""
+
+    data: bytes
+    starts: np.ndarray
+    lengths: np.ndarray
+    counts: np.ndarray
+
+    def hashed(self) -> Hashes:
+        return Hashes(_hash_spans(self.data, self.starts, self.lengths), self.counts)
+
+    def stems(self, sizes: Iterable[int]) -> Iterator[Hashes]:
+        """Per size, that many first characters of each longer word, hashed like a word."""
+        characters = np.flatnonzero(np.frombuffer(self.data.translate(_STARTS_CHARACTER), bool))
+        firsts, offsets = np.searchsorted(characters, self.starts), offsets_of(self.counts)
+        for size in sizes:
+            cut = characters.take(firsts + size, mode="clip") - self.starts
+            longer = np.flatnonzero(cut < self.lengths)
+            hashes = _hash_spans(self.data, self.starts[longer], cut[longer])
+            yield Hashes(hashes, np.diff(np.searchsorted(longer, offsets)))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of 64-bit numbers in which every bit depends on all others."""
     values = (values ^ (values >> np.uint64(30))) * _SCRAMBLE[0]
@@ -38,6 +62,11 @@ def eight_bytes_from(data: bytes) -> np.ndarray:
 
 
 def hashed_words(texts: pa.Array, keep_punctuation: bool) -> Hashes:
+    """One hash per word of `split_words`."""
+    return split_words(texts, keep_punctuation).hashed()
+
+
+def split_words(texts: pa.Array, keep_punctuation: bool) -> Words:
     """The lower-cased words of texts without nulls.
 
     With `keep_punctuation` a word is whatever stands between ASCII white space. Otherwise it is a
@@ -52,7 +81,7 @@ def hashed_words(texts: pa.Array, keep_punctuation: bool) -> Hashes:
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
     text_starts = offsets_of(pc.binary_length(texts).to_numpy() + 1)
-    return Hashes(_hash_spans(data, starts, lengths), np.diff(np.searchsorted(starts, text_starts)))
+    return Words(data, starts, lengths, np.diff(np.searchsorted(starts, text_starts)))
 
 
 def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -39,6 +39,22 @@ def test_the_end_of_a_text_counts_in_any_case_and_punctuation(spark, model):
     assert [row["predicted"] for row in rows_of(score_toxicity(docs, model))] == [0, 1]
 
 
+def test_no_word_can_cancel_an_insult(model):
+    assert model.coordinates[model.weights < 0].tolist() == [model.coordinates.max()]
+
+
+def test_unseen_forms_of_a_learned_word_are_caught(spark):
+    def inflected(number: int) -> str:
+        """Made up: an invented insult or an invented harmless word, each time with a new ending."""
+        word = f"{'snarlig' if number % 4 == 0 else 'mellow'}{number}"
+        return f"{prose(number, 15)} {word} {prose(number + 10_000, 15)}"
+
+    docs = documents(spark, ((n, inflected(n)) for n in range(400)))
+    labels = frame(spark, LABELS, ((n, int(n % 4 == 0)) for n in range(200)))
+    rows = rows_of(score_toxicity(docs.where("doc_id >= 200"), train_toxicity(docs, labels)))
+    assert all(row["predicted"] == (row["doc_id"] % 4 == 0) for row in rows)
+
+
 def test_odd_rows_all_get_a_score(spark, model):
     docs = corpus.with_clashing_columns(documents(spark, ODD_ROWS), "score")
     rows = rows_of(score_toxicity(docs, model))
@@ -66,5 +82,5 @@ def test_held_out_accuracy_on_realistic_documents(spark, medium_tables):
     folder = str(Path(medium_tables).with_name("sf0.1"))
     labels = queries.read_corpus_table(spark, folder, "labels")
     rows = rows_of(queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id"))
-    assert mean(row["predicted"] for row in rows if row["toxic"]) >= 0.7
+    assert mean(row["predicted"] for row in rows if row["toxic"]) >= 0.9
     assert mean(row["predicted"] for row in rows if not row["toxic"]) <= 0.005

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cupel.llm.batches import bounded_slices
-from cupel.llm.words import grams, hashed_words, shingles
+from cupel.llm.words import grams, hashed_words, shingles, split_words
 
 TEXTS = st.lists(st.text("abAÉé7 \n\x00,—", max_size=40) | st.text("ab", min_size=7), min_size=1)
 
@@ -37,6 +37,14 @@ def test_grams_and_shingles_stay_inside_their_text(texts):
     assert_same_classes(shingles(hashed, 3).values, triples)
 
 
+@settings(deadline=None, database=None)
+@given(TEXTS, st.integers(1, 12))
+def test_a_stem_hashes_like_the_word_of_its_characters(texts, size):
+    cut = [" ".join(re.findall(rf"(\w{{{size}}})\w+", text)) for text in texts]
+    [stems] = split_words(pa.array(texts), False).stems([size])
+    assert all(map(np.array_equal, stems, hashed_words(pa.array(cut), False)))
+
+
 def test_slices_cover_everything_within_their_limit():
     slices = bounded_slices(np.array([3, 2, 9, 0, 5, 1]), 5)
     assert [(piece.start, piece.stop) for piece in slices] == [(0, 2), (2, 3), (3, 5), (5, 6)]
