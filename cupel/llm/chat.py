@@ -9,7 +9,7 @@ import hashlib
 import re
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -27,6 +27,15 @@ SEGMENT_CHARS = 256 * 1024
 _ESCAPE = re.compile(r"\\u\{([0-9a-f]{1,5})\}")
 _ESCAPE_CHARACTERS = frozenset(r"\u{}0123456789abcdef")
 
+_SEGMENT_FIELDS = (
+    "segment struct<stretch: bigint, part: int>, is_whole boolean, text string,"
+    " loss_spans array<struct<start: int, end: int>>"
+)
+_AUDIT_FIELDS = (
+    "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
+    " formatted_chars bigint"
+)
+
 
 class Turn(NamedTuple):
     role: str
@@ -41,6 +50,14 @@ class ParsedTurn(NamedTuple):
     end: int
 
 
+class _Segment(NamedTuple):
+    """Some rendered turns, and whether they end their stretch."""
+
+    text: str
+    turns: list[ParsedTurn]
+    is_last: bool
+
+
 class GrammarError(ValueError):
     """A text is no sequence of turns in a template."""
 
@@ -116,8 +133,8 @@ def format_conversations(
     """Render rows of `conv_id`, `turn`, `role` and `text` as training text with a loss mask.
 
     Gives `conv_id`, `segment`, `text` and `loss_spans`, the `start` and `end` in code points of
-    each text of the `loss_roles`. A conversation is its segments in ascending order. All but very
-    long ones have a single segment, and a turn is never cut.
+    each text of the `loss_roles`. A conversation is its segments in ascending order, and a turn is
+    never cut. One that fits the first segment of the stretch from turn 0 is marked `is_whole`.
 
     A null role or text is empty, and a null `conv_id` names one more conversation. Rows go by turn,
     null last, and ties by role and text; repeated rows are all rendered. An empty table gives an
@@ -126,11 +143,15 @@ def format_conversations(
 
     def render(rows: Iterator[dict]) -> Iterator[dict]:
         for (conv_id, stretch), group in groupby(rows, itemgetter("conv_id", "stretch")):
-            source = (Turn(row["role"], row["text"]) for row in group)
-            for part, (text, parsed) in enumerate(_segments(source, template)):
+            first = next(group)
+            is_only_stretch = stretch == 0 and not first["is_notice"]
+            said = group if first["is_notice"] else chain([first], group)
+            source = (Turn(row["role"], row["text"]) for row in said)
+            for part, (text, parsed, is_last) in enumerate(_segments(source, template)):
                 yield {
                     "conv_id": conv_id,
                     "segment": (stretch, part),
+                    "is_whole": is_only_stretch and part == 0 and is_last,
                     "text": text,
                     "loss_spans": [(p.start, p.end) for p in parsed if p.turn.role in loss_roles],
                 }
@@ -139,70 +160,86 @@ def format_conversations(
         stretch=f"coalesce(turn DIV {TURNS_PER_STRETCH}, {2**63 - 1}L)",
         role="coalesce(role, '')",
         text="coalesce(text, '')",
+        is_notice="false",
+    )
+    rows = turns.select("conv_id", "turn", *cleaned)
+    # A notice tells stretch 0 that its conversation has others. Its null turn sorts it first.
+    notices = (
+        rows.where("stretch != 0")
+        .select("conv_id")
+        .distinct()
+        .select("conv_id", *named(stretch="0L", is_notice="true"))
     )
     in_order = (
-        turns.select("conv_id", "turn", *cleaned)
+        rows.unionByName(notices, allowMissingColumns=True)
         .repartition("conv_id", "stretch")
         .sortWithinPartitions("conv_id", "stretch", "turn", "role", "text")
     )
-    return map_records(
-        in_order,
-        render,
-        f"{_id_field(turns)}, segment struct<stretch: bigint, part: int>, text string,"
-        " loss_spans array<struct<start: int, end: int>>",
-    )
+    return map_records(in_order, render, f"{_id_field(turns)}, {_SEGMENT_FIELDS}")
 
 
-def _segments(turns: Iterable[Turn], template: Template) -> Iterator[tuple[str, list[ParsedTurn]]]:
+def _segments(turns: Iterable[Turn], template: Template) -> Iterator[_Segment]:
     """Renderings of bounded length, each parsed once more as a whole."""
     held, renderings, length = [], [], 0
     for turn in turns:
         if length >= SEGMENT_CHARS:
-            yield _verified("".join(renderings), held, template)
+            yield _verified("".join(renderings), held, template, is_last=False)
             held, renderings, length = [], [], 0
         held.append(turn)
         renderings.append(template.render(turn))
         length += len(renderings[-1])
-    yield _verified("".join(renderings), held, template)
+    if held:
+        yield _verified("".join(renderings), held, template, is_last=True)
 
 
-def _verified(text: str, source: list[Turn], template: Template) -> tuple[str, list[ParsedTurn]]:
+def _verified(text: str, source: list[Turn], template: Template, is_last: bool) -> _Segment:
     parsed = template.parse(text)
     if [found.turn for found in parsed] != source:
         raise GrammarError("The template's turns run into one another")
-    return text, parsed
+    return _Segment(text, parsed, is_last)
 
 
 def audit_conversations(segments: DataFrame, template: Template = Template()) -> DataFrame:
     """Read formatted conversations back into one row each, to compare with their source.
 
     `turns_sha256` digests role, line break, text and line break of each of the `n_turns`.
-    `loss_chars` and `loss_sha256` describe the unescaped text under the loss mask. A digest is
-    sequential, so a conversation's segments stream through one task, which holds one at a time.
+    `loss_chars` and `loss_sha256` describe the unescaped text under the loss mask. A segment that
+    `is_whole` is read where it lies, so its text is not shuffled. A digest is sequential, so the
+    segments of another conversation stream through one task, which holds a batch at a time.
     """
 
-    def audit(rows: Iterator[dict]) -> Iterator[dict]:
-        for conv_id, group in groupby(rows, itemgetter("conv_id")):
-            turns, loss = hashlib.sha256(), hashlib.sha256()
-            counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
-            for segment in group:
-                counts["formatted_chars"] += len(segment["text"])
-                for (role, text), _, _ in template.parse(segment["text"]):
-                    counts["n_turns"] += 1
-                    turns.update(f"{role}\n{text}\n".encode())
-                for span in segment["loss_spans"]:
-                    masked = unescape(segment["text"][span["start"] : span["end"]])
-                    counts["loss_chars"] += len(masked)
-                    loss.update(masked.encode())
-            digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-            yield {"conv_id": conv_id} | counts | digests
-
-    return map_records(
-        segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment"),
-        audit,
-        f"{_id_field(segments)}, n_turns bigint, turns_sha256 string, loss_chars bigint,"
-        " loss_sha256 string, formatted_chars bigint",
+    def audit_whole(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            if row["is_whole"]:
+                yield {"conv_id": row["conv_id"], "audit": _audit([row], template)}
+            else:
+                yield row
+
+    def audit_others(rows: Iterator[dict]) -> Iterator[dict]:
+        for (conv_id, audit), group in groupby(rows, itemgetter("conv_id", "audit")):
+            yield {"conv_id": conv_id} | (audit or _audit(group, template))
+
+    id_field = _id_field(segments)
+    partly_read = map_records(
+        segments, audit_whole, f"{id_field}, {_SEGMENT_FIELDS}, audit struct<{_AUDIT_FIELDS}>"
     )
+    in_order = partly_read.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    return map_records(in_order, audit_others, f"{id_field}, {_AUDIT_FIELDS}")
+
+
+def _audit(segments: Iterable[dict], template: Template) -> dict:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+    for segment in segments:
+        counts["formatted_chars"] += len(segment["text"])
+        for (role, text), _, _ in template.parse(segment["text"]):
+            counts["n_turns"] += 1
+            turns.update(f"{role}\n{text}\n".encode())
+        for span in segment["loss_spans"]:
+            masked = unescape(segment["text"][span["start"] : span["end"]])
+            counts["loss_chars"] += len(masked)
+            loss.update(masked.encode())
+    return counts | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
 
 def _id_field(rows: DataFrame) -> str:

@@ -71,3 +71,20 @@ def test_a_long_conversation_is_cut_into_segments_that_join_up(spark, monkeypatc
     texts = [row["text"] for row in rows_of(segments.orderBy("segment"))]
     assert max(map(len, texts)) < 600
     assert "".join(texts) == "".join(Template().render(Turn(*turn[2:])) for turn in turns)
+
+
+def test_whole_and_cut_conversations_are_read_back_alike(spark, monkeypatch):
+    monkeypatch.setattr(chat, "TURNS_PER_STRETCH", 4)
+    numbers = {1: [0, 3], 2: [0, 4], 3: [8, 9], 4: [0, None], 5: [-4, 0], None: [1, 5], 6: [0, 1]}
+    texts = {conv_id: "x" * (chat.SEGMENT_CHARS if conv_id == 6 else 1) for conv_id in numbers}
+    turns = [(c, n, "assistant", f"{texts[c]}{n}") for c in numbers for n in numbers[c]]
+    segments = format_conversations(frame(spark, TABLES["conversations"], turns[::-1]))
+    rows = rows_of(segments)
+    assert [row["conv_id"] for row in rows if row["is_whole"]] == [1]
+    assert all(row["text"] for row in rows)
+
+    audits = rows_of(audit_conversations(segments.repartition(5)))
+    assert len(audits) == len(numbers)
+    for audit in audits:
+        said = "".join(text for conv_id, _, _, text in turns if conv_id == audit["conv_id"])
+        assert (audit["n_turns"], audit["loss_sha256"]) == (2, sha256(said.encode()).hexdigest())
