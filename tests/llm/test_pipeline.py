@@ -1,9 +1,12 @@
 from collections import Counter
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 import corpus_pipeline
 from cupel.llm.queries import TABLES
 from cupel.sources.scratch import materialize
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.llm import corpus
 from tests.llm.corpus import ODD_ROWS, frame, prose
 
@@ -48,6 +51,24 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert corpus.kept_clashing_columns(results[5])
 
 
+def test_the_shards_are_the_same_when_the_executor_is_lost_after_every_write(spark, small_tables):
+    write, losses = DataFrameWriter.parquet, []
+
+    def write_and_lose_the_executor(writer, path, **options):
+        write(writer, path, **options)
+        executor = spark._jsc.sc().env()
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        for cache_id in spark._jsc.getPersistentRDDs():
+            executor.blockManager().master().removeRdd(cache_id, True)
+        losses.append(path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_and_lose_the_executor)
+        survived = rows_of(corpus_pipeline.run(spark, small_tables))
+    assert survived and len(losses) > len(corpus_pipeline.STAGES)
+    assert_same_rows(corpus_pipeline.run(spark, small_tables), survived)
+
+
 def test_an_empty_corpus_gives_no_shards(spark, tmp_path):
     folder = write_folder(spark, tmp_path, documents=[], labels=[], benchmark=[])
     result = corpus_pipeline.run(spark, folder)
