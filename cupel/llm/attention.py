@@ -35,17 +35,25 @@ _BITS_PER_EXPONENT = 2**23 / math.log(2)
 _DISTANCE = np.arange(STRIDE, WINDOW)[:, None] - np.arange(WINDOW)
 _IS_VISIBLE = _DISTANCE >= 0
 
+_PROJECTIONS = ("query", "from_latest", "from_context")
+
 Weights = dict[str, np.ndarray]
 """The matrices by name. `embedding` and `counts` have a row per id; the last id ends a text."""
 
 
 class _Pass(NamedTuple):
-    """What a forward pass computed, by window or by predicted token."""
+    """What a forward pass computed, by window or by predicted token.
+
+    The softmax weights in `attention` and `classes`, and so `joint`, are not yet divided by their
+    sums: it is cheaper to divide the fewer numbers that are made from them.
+    """
 
     windows: np.ndarray
+    keys: np.ndarray
     latest: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
+    attention_sums: np.ndarray
     context: np.ndarray
     classes: np.ndarray
     joint: np.ndarray
@@ -77,10 +85,10 @@ class Network:
 
     def log10_probabilities(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Of each id given the earlier ones of its text. `counts` are the lengths of the texts."""
-        chances = [
-            _row_sums(self._forward(tokens).joint)[is_real]
-            for tokens, is_real in self._steps(ids, counts)
-        ]
+        chances = []
+        for tokens, is_real in self._steps(ids, counts):
+            step = self._forward(tokens)
+            chances.append((_row_sums(step.joint) / _row_sums(step.classes))[is_real])
         return np.log10(np.concatenate(chances))
 
     def _steps(self, ids: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -104,19 +112,24 @@ class Network:
         embedded = weights["embedding"].take(tokens[:-1], axis=0)
         windows, latest = _windows(embedded), embedded[STRIDE:]
         queries = (latest @ weights["query"]).reshape(len(windows), STRIDE, -1)
+        # Small products are faster with this copy, stored by column, than with a transposed view.
+        keys = _windows(np.asfortranarray(embedded)).mT
 
-        attention = _exponentials(queries @ windows.mT)
+        attention = _exponentials(queries @ keys)
         attention *= np.exp(weights["distance"][_DISTANCE, 0]) * _IS_VISIBLE
-        context = (_normalized(attention) @ windows).reshape(latest.shape)
+        sums = _row_sums(attention.reshape(-1, WINDOW), latest.shape[1])
+        context = (attention @ windows).reshape(latest.shape)
+        context /= sums
 
-        logits = latest @ weights["from_latest"]
-        logits += context @ weights["from_context"]
-        classes = _normalized(_exponentials(logits))
+        logits = _times(latest, weights["from_latest"])
+        logits += _times(context, weights["from_context"])
+        classes = _exponentials(logits)
         joint = weights["counts"].take(tokens[STRIDE + 1 :], axis=0)
-        joint *= ((1 - _SMOOTHING) / self._totals).astype(joint.dtype)
+        by_window = joint.reshape(len(windows), -1)
+        by_window *= np.tile((1 - _SMOOTHING) / self._totals, STRIDE).astype(joint.dtype)
         joint += _SMOOTHING / len(weights["counts"])
         joint *= classes
-        return _Pass(windows, latest, queries, attention, context, classes, joint)
+        return _Pass(windows, keys, latest, queries, attention, sums, context, classes, joint)
 
 
 class Learner(Network):
@@ -147,29 +160,31 @@ class Learner(Network):
             seen, _, expected = _sums_by_id(tokens[STRIDE + 1 :], memberships)
             expected *= float(self.age) ** 2
             _add_to_rows(self.weights["counts"], seen, expected)
-            self._totals += _row_sums(expected.T)
+            self._totals += np.ones(len(expected), expected.dtype) @ expected
 
     def gradients(self, tokens: np.ndarray, is_real: np.ndarray) -> tuple[Weights, np.ndarray]:
         """Of one step's log likelihood, and each predicted token's chances to be of each class.
 
         The gradient of the embedding has a row per input token.
         """
-        weights, step = self.weights, self._forward(tokens)
+        step = self._forward(tokens)
+        back = {name: self.weights[name].T.copy() for name in _PROJECTIONS}
         memberships = _normalized(step.joint)
-        d_logits = memberships - step.classes
+        d_logits = memberships - _normalized(step.classes)
         padding = np.flatnonzero(~is_real)
         memberships[padding] = d_logits[padding] = 0
 
-        d_context = d_logits @ weights["from_context"].T
-        mean = np.einsum("ij,ij->i", d_context, step.context).reshape(-1, STRIDE, 1)
+        d_context = _times(d_logits, back["from_context"])
+        d_context /= step.attention_sums
+        mean = _row_sums(d_context * step.context, WINDOW).reshape(step.attention.shape)
         d_context = d_context.reshape(step.queries.shape)
-        d_scores = d_context @ step.windows.mT
+        d_scores = d_context @ step.keys
         d_scores -= mean
         d_scores *= step.attention
         d_queries = (d_scores @ step.windows).reshape(step.latest.shape)
         d_windows = step.attention.mT @ d_context + d_scores.mT @ step.queries
 
-        d_latest = d_logits @ weights["from_latest"].T + d_queries @ weights["query"].T
+        d_latest = _times(d_logits, back["from_latest"]) + d_queries @ back["query"]
         d_strides = np.zeros((len(d_windows) + 1, *d_context.shape[1:]), d_windows.dtype)
         d_strides[1:] = d_windows[:, STRIDE:] + d_latest.reshape(d_context.shape)
         d_strides[:-1] += d_windows[:, :STRIDE]
@@ -214,22 +229,32 @@ def _exponentials(values: np.ndarray) -> np.ndarray:
     return values.astype(np.int32).view(np.float32)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """A matrix product, because NumPy sums many short rows slowly."""
-    return values @ np.ones(values.shape[1], values.dtype)
+def _times(rows: np.ndarray, factor: np.ndarray) -> np.ndarray:
+    """`rows @ factor` for whole strides, in blocks that BLAS multiplies without copying them."""
+    blocks = rows.reshape(STRIDE, -1, rows.shape[1])
+    return (blocks @ factor).reshape(len(rows), *factor.shape[1:])
+
+
+def _row_sums(values: np.ndarray, *copies: int) -> np.ndarray:
+    """Each row's sum, alone or as a row of `copies`.
+
+    It is a matrix product, because NumPy sums and broadcasts along many short rows slowly.
+    """
+    return _times(values, np.ones((values.shape[1], *copies), values.dtype))
 
 
 def _normalized(values: np.ndarray) -> np.ndarray:
     """Scale each row, in place, to a sum of 1."""
-    rows = values.reshape(-1, values.shape[-1])
-    rows *= (1 / _row_sums(rows))[:, None]
+    values /= _row_sums(values, values.shape[1])
     return values
 
 
 def _sums_by_id(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct ids, how often each occurs, and the sum of its rows."""
     order = np.argsort(ids, kind="stable")
-    in_order = ids[order]
+    in_order = ids.take(order)
     starts = np.flatnonzero(np.concatenate([[True], in_order[1:] != in_order[:-1], [True]]))
-    sums = np.add.reduceat(rows.take(order, axis=0), starts[:-1])
+    # Read as complex numbers, two columns are summed in one sweep.
+    lanes = rows.dtype if rows.shape[1] % 2 else np.promote_types(rows.dtype, np.complex64)
+    sums = np.add.reduceat(rows.take(order, axis=0).view(lanes), starts[:-1]).view(rows.dtype)
     return in_order[starts[:-1]].astype(np.intp), np.diff(starts), sums
