@@ -47,6 +47,9 @@ _ARTICLE_WORDS = _names("article entry main post story")
 _WORD_OF_NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A name like `has-sidebar` or `no_ads` tells what goes with an element, not what it is.
+_LAYOUT_FLAG = re.compile(r"(?<!\S)(?:has|no|with|without)[-_A-Z]\S*")
+
 # Python refuses to read a number of thousands of digits, and no character has one this long.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
@@ -101,7 +104,8 @@ class _TreeBuilder(HTMLParser):
             self.runs.append(" ")
         if tag in _VOID or tag in _FRAME:
             return
-        if is_block and tag not in _UNSEEN and not self._top.is_unseen:
+        is_embedded = self._top.is_unseen and any(self._open[name] for name in _UNSEEN)
+        if is_block and tag not in _UNSEEN and not is_embedded:
             while self._top.block.tag == "p" or self._top.block.tag in _CLOSES.get(tag, ()):
                 self.close_through(self._top.block)
         parent = self._top
@@ -153,7 +157,7 @@ def _classify(node: Node, attributes: dict[str, str | None]) -> None:
     if attributes.keys() - {"href"}:
         node.css_class = attributes.get("class") or ""
         names = f"{node.css_class} {attributes.get('id')} {attributes.get('role')}"
-        words = set(map(str.lower, _WORD_OF_NAME.findall(names)))
+        words = set(map(str.lower, _WORD_OF_NAME.findall(_LAYOUT_FLAG.sub("", names))))
         is_header |= "header" in words
         node.in_article |= not words.isdisjoint(_ARTICLE_WORDS - {"main"})
         node.is_furniture |= node.block is node and not words.isdisjoint(_FURNITURE_WORDS)

@@ -111,10 +111,11 @@ def _holders(nodes: list[Node], tag: str) -> set[Node]:
 
 
 def _furniture(nodes: list[Node]) -> set[Node]:
-    """The marked elements, except wrappers of the article, such as `class="has-sidebar"`."""
+    """The marked elements, except wrappers of the article, such as a form around the page."""
     titled, worded = _holders(nodes, "h1"), _holders(nodes, "p")
     wrappers = _holders(nodes, "main") | (titled & _holders(nodes, "article"))
-    wrappers |= {node for node in titled & worded if 2 * node.chars > nodes[0].chars}
+    frames = titled | {node for node in _holders(nodes, "nav") if node.tag == "form"}
+    wrappers |= {node for node in frames & worded if 2 * node.chars > nodes[0].chars}
     return {node for node in nodes if node.is_furniture} - wrappers
 
 

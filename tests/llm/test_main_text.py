@@ -34,6 +34,11 @@ LAYOUTS = {
         <div class="t"><p>{FIRST}</p><p>Short.</p></div>
         <div class="x">Buy <a href="/">this</a></div>
         <div class="t"><p>{SECOND}<p>{THIRD}</div></div>""",
+    "flagged": f"""<div class="has-sidebar noAds"><div><h2>Title</h2>{BODY}</div>
+        <div class="sidebar no-print">{OTHER}</div></div>""",
+    "wrapped": f'<div class="sidebar-left"><div><h1>Title</h1>{BODY}</div></div>',
+    "form": f"""<form><nav>{LINKS}</nav><div><h2>Title</h2>{BODY}</div>
+        <footer>{OTHER}</footer></form>""",
     "flat": f"<h1>Title</h1>{LINKS}{BODY}<p hidden>{OTHER}</p><script>w('<p>x</p>')</script>",
 }
 TAGS = re.findall("<[^>]*>", "".join(LAYOUTS.values()))
@@ -52,6 +57,8 @@ def test_the_article_is_found_in_any_layout(layout):
         ('<article><p><a href="/">Only a link</a></p><ul><li>a<li>b</ul>', "Only a link a b"),
         (f'<div class="ad">{OTHER}</div><article><h1>Hi</h1></article>', "Hi"),
         (f"<nav>{LINKS}</nav><article></article><footer>{OTHER}</footer>", ""),
+        ("<article><p hidden>secret<p>one<ul><li hidden>secret<li>two</ul>", "one two"),
+        ("<p>one <noscript><p>secret</p></noscript>two", "one two"),
         ("no markup<!-- <p>hidden</p> -->", "no markup"),
         ("<![<x>a<![endif]> R&D", "a R&D"),
         ('<p>cut off <a href="/somewh', "cut off"),
