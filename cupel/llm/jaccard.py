@@ -10,8 +10,9 @@
 5. Only texts with a remaining partner are fetched, and their tiles verify them exactly.
 
 Pairs exist only inside a tile, which reports a count and one spanning link per text. A large group
-of near copies thus costs arithmetic, spread over many tasks, but no row per pair. Where only
-the classes are wanted, a group is first linked as a chain and its other pairs are never compared.
+of near copies also has a core, whose own pairs are never compared. Where links are counted, the
+core is the texts that are proven to be all linked. Where only the classes are wanted, it is all
+that a first chain of links connects.
 """
 
 from collections.abc import Callable
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from cupel.functions.expressions import Expr, named, quoted, struct
 from cupel.llm import minhash
 from cupel.llm.batches import text_function
+from cupel.llm.cliques import clique_members
 from cupel.llm.rows import ROW, counted_out, packed, shuffle_partitions, text_digest, unpacked
 from cupel.operators.components import connected_components
 from cupel.operators.joins import counted_salts, prefiltered, salted_lookup
@@ -34,12 +36,20 @@ from cupel.sources.scratch import materialize
 BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 1 << 19
 
+# A group of more blocks than this is searched for a core, which saves work and changes no result.
+_SMALL_GROUP_BLOCKS = 2
+
 _TILE = ("task", "tile")
 
 # Which blocks of its own group a block meets: those from this part on, up to itself.
 _ALL_PARTS = "0L"
 _PREVIOUS_PART = "greatest(part - 1, 0)"
 
+# A core becomes a group of its own, under the complement of its leader.
+_UNLESS_IN_A_CORE = f"IF(hosts.leader < 0, NULL, {_ALL_PARTS})"
+
+_FindLinks = Callable[[DataFrame, Expr], DataFrame]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -130,7 +140,12 @@ def _classes(
         return materialize(_verified(survivors, rows, similarity), "jaccard-links")
 
     probes = _probes(texts, similarity)
-    verified = find_links(probes, _ALL_PARTS) if count_links else _spanning(probes, find_links)
+    if _large_groups(probes).isEmpty():
+        verified = find_links(probes, _ALL_PARTS)
+    elif count_links:
+        verified = _counting(probes, _cliques(probes, texts, rows, similarity), find_links)
+    else:
+        verified = _spanning(probes, find_links)
     roots = connected_components(verified.select("node", "reaches"))
     links = verified.groupBy("node").agg(*named(links="sum(links)"))
     rank = struct(is_null="id IS NULL", id="id", digest="digest")
@@ -203,19 +218,51 @@ def _probes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(probes, "jaccard-probes")
 
 
-def _spanning(probes: DataFrame, find_links: Callable[[DataFrame, Expr], DataFrame]) -> DataFrame:
+def _large_groups(probes: DataFrame) -> DataFrame:
+    totals = probes.groupBy("leader").agg(*named(total="sum(weight)"))
+    return totals.where(f"total > {_SMALL_GROUP_BLOCKS * BLOCK_SHINGLES}")
+
+
+def _with_texts(wanted: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the `text` of each `digest`. Few of the texts that are not wanted leave the scan."""
+    needed = prefiltered(rows.drop("id"), wanted, ["digest"]).dropDuplicates(["digest"])
+    return wanted.join(needed, "digest")
+
+
+def _cliques(
+    probes: DataFrame, texts: DataFrame, rows: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Of each large group, the texts that lie so close to its centre that all are linked."""
+    members = _blocks(probes).where(f"block.group.parts > {_SMALL_GROUP_BLOCKS}")
+    wanted = members.join(prefiltered(texts, probes, ["node"]), "node").select(
+        "node", "digest", "copies", "block.group.leader", "block.group.parts", "block.part"
+    )
+    blocks = materialize(_with_texts(materialize(wanted, "jaccard-wanted"), rows), "jaccard-crowds")
+    cliques = clique_members(blocks, similarity.threshold, similarity.words)
+    return materialize(cliques, "jaccard-cliques")
+
+
+def _counting(probes: DataFrame, cliques: DataFrame, find_links: _FindLinks) -> DataFrame:
+    """All links. Each clique is a core, whose inner links follow from its size."""
+    sizes = cliques.groupBy("leader").agg(*named(size="sum(copies)", reaches="min(node)"))
+    inner = salted_lookup(cliques, sizes, ["leader"], "inner", ["node"]).select(
+        "node", *named(links="size - copies"), "reaches"
+    )
+    regrouped = probes.join(cliques.selectExpr("node", "~leader AS core"), "node", "left").select(
+        "node", "weight", "buckets", *named(leader="coalesce(core, leader)")
+    )
+    return inner.union(find_links(materialize(regrouped, "jaccard-cores"), _UNLESS_IN_A_CORE))
+
+
+def _spanning(probes: DataFrame, find_links: _FindLinks) -> DataFrame:
     """Enough links to connect all that the complete join connects.
 
     Within a group, each block at first meets only the one before it. The group's largest component
     is then its core, in which further links change nothing. Only the rest is compared with all.
     """
     chained = find_links(probes, _PREVIOUS_PART)
-    totals = probes.groupBy("leader").agg(*named(total="sum(weight)"))
-    large = totals.where(f"total > {2 * BLOCK_SHINGLES}")
-    if large.isEmpty():
-        return chained
     rooted = (
-        salted_lookup(probes, large, ["leader"], "semi", ["node"])
+        salted_lookup(probes, _large_groups(probes), ["leader"], "semi", ["node"])
         .join(connected_components(chained.select("node", "reaches")), "node", "left")
         .select("node", "weight", "leader", *named(root="coalesce(root, node)"))
     )
@@ -224,8 +271,7 @@ def _spanning(probes: DataFrame, find_links: Callable[[DataFrame, Expr], DataFra
     regrouped = salted_lookup(rooted, cores, ["leader"], "inner", ["node"], probes).select(
         "node", "weight", *named(buckets="array(leader)", leader="IF(root = core, ~leader, leader)")
     )
-    unless_in_a_core = f"IF(hosts.leader < 0, NULL, {_ALL_PARTS})"
-    return chained.union(find_links(materialize(regrouped, "jaccard-cores"), unless_in_a_core))
+    return chained.union(find_links(materialize(regrouped, "jaccard-cores"), _UNLESS_IN_A_CORE))
 
 
 def _blocks(probes: DataFrame) -> DataFrame:
@@ -315,8 +361,7 @@ def _verified(survivors: DataFrame, rows: DataFrame, similarity: Similarity) ->
         tile = tile.select(["seat", "node", "copies", "partners", "text"]).sort_by("seat")
         bitmaps = np.frombuffer(b"".join(tile["partners"].to_pylist()), np.uint8)
         pairs = np.array(np.unpackbits(bitmaps.reshape(len(tile), -1), axis=1).nonzero())
-        texts = tile["text"].combine_chunks().fill_null("")
-        shingles = minhash.shingles_of(texts, similarity.words)
+        shingles = minhash.shingles_of(tile["text"].combine_chunks(), similarity.words)
         pairs = pairs[:, minhash.exact_similarities(shingles, *pairs) >= similarity.threshold]
         ones, others = np.concatenate([pairs, pairs[::-1]], axis=1)
         nodes, links = tile["node"].to_numpy(), np.zeros(len(tile), np.int64)
@@ -326,6 +371,5 @@ def _verified(survivors: DataFrame, rows: DataFrame, similarity: Similarity) ->
             np.minimum.at(reaches, ones, reaches[others])
         return pa.table({"node": nodes, "links": links, "reaches": reaches}).filter(links > 0)
 
-    needed = prefiltered(rows.drop("id"), survivors, ["digest"]).dropDuplicates(["digest"])
-    tiles = _by_tile(survivors.join(needed, "digest"))
+    tiles = _by_tile(_with_texts(survivors, rows))
     return tiles.applyInArrow(verify, "node bigint, links bigint, reaches bigint")

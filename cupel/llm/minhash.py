@@ -20,8 +20,8 @@ _MULTIPLIERS = scramble(np.arange(1, HASHES + 1, dtype=np.uint64)).astype(np.uin
 
 
 def shingles_of(texts: pa.Array, words: int) -> Hashes:
-    """The shingles of lower-cased words between white space."""
-    return shingles(hashed_words(texts, keep_punctuation=True), words)
+    """The shingles of lower-cased words between white space. Null counts as the empty text."""
+    return shingles(hashed_words(texts.fill_null(""), keep_punctuation=True), words)
 
 
 def signatures(texts: Hashes) -> np.ndarray:
@@ -66,12 +66,18 @@ def promising_pairs(
     return ones, others
 
 
+def incidence(texts: Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles, and each pair of a shingle's and its text's number, once and sorted."""
+    distinct, columns = np.unique(texts.values, return_inverse=True)
+    count = len(texts.counts)
+    cells = np.sort(columns * count + run_numbers(texts.counts))
+    return distinct, *np.divmod(cells[np.diff(cells, prepend=-1) > 0], count)
+
+
 def exact_similarities(texts: Hashes, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The Jaccard similarity of some pairs of different texts, from products of 0/1 matrices."""
-    _, columns = np.unique(texts.values, return_inverse=True)
+    _, columns, rows = incidence(texts)
     count = len(texts.counts)
-    cells = np.sort(columns * count + run_numbers(texts.counts))
-    columns, rows = np.divmod(cells[np.diff(cells, prepend=-1) > 0], count)
     sizes = np.bincount(rows, minlength=count)
 
     # A shingle that only one text has adds to no overlap.

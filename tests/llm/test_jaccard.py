@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cupel.llm import jaccard, minhash, queries
+from cupel.llm import cliques, jaccard, minhash, queries
 from cupel.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm import corpus
@@ -44,19 +44,50 @@ def test_thinning_keeps_the_first_of_each_brute_force_class(spark, monkeypatch):
     assert sorted(kept) == sorted({row["class_id"] for row in expected})
 
 
-def test_thinning_a_crowd_of_near_copies_fetches_each_text_only_a_few_times(spark, monkeypatch):
-    fetched, verified = [], jaccard._verified
+@pytest.fixture
+def fetched(monkeypatch) -> list[int]:
+    """How many texts each exact check has sent to tiles."""
+    counts, verified = [], jaccard._verified
 
     def counting(survivors, *others):
-        fetched.append(survivors.count())
+        counts.append(survivors.count())
         return verified(survivors, *others)
 
     monkeypatch.setattr(jaccard, "_verified", counting)
+    return counts
+
+
+def test_thinning_a_crowd_of_near_copies_fetches_each_text_only_a_few_times(spark, fetched):
     docs = spark.range(10_000).selectExpr("id AS doc_id", f"concat('{prose(1, 60)} ', id) AS text")
     assert [row.doc_id for row in drop_near_duplicates(docs).collect()] == [0]
     assert sum(fetched) <= 30_000
 
 
+def test_the_links_of_a_tight_crowd_are_counted_without_comparing_its_pairs(spark, fetched):
+    text = f"concat('{prose(1, 60)} ', id DIV 2) AS text"
+    joined = jaccard_join(spark.range(20_000).selectExpr("id AS doc_id", text))
+    assert joined.groupBy("class_id", "n_links").count().collect() == [(0, 19_999, 20_000)]
+    assert sum(fetched) == 0
+
+
+def test_cliques_with_a_fringe_copies_and_empty_blocks_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_TEXTS", 1)
+    texts = [f"{prose(n % 6, 80)} {prose(100 + n, n // 3)}" for n in range(72)]
+    blanks = [None, *(" " * n for n in range(6))]
+    docs = documents(spark, enumerate([*texts, *texts[::5], *blanks]))
+    expected = corpus.corpus_sql(queries.NEAR_DUPLICATE_CLASSES_SQL, {"documents": docs})
+    assert_same_rows(jaccard_join(docs).drop("text", "source"), expected)
+
+
+@pytest.mark.parametrize("centre_of", [[prose(1, 120)], [prose(2, 150)], ["a", "b"], None])
+def test_no_pair_falls_below_its_floors_whatever_the_centre(centre_of):
+    texts = borderline_texts()
+    shingles = minhash.shingles_of(pa.array(texts), 5)
+    centre = cliques.consensus(minhash.shingles_of(pa.array(centre_of or texts), 5))
+    floors, pairs = cliques.similarity_floors(shingles, centre), np.triu_indices(len(texts), 1)
+    assert (minhash.exact_similarities(shingles, *pairs) >= floors.take(pairs).min(axis=0)).all()
+
+
 def test_realistic_documents_equal_brute_force(spark, medium_tables):
     expected = corpus.corpus_sql(queries.NEAR_DUPLICATE_CLASSES_SQL, medium_tables)
     assert_same_rows(queries.near_duplicate_classes(spark, medium_tables), expected)
