@@ -72,7 +72,8 @@ def identity_components(reviews: DataFrame) -> DataFrame:
         .where("holders > 1")
     )
     links = salted_lookup(holdings, shared, ["account"], "inner", spread_by=["cpf"])
-    members = connected_components(links.select("cpf", "first_holder")).toDF("cpf", "group_cpf")
+    links = materialize(links.select("cpf", "first_holder"), "shared-accounts")
+    members = connected_components(links).toDF("cpf", "group_cpf")
     groups = members.groupBy("group_cpf").agg(*named(group_size="count(*) + 1"))
     linked = salted_lookup(members, groups, ["group_cpf"], spread_by=["cpf"]).unionByName(
         groups.selectExpr("*", "group_cpf AS cpf")

@@ -2,7 +2,8 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Its
 number of iterations grows with the logarithm of a chain's length. Before each iteration, every
-task also contracts the links that it happens to hold.
+task also contracts the links that it happens to hold. The more it holds the more that achieves, so
+the number of those tasks follows the number of links.
 """
 
 from collections.abc import Iterator
@@ -22,16 +23,20 @@ LINKS_PER_CONTRACTION = 500_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """For a table of two node columns, each `node` with the smallest node it reaches as `root`.
 
-    The roots themselves are not listed.
+    The roots themselves are not listed. `edges` is read twice.
     """
     one, other = edges.columns
     links = edges.where(f"{one} <> {other}").select(
         *named(node=f"greatest({one}, {other})", root=f"least({one}, {other})")
     )
+    size = links.count()
     while True:
-        links = materialize(_contract_in_tasks(links.distinct()), "components")
+        gathered = links.distinct().coalesce(size // LINKS_PER_CONTRACTION + 1)
+        links = materialize(_contract_in_tasks(gathered), "components")
         if _is_flat(links):
             return links
+        # Neither step adds links.
+        size = links.count()
         links = _small_star(_large_star(links), sample_from=links)
 
 

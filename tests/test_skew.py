@@ -173,3 +173,20 @@ def test_components_follow_long_chains_and_stars(spark, settings, monkeypatch, l
         if node != min(group)
     ]
     assert_same_rows(components.connected_components(links), expected)
+
+
+def test_links_are_contracted_in_as_many_tasks_as_their_number_needs(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    tasks, contract = [], components._contract_in_tasks
+
+    def counting(links):
+        tasks.append(links.rdd.getNumPartitions())
+        return contract(links)
+
+    monkeypatch.setattr(components, "_contract_in_tasks", counting)
+    chain = components.connected_components(spark.range(1000).selectExpr("id", "id + 1 AS next"))
+    assert chain.groupBy("root").count().collect() == [(0, 1000)] and tasks == [1]
+
+    monkeypatch.setattr(components, "LINKS_PER_CONTRACTION", 300)
+    star = components.connected_components(spark.range(1000).selectExpr("id", "-1L AS hub"))
+    assert star.groupBy("root").count().collect() == [(-1, 1000)] and tasks == [1, 4]
