@@ -67,7 +67,7 @@ def promising_pairs(
 
 
 def incidence(texts: Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct shingles, and each pair of a shingle's and its text's number, once and sorted."""
+    """The distinct shingles, and the distinct pairs of a shingle's and a text's number, sorted."""
     distinct, columns = np.unique(texts.values, return_inverse=True)
     count = len(texts.counts)
     cells = np.sort(columns * count + run_numbers(texts.counts))
