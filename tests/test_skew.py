@@ -98,6 +98,20 @@ def test_a_prefilter_never_drops_a_wanted_key(spark, monkeypatch, words):
     assert words == 1 or kept.count() < 1300
 
 
+def broadcast_bytes(plan) -> int:
+    own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "BroadcastExchange" else 0
+    children = plan.children()
+    return own + sum(broadcast_bytes(children.apply(n)) for n in range(children.size()))
+
+
+def test_a_full_prefilter_is_broadcast_in_little_more_than_its_words(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "BLOOM_WORDS", 200_000)
+    kept = joins.prefiltered(spark.range(1000), spark.range(1_000_000), ["id"])
+    assert len(kept.collect()) == 1000
+    assert 0 < broadcast_bytes(kept._jdf.queryExecution().executedPlan()) < 2 * 8 * 200_000
+
+
 def skewed_reviews(spark, count: int, **fields: str):
     """A third of the rows belong to one person, and a third to none."""
     cpf = "CASE n % 3 WHEN 0 THEN 'person-1' WHEN 1 THEN string(n) END"

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from cupel.operators import merge
 from cupel.plans import streams
 from cupel.plans.load import latest_figures, loaded_rows
 from cupel.sources.dated_table import DatedTable
@@ -107,6 +108,28 @@ def test_the_continuous_load_takes_in_past_dates_and_survives_a_stop(
     assert (failure.odate, failure.client, failure.error) == ("20250403", ["pf", "pj"], STOP)
 
 
+def test_an_update_merges_stored_rows_without_the_filters_that_chose_them(
+    spark, awkward_tables, newest_first, lake, tmp_path, monkeypatch
+):
+    plans, latest_deliveries = [], merge.latest_deliveries
+
+    def recorded(batch):
+        plans.append(batch._jdf.queryExecution().analyzed().toString())
+        return latest_deliveries(batch)
+
+    monkeypatch.setattr(merge, "latest_deliveries", recorded)
+    lake.silver.append(read_table(spark, awkward_tables, "silver_reviews"))
+    stream = newest_first("bronze_reviews")
+    with stopping(DatedTable, "rewrite", after=DatedTable.rewrite):
+        load_continuously(stream, lake, str(tmp_path), "20250401").awaitTermination()
+    load_continuously(stream, lake, str(tmp_path), "20250401").awaitTermination()
+
+    assert ["Join" in plan for plan in plans] == [False] * 3
+    loaded = loaded_rows(lake, "20250401", "20250407")
+    assert_matches_sql(loaded, streams.STREAM_BRONZE_TO_SILVER_SQL, awkward_tables)
+    assert_matches_sql(latest_figures(lake), streams.STREAM_LOAD_REPORTS_SQL, awkward_tables)
+
+
 def test_a_new_persons_late_row_rewrites_and_reports_only_its_date(spark, lake, tmp_path):
     def catch_up() -> None:
         stream = lake.bronze.stream(files_per_batch=9)
