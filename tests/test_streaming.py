@@ -130,6 +130,23 @@ def test_an_update_merges_stored_rows_without_the_filters_that_chose_them(
     assert_matches_sql(latest_figures(lake), streams.STREAM_LOAD_REPORTS_SQL, awkward_tables)
 
 
+def test_a_large_batch_is_loaded_and_reported_without_filters_of_its_own(
+    spark, deliver, lake, tmp_path, monkeypatch
+):
+    monkeypatch.delattr("cupel.streaming.load.prefiltered")
+    second_day = raw(id="r2", odate="20250402", timestamp="2025-04-02T10:00:00")
+    first = bronze(spark, raw(id="r0", cpf=None), second_day | {"os": None})
+    second = bronze(spark, raw(), second_day | {"os": None})
+    load_continuously(deliver(first, second), lake, str(tmp_path), "20250401").awaitTermination()
+
+    figures = latest_figures(lake).select("odate", "valid_count", "invalid_count", "duplicate_code")
+    assert sorted(map(tuple, figures.collect())) == [
+        ("20250401", 1, 1, 200),
+        ("20250402", 1, 0, 409),
+    ]
+    assert lake.success_log.read().count() == 4
+
+
 def test_a_new_persons_late_row_rewrites_and_reports_only_its_date(spark, lake, tmp_path):
     def catch_up() -> None:
         stream = lake.bronze.stream(files_per_batch=9)
