@@ -164,6 +164,32 @@ def test_a_run_survives_losing_its_cache_and_shuffle_files(
     assert_matches_sql(loaded, BRONZE_TO_SILVER_BACKFILL_SQL, awkward_tables)
 
 
+@pytest.fixture
+def caches(spark, monkeypatch) -> list:
+    """What Spark tells about the caches that a load holds whenever it writes a zone."""
+    found, replace = [], DatedTable.replace
+    others = set(spark._jsc.getPersistentRDDs())
+
+    def recorded(*arguments) -> None:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        stored = spark._jsc.sc().getRDDStorageInfo()
+        found.extend(cache for cache in stored if cache.id() not in others)
+        replace(*arguments)
+
+    monkeypatch.setattr(DatedTable, "replace", recorded)
+    return found
+
+
+def test_a_load_does_not_cache_a_copy_of_the_history_for_every_row(spark, lake, caches):
+    lake.silver.append(silver(spark, *(published(timestamp=f"old {n}") for n in range(300))))
+    rows = (raw(id=f"r{n}", odate=f"2025040{1 + n % 2}", timestamp=f"new {n}") for n in range(300))
+    lake.bronze.land(bronze(spark, *rows))
+    load.backfill(lake, "20250401", "20250402", "prod")
+
+    assert [row[3] for row in zones(lake)] == [0] * 300 + [300] * 150 + [450] * 150
+    assert 0 < max(cache.memSize() + cache.diskSize() for cache in caches) < 1_000_000
+
+
 def test_late_files_rerun_their_date_and_later_ones_only(spark, lake):
     on_time = one_review_per_day(1, 2, 3)
     late = raw(id="late", odate="20250402", landed_at=datetime(2025, 4, 3))
