@@ -12,6 +12,7 @@ from cupel.jobs.late_files import reprocess_late_files
 from cupel.jobs.reports import Labels, failure_reports
 from cupel.plans.load import BRONZE_TO_SILVER_BACKFILL_SQL, loaded_rows
 from cupel.sources.dated_table import DatedTable
+from cupel.sources.layout import compacted, estimated_bytes
 from cupel.sources.tables import read_table
 from tests.comparison import assert_matches_sql, rows_of
 from tests.faults import STOP, stopping
@@ -190,6 +191,22 @@ def test_a_load_does_not_cache_a_copy_of_the_history_for_every_row(spark, lake,
     assert 0 < max(cache.memSize() + cache.diskSize() for cache in caches) < 1_000_000
 
 
+def test_a_larger_batch_is_merged_by_more_tasks(spark, lake, caches, monkeypatch):
+    monkeypatch.setattr(load, "ROWS_PER_TASK", 5)
+    before = spark.conf.getAll
+    lake.bronze.land(bronze(spark, *(raw(id=f"r{n}", cpf=f"person-{n}") for n in range(200))))
+    load.backfill(lake, "20250401", "20250402", "prod")
+
+    assert len(zones(lake)) == 200
+    assert min(cache.numPartitions() for cache in caches) >= 40
+    assert spark.conf.getAll == before
+
+
+def test_a_large_table_is_not_compacted_into_large_tasks(spark):
+    rows = spark.range(0, 2**31, numPartitions=1024)
+    assert estimated_bytes(rows) / compacted(rows).rdd.getNumPartitions() <= 64 * 2**20
+
+
 def test_late_files_rerun_their_date_and_later_ones_only(spark, lake):
     on_time = one_review_per_day(1, 2, 3)
     late = raw(id="late", odate="20250402", landed_at=datetime(2025, 4, 3))
